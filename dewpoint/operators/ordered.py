@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
+from pyspark.sql.types import ArrayType, TimestampType
 
 from dewpoint.operators.lookup import join_null_safe
 
@@ -72,9 +72,10 @@ def with_preceding(
     picked cuts: pass as `slice_by` any column that never falls along the order, such as the day.
     `rows` is read more than once, so checkpoint it if it is costly.
     """
-    sliced = rows.withColumn(
-        "_slice", slice_number(rows, keys, order) if slice_by is None else slice_by
-    )
+    if slice_by is None:
+        sliced = _with_slice(rows, keys, order)
+    else:
+        sliced = rows.withColumn("_slice", slice_by)
     carried_names = {name: f"_carried_{name}" for name in aggregates}
     earlier_slices = _before(Window.partitionBy(*keys).orderBy("_slice"))
     carried = (
@@ -127,7 +128,7 @@ def runs(
     in_slice = Window.partitionBy("_slice", *keys).orderBy(*order)
     previous, following = F.lag(shared).over(in_slice), F.lead(shared).over(in_slice)
     marked = (
-        rows.withColumn("_slice", slice_number(rows, keys, order))
+        _with_slice(rows, keys, order)
         .select(
             *keys,
             *values,
@@ -175,35 +176,38 @@ def runs(
     )
 
 
-def slice_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column:
-    """Pick at most `MAX_SLICES` cuts now, and return the expression for a row's slice.
+def _with_slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add `_slice`, the number of cuts at or before each row.
 
-    The cuts are constants in that expression, so a task that is run again after a failure puts
-    each row in the same slice.
+    The cuts are constants in the plan, so a task that is run again after a failure puts each row
+    in the same slice.
     """
     instants = {field.name for field in rows.schema if isinstance(field.dataType, TimestampType)}
     parts = [F.unix_micros(name).alias(name) if name in instants else name for name in order]
-    position = F.struct(*([F.xxhash64(*keys).alias("_key")] if keys else []), *parts)
-
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = min(MAX_SLICES, partitions * SLICES_PER_PARTITION)
-    positions = rows.select(position.alias("position")).select("position.*")
+    if keys:
+        parts.insert(0, F.xxhash64(*keys).alias("_key"))
+    positions = rows.select(parts)
+    cuts, list_type = _pick_cuts(positions), ArrayType(positions.schema)
+
+    # A binary search, unrolled so that it compiles. Each step holds only the cuts it can meet.
+    searched = rows.withColumns({"_position": F.struct(parts), "_slice": F.lit(0)})
+    for stride in (1 << bit for bit in reversed(range(len(cuts).bit_length()))):
+        met = F.from_json(F.lit(f"[{','.join(cuts[stride - 1 :: 2 * stride])}]"), list_type)
+        passed = F.when(F.get(met, "_slice") <= F.col("_position"), 1).otherwise(0)
+        searched = searched.withColumn("_slice", F.col("_slice") * 2 + passed)
+    return searched.drop("_position")
+
+
+def _pick_cuts(positions: DataFrame) -> list[str]:
+    """Fewer than `MAX_SLICES` evenly drawn rows of `positions`, in ascending order, as JSON."""
+    partitions = int(positions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wanted = min(MAX_SLICES, partitions * SLICES_PER_PARTITION) - 1
     lottery = F.xxhash64(*positions.columns)
-    picked = positions.groupBy(F.pmod(lottery, F.lit(wanted))).agg(
+    winners = positions.groupBy(F.pmod(lottery, F.lit(wanted))).agg(
         F.struct(*(F.min_by(name, lottery).alias(name) for name in positions.columns)).alias("cut")
     )
-    as_json = picked.agg(F.to_json(F.collect_list("cut"))).first()[0]
-    cuts = F.sort_array(F.from_json(F.lit(as_json), f"array<{positions.schema.simpleString()}>"))
-
-    # Binary search for the number of cuts at or before the row.
-    strides = F.array(*(F.lit(1 << bit) for bit in reversed(range(wanted.bit_length()))))
-    return F.aggregate(
-        strides,
-        F.lit(0),
-        lambda passed, stride: F.when(
-            F.get(cuts, passed + stride - 1) <= position, passed + stride
-        ).otherwise(passed),
-    )
+    ascending = F.sort_array(F.collect_list("cut"))
+    return winners.agg(F.transform(ascending, lambda cut: F.to_json(cut))).first()[0]
 
 
 def _before(window: WindowSpec) -> WindowSpec:
