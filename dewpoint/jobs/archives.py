@@ -1,5 +1,7 @@
 """Jobs over message archives and reading tables: backfill, quarantine, publish and delete."""
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,12 +50,13 @@ def split_messages(messages: DataFrame, target: Folder) -> DataFrame:
     return target.spark.read.schema(QUARANTINE).parquet((target / "quarantine").path)
 
 
-def publish(readings: DataFrame, destination: Sink, batch: int = 0) -> None:
+def publish(readings: DataFrame, destination: Sink, batch: int | None = None) -> None:
     """Send every reading, however dirty, as a JSON message. Returns once all are durably stored.
 
-    A folder takes each `batch` number only once, so give each new set of readings its own.
+    A folder takes each `batch` number only once, so giving one makes the call safe to repeat.
     """
-    destination.send(readings.select(wire.reading_json().alias("payload")), batch)
+    messages = readings.select(wire.reading_json().alias("payload"))
+    destination.send(messages, time.time_ns() if batch is None else batch)
 
 
 def remove_withdrawn(readings: DataFrame, withdrawals: DataFrame, target: Folder) -> DataFrame:

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from dewpoint import schemas
 from dewpoint.functions import clock
 from dewpoint.operators import summary
+from dewpoint.operators.lookup import lookup
 from dewpoint.operators.summary import WINDOW_KEYS
 from dewpoint.sources.files import Folder
+from dewpoint.sources.scratch import checkpoint_and_count
 from dewpoint.sources.stored import BatchTable, KeyedTable, stored_batches
 
 _EPOCH = datetime.date(1970, 1, 1)
@@ -45,16 +47,18 @@ class IncrementalSummary:
             tallies.withColumn("event_date", clock.utc_date_of("window_start")), number
         )
         new = self._tallies.read_numbered([number])
-        earlier = (
-            self._tallies.read_numbered(loaded)
-            .where(F.col("event_date").cast("string").isin(self._tallies.partition_values(number)))
-            .join(new.select(keys).distinct(), keys, "left_semi")
+        same_dates = F.col("event_date").cast("string").isin(self._tallies.partition_values(number))
+        candidates = self._tallies.read_numbered(loaded).where(same_dates)
+        new_rows = new.count()
+        earlier, earlier_rows = checkpoint_and_count(
+            lookup(candidates, new.select(keys).distinct(), keys, "left_semi", table_rows=new_rows)
+        )
+        merged = summary.summarize_tallies(
+            new.unionByName(earlier), row_count=new_rows + earlier_rows
         )
         earlier_loads = earlier.groupBy(keys).agg(F.count_distinct("batch").alias("loads"))
-        revised = (
-            summary.summarize_tallies(new.unionByName(earlier))
-            .join(earlier_loads, keys, "left")
-            .withColumns({"loads": F.zeroifnull("loads") + 1, "last_load": F.lit(day)})
+        revised = lookup(merged, earlier_loads, keys, "left", table_rows=earlier_rows).withColumns(
+            {"loads": F.zeroifnull("loads") + 1, "last_load": F.lit(day)}
         )
         self._summaries.upsert(revised, number)
 

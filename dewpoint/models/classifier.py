@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dewpoint.functions import clock
+from dewpoint.functions.numbers import clamp
 from dewpoint.operators.lookup import lookup
 from dewpoint.sources.scratch import checkpoint_and_count
 
@@ -44,7 +45,8 @@ def predict_names(readings: DataFrame, model: DataFrame) -> DataFrame:
     rows, guesses, halved = _in_cells(readings), [], 0
     for level in _HALVINGS:
         guesses.append(f"_guess_{level}")
-        cells = model.where(F.col("level") == level).select(*_CELL, F.col("name").alias(guesses[-1]))
+        guess = F.col("name").alias(guesses[-1])
+        cells = model.where(F.col("level") == level).select(*_CELL, guess)
         coarser = rows.withColumns({axis: F.shiftright(axis, level - halved) for axis in _CELL})
         rows, halved = lookup(coarser, cells, _CELL, "left", table_rows=size), level
     commonest = model.where(F.col("level") == _EVERYWHERE).agg(F.min("name")).scalar()
@@ -54,7 +56,7 @@ def predict_names(readings: DataFrame, model: DataFrame) -> DataFrame:
 def _in_cells(readings: DataFrame) -> DataFrame:
     def index(position: Column) -> Column:
         """Never negative, so that enough halvings bring every index to zero."""
-        return F.floor(F.least(F.greatest(position, F.lit(-_OFFSET)), F.lit(_OFFSET))) + _OFFSET
+        return F.floor(clamp(position, -_OFFSET, _OFFSET)) + _OFFSET
 
     daytime = clock.period_number(F.col("event_time") % clock.DAY_MS, 3 * clock.HOUR_MS)
     cell = (index(F.col("temperature")), index(F.col("humidity") / 2), daytime)

@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from dewpoint.functions.numbers import clamp
 from dewpoint.schemas import MEASURES
 from dewpoint.sources.scratch import checkpoint
 
@@ -82,7 +83,7 @@ def _improve(found: list[Row], clusters: int, tolerance: float) -> list[Point]:
 
 
 def _starting_centres(points: DataFrame, clusters: int, seed: int) -> list[Point]:
-    cell = (F.floor(F.least(F.greatest(x, F.lit(-_GRID_REACH)), F.lit(_GRID_REACH))) for x in MEASURES)
+    cell = (F.floor(clamp(name, -_GRID_REACH, _GRID_REACH)) for name in MEASURES)
     histogram = points.groupBy(*cell).agg(
         *(F.avg(name).alias(name) for name in MEASURES), F.count("*").alias("weight")
     )

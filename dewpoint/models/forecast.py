@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dewpoint.functions import clock
+from dewpoint.functions.numbers import clamp
 from dewpoint.operators.series import mean_temperature
 from dewpoint.operators.summary import WINDOW_KEYS
 
@@ -23,7 +24,7 @@ def forecast_day(training: DataFrame, day_start_ms: int, damping: float = 1.0) -
     The wave is a ridge regression of the hourly means on the sine and cosine of the time of day.
     `damping` flattens it for names that have reported in few hours.
     """
-    bounded = F.least(F.greatest("temperature", F.lit(-_MAX_DEGREES)), F.lit(_MAX_DEGREES))
+    bounded = clamp("temperature", -_MAX_DEGREES, _MAX_DEGREES)
     in_units = training.withColumn("temperature", F.rint(bounded * _UNITS_PER_DEGREE))
     hours = mean_temperature(in_units, clock.HOUR_MS).withColumn(
         "mean", F.col("avg_temperature") / _UNITS_PER_DEGREE
@@ -31,7 +32,7 @@ def forecast_day(training: DataFrame, day_start_ms: int, damping: float = 1.0) -
 
     # A name has one row per hour here, so this window stays small.
     typical = F.median("mean").over(Window.partitionBy("type_name"))
-    tamed = F.least(F.greatest("mean", typical - _MAX_DEVIATION), typical + _MAX_DEVIATION)
+    tamed = clamp("mean", typical - _MAX_DEVIATION, typical + _MAX_DEVIATION)
     sine, cosine = _wave()
     ridge = damping / F.count("*")
     fits = (

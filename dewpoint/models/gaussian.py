@@ -65,7 +65,9 @@ def anomalies(
     return scored.where(F.col("score") > threshold).select("reading_id", "type_name", "score")
 
 
-def suggest_names(readings: DataFrame, device_types: DataFrame, min_readings: int = 20) -> DataFrame:
+def suggest_names(
+    readings: DataFrame, device_types: DataFrame, min_readings: int = 20
+) -> DataFrame:
     """For each unlisted type, the name under whose independent normals it is most likely.
 
     The mean log density of a type's readings follows from their moments, so one scan serves both

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dewpoint.functions.numbers import clamp
 from dewpoint.operators.lookup import lookup
 from dewpoint.schemas import MEASURES
 from dewpoint.sources.scratch import checkpoint_and_count
@@ -32,7 +33,7 @@ _FLAT_SLOPE = 1e-6
 
 _CENTRE = [f"centre_{name}" for name in MEASURES]
 _RESULT = ["type_name", "readings", *_CENTRE, "mean_distance"]
-_VERDICT = (
+_ASSESSMENT = (
     "type_name string, readings bigint, centre_temperature double, centre_humidity double, "
     "mean_distance double, better array<double>"
 )
@@ -44,21 +45,21 @@ def geometric_medians(named_readings: DataFrame) -> DataFrame:
     centres, unsettled = checkpoint_and_count(
         points.groupBy("type_name").agg(
             # Held within the values' range, the mean of equal values is exactly that value.
-            *(F.least(F.greatest(F.avg(x), F.min(x)), F.max(x)).alias(f"centre_{x}") for x in MEASURES),
+            *(clamp(F.avg(x), F.min(x), F.max(x)).alias(f"centre_{x}") for x in MEASURES),
             F.hypot(*(F.stddev_pop(x) for x in MEASURES)).alias("scale"),
         )
     )
     better, settled = F.col("better"), []
     for _ in range(_MAX_PASSES):
         cells = _cells(lookup(points, centres, ["type_name"], table_rows=unsettled))
-        verdicts, unsettled = checkpoint_and_count(
-            cells.groupBy("type_name", *_CENTRE).applyInArrow(_judge_centre, _VERDICT),
+        assessed, unsettled = checkpoint_and_count(
+            cells.groupBy("type_name", *_CENTRE).applyInArrow(_assess_centre, _ASSESSMENT),
             where=better.isNotNull(),
         )
-        settled.append(verdicts.where(better.isNull()).select(_RESULT))
+        settled.append(assessed.where(better.isNull()).select(_RESULT))
         if not unsettled:
             return reduce(DataFrame.unionByName, settled)
-        centres = verdicts.where(better.isNotNull()).select(
+        centres = assessed.where(better.isNotNull()).select(
             "type_name",
             *(better[axis].alias(name) for axis, name in enumerate(_CENTRE)),
             F.col("mean_distance").alias("scale"),
@@ -84,7 +85,7 @@ def _cells(points: DataFrame) -> DataFrame:
     )
 
 
-def _judge_centre(key: tuple, cells: pa.Table) -> pa.Table:
+def _assess_centre(key: tuple, cells: pa.Table) -> pa.Table:
     """The centre's mean distance and, unless that is good enough, a `better` centre."""
     type_name, *centre = (part.as_py() for part in key)
     counts = cells["readings"].to_numpy()

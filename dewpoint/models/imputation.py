@@ -13,7 +13,9 @@ _HUMIDITY_RANGE = (0.0, 100.0)
 _NEIGHBOURHOODS = (["type_name"], ["type_name", "_quarter_day"], ["type_name", "_hour"])
 
 
-def estimate_humidity(targets: DataFrame, training: DataFrame, prior_weight: float = 2.0) -> DataFrame:
+def estimate_humidity(
+    targets: DataFrame, training: DataFrame, prior_weight: float = 2.0
+) -> DataFrame:
     """Add to `targets` an `estimated_humidity` between 0 and 100, learned from `training` alone.
 
     The estimate starts as the fleet's mean and moves to the means of the name, its quarter of the
@@ -35,9 +37,9 @@ def estimate_humidity(targets: DataFrame, training: DataFrame, prior_weight: flo
     blended = (F.zeroifnull("_sum") + prior_weight * F.col("_estimate")) / (
         F.zeroifnull("_count") + prior_weight
     )
+    sums = [F.sum(name).alias(name) for name in ("_sum", "_count")]
     for keys in _NEIGHBOURHOODS:
-        evidence = hours.groupBy(keys).agg(*(F.sum(name).alias(name) for name in ("_sum", "_count")))
-        joined = lookup(rows, evidence, keys, "left", table_rows=size)
+        joined = lookup(rows, hours.groupBy(keys).agg(*sums), keys, "left", table_rows=size)
         rows = joined.withColumn("_estimate", blended).drop("_sum", "_count")
     return rows.select(*targets.columns, (F.col("_estimate") / 100).alias("estimated_humidity"))
 

@@ -10,14 +10,12 @@ from dewpoint.operators import ordered
 from dewpoint.operators.quantiles import exact_percentiles
 from dewpoint.operators.summary import WINDOW_KEYS, in_windows
 from dewpoint.schemas import MEASURES
-from dewpoint.sources.scratch import checkpoint
+from dewpoint.sources.scratch import checkpoint, checkpoint_and_count
 
 DAY_KEYS = ("event_date", "type_name")
 PERCENTILE_BANDS = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 ESTIMATED_BANDS = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
-HOURLY_SKETCHES = "window_start timestamp, type_name string, readings bigint, sketch binary"
-
 # A KLL sketch of this size takes some 20 kB at most and is off by about 0.3% in rank.
 _KLL_SIZE = 800
 # A theta sketch keeps 2 to this power ids. It is exact until then and off by about 0.8% beyond.
@@ -39,7 +37,7 @@ def humidity_drift(named_readings: DataFrame) -> DataFrame:
     counts = _dated(named_readings).groupBy(*keys, "humidity").count()
     # A day's counts take part in its own comparison and in that of the next day.
     age = F.col("age")
-    paired = checkpoint(
+    paired, row_count = checkpoint_and_count(
         counts.withColumn("age", F.explode(F.lit([0, 1])))
         .groupBy(F.date_add("event_date", age).alias("event_date"), "type_name", "humidity")
         .agg(
@@ -61,7 +59,7 @@ def humidity_drift(named_readings: DataFrame) -> DataFrame:
         "yesterday", "previous_readings"
     )
     return (
-        ordered.with_preceding(paired, keys, ["humidity"], below)
+        ordered.with_preceding(paired, keys, ["humidity"], below, row_count=row_count)
         .join(sizes, keys)
         .groupBy(*keys, "readings", "previous_readings")
         .agg(F.max(F.abs(gap)).alias("drift"))
@@ -84,7 +82,8 @@ def daily_quantiles_from_sketches(
     sketches: DataFrame, shares: Mapping[str, float] = ESTIMATED_BANDS
 ) -> DataFrame:
     """Estimate humidity quantiles per event date and type name by merging hourly sketches."""
-    daily = sketches.groupBy(clock.utc_date_of("window_start").alias("event_date"), "type_name").agg(
+    dated = sketches.withColumn("event_date", clock.utc_date_of("window_start"))
+    daily = dated.groupBy(*DAY_KEYS).agg(
         F.sum("readings").alias("readings"),
         F.kll_merge_agg_double("sketch", _KLL_SIZE).alias("sketch"),
     )

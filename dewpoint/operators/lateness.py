@@ -16,7 +16,7 @@ from dewpoint.functions.clock import WATERMARK_DELAY_MS
 from dewpoint.operators import ordered, summary
 from dewpoint.operators.enrich import named
 from dewpoint.operators.lookup import lookup
-from dewpoint.operators.quantiles import Total, order_statistics
+from dewpoint.operators.quantiles import LOWER_MIDDLE, Total, order_statistics
 from dewpoint.sources.scratch import checkpoint_and_count
 
 ARRIVAL_ORDER = ("received_at", "reading_id")
@@ -192,7 +192,7 @@ def lag_profile(readings: DataFrame, delay_ms: int = WATERMARK_DELAY_MS) -> Data
         ),
         keys,
         "lag",
-        {"p50": lambda n: F.shiftright(n + 1, 1), "p99": lambda n: n - F.floor(n / 100)},
+        {"p50": LOWER_MIDDLE, "p99": "value_count - value_count DIV 100"},
         totals={
             "min_lag_ms": Total(F.min, lag),
             "max_lag_ms": Total(F.max, lag),

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lookup rows hold a name and a few numbers, so this many take some tens of megabytes.
-BROADCAST_ROWS = 250_000
+from dewpoint.operators.sizing import fits_broadcast
+
 SALTS = 64
 
 
@@ -21,16 +21,12 @@ def lookup(
 ) -> DataFrame:
     """Join `facts`, a batch or a stream, to a static `table` that has few rows per key.
 
-    The table is broadcast if it has at most `BROADCAST_ROWS` rows; pass `table_rows` if the
-    number, or a bound on it, is already known. A larger table is joined by shuffle. Adaptive
-    execution then splits the hot keys, and where it does not apply they are salted.
+    The table is broadcast if it is small enough; pass `table_rows` if its size, or a bound on it,
+    is already known. A larger table is joined by shuffle. Adaptive execution then splits the hot
+    keys, and where it does not apply they are salted.
     """
-    if table_rows is None:
-        small = table.offset(BROADCAST_ROWS).isEmpty()
-    else:
-        small = table_rows <= BROADCAST_ROWS
     join = join_null_safe if null_safe else _join
-    if small:
+    if fits_broadcast(table, table_rows):
         return join(facts, F.broadcast(table), keys, how)
     if _splits_hot_keys(facts):
         return join(facts, table, keys, how)

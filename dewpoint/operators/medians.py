@@ -11,8 +11,6 @@ from dewpoint.functions import clock
 from dewpoint.operators.quantiles import Total, exact_median
 from dewpoint.operators.summary import WINDOW_KEYS, in_windows
 
-MINUTE_STATES = "window_start timestamp, type_name string, humidity double, readings bigint"
-
 
 def minute_states(named_readings: DataFrame) -> DataFrame:
     """The state of each minute and type name."""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, TimestampType
 
 from dewpoint.operators.lookup import join_null_safe
+from dewpoint.operators.sizing import groups_fit_tasks
 
 SLICES_PER_PARTITION = 16
 MAX_SLICES = 1 << 17
@@ -65,13 +66,18 @@ def with_preceding(
     aggregates: Mapping[str, Running],
     *,
     slice_by: Column | None = None,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Add to each row the `aggregates` over all rows of its key that come strictly before it.
 
     `order` must tell the rows of a key apart. Rows that are already thinned out in time need no
     picked cuts: pass as `slice_by` any column that never falls along the order, such as the day.
-    `rows` is read more than once, so checkpoint it if it is costly.
+    `rows` is read more than once, so checkpoint it if it is costly. Its `row_count` then lets
+    keys that are small enough do without slices.
     """
+    if groups_fit_tasks(rows, keys, row_count):
+        from_start = {n: each.combine(F.lit(None), F.col(n)) for n, each in aggregates.items()}
+        return _within(rows, keys, order, aggregates).withColumns(from_start)
     if slice_by is None:
         sliced = _with_slice(rows, keys, order)
     else:
@@ -97,10 +103,7 @@ def with_preceding(
         # One key at most reaches across each cut, which makes at most MAX_SLICES rows.
         carried = F.broadcast(carried)
 
-    earlier_rows = _before(Window.partitionBy("_slice", *keys).orderBy(*order))
-    within = sliced.withColumns(
-        {name: each.in_order(each.value).over(earlier_rows) for name, each in aggregates.items()}
-    )
+    within = _within(sliced, ["_slice", *keys], order, aggregates)
     combined = {
         name: each.combine(F.col(carried_names[name]), F.col(name))
         for name, each in aggregates.items()
@@ -176,6 +179,15 @@ def runs(
     )
 
 
+def _within(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], aggregates: Mapping[str, Running]
+) -> DataFrame:
+    earlier_rows = _before(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumns(
+        {name: each.in_order(each.value).over(earlier_rows) for name, each in aggregates.items()}
+    )
+
+
 def _with_slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add `_slice`, the number of cuts at or before each row.
 

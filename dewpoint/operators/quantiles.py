@@ -11,24 +11,22 @@ and further passes, over the groups concerned, cut the bracket finer until it cl
 
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
-from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dewpoint.functions.numbers import midpoint
 from dewpoint.functions.validity import is_finite
 from dewpoint.operators.lookup import lookup
+from dewpoint.operators.sizing import groups_fit_tasks
 from dewpoint.sources.scratch import checkpoint_and_count
 
 SENSOR_RESOLUTION = 0.01
 BANDS = 1 << 16
 
-# An input known to be no larger is sorted as it is: even as a single group it is a modest task.
-DIRECT_ROWS = 4_000_000
-
-Rank = Callable[[Column], Column]
-"""Maps the number of values in a group to a position among them, counted from 1."""
+LOWER_MIDDLE = "(value_count + 1) DIV 2"
+UPPER_MIDDLE = "value_count DIV 2 + 1"
 
 
 class Total(NamedTuple):
@@ -45,35 +43,34 @@ def order_statistics(
     rows: DataFrame,
     keys: Sequence[str],
     value: str,
-    ranks: Mapping[str, Rank],
+    ranks: Mapping[str, str],
     *,
-    weight: str | None = None,
+    weight: str = "1",
     totals: Mapping[str, Total] | None = None,
     resolution: float = SENSOR_RESOLUTION,
     row_count: int | None = None,
 ) -> DataFrame:
     """Give each group its `value_count`, its `totals` and its value at each of the `ranks`.
 
-    Null values are skipped, NaN sorts last, and a group without values gets nulls. A row stands
-    for `weight` equal values, which may be none. `resolution` and `row_count`, an upper bound on
-    the input rows if one is known, only affect the speed.
+    A rank is a position counted from 1, stated in SQL in terms of `value_count`. Null values are
+    skipped, NaN sorts last, and a group without values gets nulls. A row stands for `weight` equal
+    values, which may be none. `resolution` only affects the speed. So does the `row_count` of a
+    stored input, which lets groups that are small enough be sorted as they are.
     """
     totals = totals or {}
-    copies = F.lit(1) if weight is None else F.col(weight)
-    counted = F.when(copies > 0, F.col(value))
     items = rows.select(
         *keys,
-        counted.alias("_low"),
-        counted.alias("_high"),
-        F.when(counted.isNotNull(), copies).otherwise(0).cast("long").alias("_count"),
+        F.expr(f"if({weight} > 0, {value}, NULL) AS _low"),
+        F.expr(f"if({weight} > 0, {value}, NULL) AS _high"),
+        F.expr(f"bigint(if({value} IS NULL, 0, {weight})) AS _count"),
         *(total.value.alias(name) for name, total in totals.items()),
     )
     merged_totals = [total.aggregate(name).alias(name) for name, total in totals.items()]
-    result = [*keys, "value_count", *totals, *(_low(name).alias(name) for name in ranks)]
-    if row_count is not None and row_count <= DIRECT_ROWS:
-        return _bracket(items, keys, ranks, merged_totals).select(result)
+    result = [*keys, "value_count", *totals, *(f"{name}_low AS {name}" for name in ranks)]
+    if groups_fit_tasks(rows, keys, row_count):
+        return _bracket(items, keys, ranks, merged_totals).selectExpr(*result)
 
-    closed = reduce(and_, (_low(name).eqNullSafe(_high(name)) for name in ranks))
+    closed = F.expr(" AND ".join(f"{name}_low <=> {name}_high" for name in ranks))
     answers, pending, band = [], items, grid_band(F.col("_low"), resolution)
     while True:
         histogram = pending.groupBy(*keys, band.alias("_band")).agg(
@@ -85,19 +82,22 @@ def order_statistics(
         brackets, still_open = checkpoint_and_count(
             _bracket(histogram, keys, ranks, merged_totals), where=~closed
         )
-        answers.append(brackets.where(closed).select(result))
+        answers.append(brackets.where(closed).selectExpr(*result))
         if not still_open:
             return reduce(DataFrame.unionByName, answers)
         bounds = brackets.where(~closed).drop("value_count", *totals)
         pending = lookup(items, bounds, keys, table_rows=still_open, null_safe=True)
-        band = sum(_band_within(F.col("_low"), _low(name), _high(name)) for name in ranks)
+        band = sum(
+            _band_within(F.col("_low"), F.col(f"{name}_low"), F.col(f"{name}_high"))
+            for name in ranks
+        )
 
 
 def exact_median(
     rows: DataFrame, keys: Sequence[str], value: str, name: str, **options
 ) -> DataFrame:
     """`order_statistics` for the median, as column `name`; a middle pair is averaged."""
-    ranks = {"_lower": lambda n: F.shiftright(n + 1, 1), "_upper": lambda n: F.shiftright(n, 1) + 1}
+    ranks = {"_lower": LOWER_MIDDLE, "_upper": UPPER_MIDDLE}
     middle = order_statistics(rows, keys, value, ranks, **options)
     return middle.withColumn(name, midpoint(F.col("_lower"), F.col("_upper"))).drop(*ranks)
 
@@ -109,21 +109,14 @@ def exact_percentiles(
     ranks, interpolated = {}, {}
     for name, share in shares.items():
         below, above = f"_{name}_below", f"_{name}_above"
-        ranks[below] = lambda n, share=share: F.floor((n - 1) * share) + 1
-        ranks[above] = lambda n, share=share: F.ceil((n - 1) * share) + 1
-        part = (F.col("value_count") - 1) * share % 1
-        interpolated[name] = F.when(F.col(below) == F.col(above), F.col(below)).otherwise(
-            F.col(below) * (1 - part) + F.col(above) * part
-        )
+        position = f"(value_count - 1) * double({share})"
+        ranks[below], ranks[above] = f"floor({position}) + 1", f"ceil({position}) + 1"
+        blend = f"{below} * (1 - {position} % 1) + {above} * ({position} % 1)"
+        interpolated[name] = F.expr(f"if({below} = {above}, {below}, {blend})")
     neighbours = order_statistics(rows, keys, value, ranks, **options)
     return neighbours.withColumns(interpolated).drop(*ranks)
 
 
-def midpoint(lower: Column, upper: Column) -> Column:
-    """The median, given the lower and the upper middle value."""
-    return F.when(lower == upper, lower).otherwise((lower + upper) / 2)
-
-
 def grid_band(value: Column, resolution: float = SENSOR_RESOLUTION) -> Column:
     """Label of the value's band among a little over `2 * BANDS` ranges that cover all numbers.
 
@@ -153,30 +146,22 @@ def _band_within(value: Column, low: Column, high: Column) -> Column:
 
 
 def _bracket(
-    histogram: DataFrame, keys: Sequence[str], ranks: Mapping[str, Rank], totals: list[Column]
+    histogram: DataFrame, keys: Sequence[str], ranks: Mapping[str, str], totals: list[Column]
 ) -> DataFrame:
     """Reduce each group's bands to the least and greatest value that each rank can have."""
     ascending = Window.partitionBy(*keys).orderBy("_low")
     so_far = ascending.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     placed = histogram.withColumns(
-        {"_last": F.sum("_count").over(so_far), "_size": F.sum("_count").over(whole)}
+        {"_last": F.sum("_count").over(so_far), "value_count": F.sum("_count").over(whole)}
+    ).withColumn("_first", F.expr("_last - _count + 1"))
+    bounds = (
+        F.expr(
+            f"""max(CASE WHEN {rank} = _first THEN _low
+                         WHEN {rank} = _last THEN _high
+                         WHEN {rank} > _first AND {rank} < _last THEN _{end} END) AS {name}_{end}"""
+        )
+        for name, rank in ranks.items()
+        for end in ("low", "high")
     )
-    low, high, last = F.col("_low"), F.col("_high"), F.col("_last")
-    first = last - F.col("_count") + 1
-    bounds = []
-    for name, rank_of in ranks.items():
-        rank = rank_of(F.col("_size"))
-        at_edge = F.when(rank == first, low).when(rank == last, high)
-        inside = (rank > first) & (rank < last)
-        bounds.append(F.max(at_edge.when(inside, low)).alias(f"{name}_low"))
-        bounds.append(F.max(at_edge.when(inside, high)).alias(f"{name}_high"))
     return placed.groupBy(*keys).agg(F.sum("_count").alias("value_count"), *totals, *bounds)
-
-
-def _low(rank_name: str) -> Column:
-    return F.col(f"{rank_name}_low")
-
-
-def _high(rank_name: str) -> Column:
-    return F.col(f"{rank_name}_high")

@@ -4,7 +4,7 @@ The inputs have one row per name and window. A window function over a name there
 rows as the calendar has minutes or hours, however many readings the name has.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from dewpoint.functions import clock
@@ -30,7 +30,8 @@ def mean_temperature(named_readings: DataFrame, window_ms: int = clock.MINUTE_MS
 def hourly_median_temperature(named_readings: DataFrame) -> DataFrame:
     """The exact `median_temperature` per event hour and type name."""
     hourly = in_windows(named_readings, clock.HOUR_MS)
-    return exact_median(hourly, WINDOW_KEYS, "temperature", "median_temperature").drop("value_count")
+    medians = exact_median(hourly, WINDOW_KEYS, "temperature", "median_temperature")
+    return medians.drop("value_count")
 
 
 def fill_gaps(minutes: DataFrame, max_gap_minutes: int = 15) -> DataFrame:
@@ -39,8 +40,8 @@ def fill_gaps(minutes: DataFrame, max_gap_minutes: int = 15) -> DataFrame:
     ages = F.sequence(F.lit(0), F.when(gap <= max_gap_minutes, gap).otherwise(0).cast("int"))
     filled = minutes.withColumn("ages", ages).withColumn("age_minutes", F.explode("ages"))
     start = F.timestamp_millis((_minute_number() + F.col("age_minutes")) * clock.MINUTE_MS)
-    return filled.select(
-        start.alias("window_start"), "type_name", "age_minutes", "avg_temperature", "median_humidity"
+    return filled.withColumn("window_start", start).select(
+        *WINDOW_KEYS, "age_minutes", "avg_temperature", "median_humidity"
     )
 
 
@@ -143,7 +144,8 @@ def level_shift(
     ).where((F.least(before, after) >= min_side) & (before + after >= min_hours))
 
     # The total squared deviation is fixed, so the best cut explains the most of it.
-    explained = before * after / (before + after) * (F.col("level_after") - F.col("level_before")) ** 2
+    step = F.col("level_after") - F.col("level_before")
+    explained = before * after / (before + after) * step**2
     best = F.max(explained).over(Window.partitionBy("type_name"))
     return (
         cuts.withColumn("shortfall", best - explained)
@@ -173,7 +175,7 @@ def median_polish(hours: DataFrame, sweeps: int = 10) -> DataFrame:
     return polished.select(*WINDOW_KEYS, value, expected.alias("expected_temperature"))
 
 
-def _timeline():
+def _timeline() -> WindowSpec:
     return Window.partitionBy("type_name").orderBy("window_start")
 
 

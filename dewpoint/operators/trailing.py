@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dewpoint.functions import clock
+from dewpoint.functions.numbers import midpoint
 from dewpoint.operators import summary
 from dewpoint.operators.lookup import lookup
-from dewpoint.operators.quantiles import grid_band, midpoint
+from dewpoint.operators.quantiles import grid_band
 from dewpoint.sources.scratch import checkpoint_and_count
 
 _SLID = (

@@ -47,11 +47,12 @@ def map_rows(
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             results = list(map(answer, *(batch[name].to_pylist() for name in inputs)))
-            columns = [*(batch[name] for name in carry), *pa.array(results, arrow_answers).flatten()]
+            columns = [batch[name] for name in carry] + pa.array(results, arrow_answers).flatten()
             yield pa.RecordBatch.from_arrays(columns, names=[*carry, *answers.names])
 
     needed = rows.select(*dict.fromkeys([*carry, *inputs]))
-    return needed.mapInArrow(apply, StructType([*(needed.schema[name] for name in carry), *answers]))
+    carried = [needed.schema[name] for name in carry]
+    return needed.mapInArrow(apply, StructType([*carried, *answers]))
 
 
 @dataclass(frozen=True)
@@ -80,7 +81,7 @@ class CustomAggregate:
             np.add.at(totals, index, counts.to_numpy())
             return finish(distinct, totals)
 
-        return F.arrow_udf(aggregate, self.result_type, F.ArrowUDFType.GROUPED_AGG)
+        return F.arrow_udf(aggregate, self.result_type)
 
     def register(self, spark: SparkSession, name: str) -> None:
         """Make the aggregate callable from SQL as `name(value, count)`."""

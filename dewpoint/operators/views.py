@@ -32,6 +32,16 @@ FROM ranked
 GROUP BY minute_no, type_name
 """
 
+# On a stream, `window` lets the watermark close each minute and forget its state.
+MINUTE_EXTREMES_TEXT = """
+SELECT window.start AS window_start, type_name, count(*) AS readings,
+       min(temperature) AS min_temperature, max(temperature) AS max_temperature,
+       min(humidity) AS min_humidity, max(humidity) AS max_humidity
+FROM enriched
+WHERE type_name IS NOT NULL
+GROUP BY window(ts_event, '1 minute'), type_name
+"""
+
 
 def register_views(readings: DataFrame, device_types: DataFrame) -> None:
     """Register `iot`, `device_types` and `enriched` as temporary views of a batch or a stream.

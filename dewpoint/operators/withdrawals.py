@@ -36,14 +36,16 @@ def delete_withdrawn(readings: DataFrame, withdrawals: DataFrame) -> Deletion:
     matches, match_rows = checkpoint_and_count(
         with_counts(readings.select("reading_id", *fields), wanted, "inner")
     )
+    lower_ids = {"ahead": ordered.running_sum(F.lit(1))}
     queued = ordered.with_preceding(
-        matches, fields, ["reading_id"], {"ahead": ordered.running_sum(F.lit(1))}
+        matches, fields, ["reading_id"], lower_ids, row_count=match_rows
     )
     deleted = queued.where(F.col("ahead") < F.col("wanted")).select("reading_id")
     kept = lookup(readings, deleted, ["reading_id"], "left_anti", table_rows=match_rows)
 
+    earlier = {"ahead": ordered.running_sum(F.col("withdrawals"))}
     in_turn = ordered.with_preceding(
-        requests, fields, ["withdrawn_at"], {"ahead": ordered.running_sum(F.col("withdrawals"))}
+        requests, fields, ["withdrawn_at"], earlier, row_count=request_rows
     )
     available = matches.groupBy(fields).agg(F.count("*").alias("available"))
     surplus = F.col("ahead") + F.col("withdrawals") - F.zeroifnull("available")

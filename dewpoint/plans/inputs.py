@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from dewpoint.functions import clock
 from dewpoint.operators.enrich import named
+from dewpoint.schemas import READING_FIELDS
 from dewpoint.sources.channels import MessageArchive
 from dewpoint.sources.dimension import ParquetDimension
+from dewpoint.sources.files import Folder
 from dewpoint.sources.tables import Tables
+from dewpoint.streaming.replay import Replay
 
 
 class Fleet(Tables):
@@ -38,6 +41,11 @@ class Fleet(Tables):
         """The usable readings of listed types, with their `type_name`."""
         return named(self.readings(usable), self.device_types())
 
+    def daily_readings(self, work: Folder, *further_columns: str) -> Replay:
+        """All readings' four fields, ready to be streamed one day of arrival at a time."""
+        columns = [*READING_FIELDS, *further_columns]
+        return Replay.by_day(self.read("sensor_readings"), "received_at", work, columns)
+
     def last_day_start_ms(self, table: str) -> int:
         """Start of the UTC day of a table's last arrival, or 0 if the table is empty."""
         last = F.unix_millis(F.max("received_at"))

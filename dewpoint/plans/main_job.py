@@ -26,7 +26,10 @@ def stream_minute_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_summary_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop the job before the last day's messages and resume it; `run_no` closed each row."""
+    """Stop the job before the last day's messages and resume it; `run_no` closed each row.
+
+    A third start finds no new messages, and so adds nothing to the sink.
+    """
     fleet, work = Fleet(spark, data_dir), new_scratch_folder(spark, "restart")
     replay = _last_day_apart(fleet, work)
     job = _job(MessageArchive(replay.inbox.path), fleet.dimension, work, start_position="earliest")
@@ -35,6 +38,7 @@ def stream_summary_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     end_of_first_run = max(stored_batches(Folder(spark, job.sink.path)), default=-1)
     replay.deliver(_LAST_DAY)
     job.run_available(spark)
+    job.run_available(spark)
     run_no = F.when(F.col("batch") <= end_of_first_run, 1).otherwise(2)
     return read_dated_summaries(spark, job.sink).withColumn("run_no", run_no).drop("batch")
 

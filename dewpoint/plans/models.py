@@ -10,7 +10,7 @@ from dewpoint.operators.series import mean_temperature
 from dewpoint.operators.summary import WINDOW_KEYS
 from dewpoint.plans.inputs import Fleet
 
-# One reading in this many is kept from training, so that a model can be judged on it.
+# One reading in this many is kept from training, so that a model can be measured on it.
 HOLD_OUT_EVERY = 5
 
 

@@ -9,8 +9,8 @@ WITH {readings(MEASURABLE)}
 SELECT type_name, count(*) AS readings,
        if({_VARIES("temperature")}, regr_slope(humidity, temperature), NULL) AS slope,
        if({_VARIES("temperature")}, regr_intercept(humidity, temperature), NULL) AS intercept,
-       if({_VARIES("temperature")} AND {_VARIES("humidity")}, corr(humidity, temperature) ** 2, NULL)
-         AS r_squared
+       if({_VARIES("temperature")} AND {_VARIES("humidity")},
+          corr(humidity, temperature) ** 2, NULL) AS r_squared
 FROM named GROUP BY type_name
 """
 

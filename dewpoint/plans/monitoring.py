@@ -10,13 +10,12 @@ from dewpoint.plans.inputs import Fleet
 from dewpoint.sources.scratch import new_scratch_folder
 from dewpoint.sources.stored import BatchTable, KeyedTable, store
 from dewpoint.streaming import alerts, intake, runner
-from dewpoint.streaming.replay import Replay
 
 
 def stream_latest_reading(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table of each type's newest reading, upserted after each daily delivery."""
     fleet, work = Fleet(spark, data_dir), new_scratch_folder(spark, "newest")
-    replay = Replay.by_day(fleet.read("sensor_readings"), "received_at", work)
+    replay = fleet.daily_readings(work, "reading_id")
     newest = KeyedTable(work / "newest", intake.NEWEST_READINGS, ["type_id"])
     readings = replay.stream().where(is_complete())
     job = intake.newest_readings(readings, fleet.device_types(), newest.upsert)
@@ -37,7 +36,7 @@ def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_humidity_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading that turns its type's alarm on, at 90 percent, or off, at 80."""
     fleet, work = Fleet(spark, data_dir), new_scratch_folder(spark, "alarms")
-    replay = Replay.by_day(fleet.read("sensor_readings"), "received_at", work)
+    replay = fleet.daily_readings(work, "reading_id", "received_at")
     changes = BatchTable(work / "changes", alerts.ALARM_CHANGES)
     readings = replay.stream().where(is_measurable())
     job = alerts.humidity_alarms(readings, changes.append, work / "alarms")

@@ -13,6 +13,11 @@ def reading_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quality_profile(fleet.read("sensor_readings"), fleet.device_types())
 
 
+def clock_fault_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per type, the readings dated in the wrong unit or by a reset, fast or slow clock."""
+    return quality.clock_faults(Fleet(spark, data_dir).read("sensor_readings"))
+
+
 def resent_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings that arrived more than once, and so weigh more in the summary."""
     return quality.resends(Fleet(spark, data_dir).readings(is_complete()))
@@ -24,7 +29,7 @@ def flatline_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def temperature_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Temperature spikes, judged against the median of their hour and type name."""
+    """Temperature spikes, measured against the median of their hour and type name."""
     return quality.temperature_spikes(Fleet(spark, data_dir).named_readings(is_measurable()))
 
 

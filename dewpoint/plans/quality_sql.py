@@ -1,6 +1,15 @@
 """What the plans in `quality` return, in DuckDB SQL."""
 
-from dewpoint.plans.shared_sql import COMPLETE, HOUR, MEASURABLE, RECEIVED_DATE, readings, utc
+from dewpoint.plans.shared_sql import (
+    COMPLETE,
+    DAY,
+    HOUR,
+    MEASURABLE,
+    RECEIVED_DATE,
+    RECEIVED_MS,
+    readings,
+    utc,
+)
 
 READING_QUALITY_PROFILE = f"""
 WITH checks AS (
@@ -22,6 +31,19 @@ SELECT received_date, outcome.key AS check_name, count(*) FILTER (outcome.value)
 FROM checks GROUP BY ALL
 """
 
+CLOCK_FAULT_REPORT = f"""
+SELECT type_id, CASE
+    WHEN abs(event_time / 1e6 - {RECEIVED_MS}) <= {30 * DAY} THEN 'nanoseconds'
+    WHEN abs(event_time / 1e3 - {RECEIVED_MS}) <= {30 * DAY} THEN 'microseconds'
+    WHEN abs(event_time * 1e3 - {RECEIVED_MS}) <= {30 * DAY} THEN 'seconds'
+    WHEN event_time < {365 * DAY} THEN 'reset'
+    WHEN event_time > {RECEIVED_MS} THEN 'ahead' ELSE 'behind' END AS fault,
+  count(*) AS readings,
+  min({utc("received_at")}) AS first_received, max({utc("received_at")}) AS last_received
+FROM sensor_readings
+WHERE event_time NOT BETWEEN {RECEIVED_MS} - {30 * DAY} AND {RECEIVED_MS} + 5000 GROUP BY ALL
+"""
+
 RESENT_READINGS = f"""
 WITH {readings(COMPLETE)}
 SELECT first(reading_id ORDER BY received_at, reading_id) AS first_reading_id, type_id, event_time,

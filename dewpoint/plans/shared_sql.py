@@ -93,7 +93,8 @@ sound AS (
   HAVING count(DISTINCT id) = count(*) AND count(type_name) = count(*)
      AND max(length(type_name)) <= 100
 ), assignments AS (
-  SELECT *, row_number() OVER (PARTITION BY id ORDER BY applied_at NULLS FIRST, statement_id) AS turn
+  SELECT *,
+         row_number() OVER (PARTITION BY id ORDER BY applied_at NULLS FIRST, statement_id) AS turn
   FROM (
     SELECT * FROM type_upserts SEMI JOIN sound USING (statement_id)
     UNION ALL BY NAME SELECT * FROM device_types

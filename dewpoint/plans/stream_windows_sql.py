@@ -74,6 +74,14 @@ SELECT {window_start(HOUR)}, type_name, {SUMMARY}
 FROM counted JOIN device_types ON type_id = id GROUP BY ALL
 """
 
+STREAM_SQL_EXTREMES = f"""
+WITH {readings(COMPLETE)}
+SELECT {window_start(MINUTE)}, type_name, count(*) AS readings,
+       min(temperature) AS min_temperature, max(temperature) AS max_temperature,
+       min(humidity) AS min_humidity, max(humidity) AS max_humidity
+FROM named WHERE {is_closed("used", MINUTE)} GROUP BY ALL
+"""
+
 STREAM_ACTIVITY_SESSIONS = f"""
 WITH {readings(COMPLETE)},
 gaps AS (

@@ -12,8 +12,8 @@ from dewpoint.operators import enrich, medians, summary, trailing, views
 from dewpoint.operators.user_functions import CustomAggregate, count_measure_values
 from dewpoint.plans.inputs import Fleet
 from dewpoint.schemas import MEASURES
-from dewpoint.sources.scratch import checkpoint, new_scratch_folder
-from dewpoint.sources.stored import replace_partitions, store
+from dewpoint.sources.scratch import new_scratch_folder
+from dewpoint.sources.stored import store
 
 # Spark cannot mix a Python aggregate with its own in one SELECT, so each gets its own.
 _MEDIANS_BESIDE_MEAN = """
@@ -25,9 +25,8 @@ FROM (
   FROM {counts}
   GROUP BY window_start, type_name
 ) LEFT JOIN (
-  SELECT window_start, type_name, sum(value * readings) / sum(readings) AS avg_temperature
-  FROM {counts}
-  WHERE measure = 'temperature' AND value IS NOT NULL
+  SELECT window_start, type_name, avg(temperature) AS avg_temperature
+  FROM {readings}
   GROUP BY window_start, type_name
 ) USING (window_start, type_name)
 """
@@ -65,8 +64,9 @@ def custom_aggregate_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly medians from a Python aggregate called by name from SQL, beside an ordinary mean."""
     CustomAggregate(python_examples.median_of_counts, "double").register(spark, "exact_median")
     readings = Fleet(spark, data_dir).named_readings(is_identified())
-    counts = count_measure_values(summary.in_windows(readings, clock.HOUR_MS), summary.WINDOW_KEYS)
-    return spark.sql(_MEDIANS_BESIDE_MEAN, counts=checkpoint(counts))
+    hourly = summary.in_windows(readings, clock.HOUR_MS)
+    counts = count_measure_values(hourly, summary.WINDOW_KEYS)
+    return spark.sql(_MEDIANS_BESIDE_MEAN, counts=counts, readings=hourly)
 
 
 def median_merge_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def median_merge_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 def summary_rollup_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the summary per quarter-hour, hour and day, in a table divided by resolution."""
     levels = summary.rollup(Fleet(spark, data_dir).named_readings(is_measurable()))
-    return replace_partitions(levels, new_scratch_folder(spark, "rollup").path, "resolution")
+    return store(levels, new_scratch_folder(spark, "rollup") / "levels", ["resolution"])
 
 
 def incremental_summary_merge(spark: SparkSession, data_dir: str) -> DataFrame:

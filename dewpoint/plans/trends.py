@@ -3,7 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dewpoint.functions.validity import is_complete, is_measurable
-from dewpoint.operators import correlation, distributions, series, summary, time_weighting
+from dewpoint.operators import (
+    condensation,
+    correlation,
+    distributions,
+    series,
+    summary,
+    time_weighting,
+)
 from dewpoint.plans.inputs import Fleet
 from dewpoint.sources.scratch import new_scratch_folder
 from dewpoint.sources.stored import store
@@ -51,6 +58,11 @@ def humid_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.episodes_above(_minutes(spark, data_dir))
 
 
+def condensation_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour and name, the dew point and how many readings came within two degrees of it."""
+    return condensation.condensation_risk(_readings(spark, data_dir))
+
+
 def time_weighted_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily mean temperature over time, which bursts and resends do not bias."""
     return time_weighting.time_weighted_mean(Fleet(spark, data_dir).readings(is_measurable()))

@@ -101,6 +101,21 @@ SELECT type_name, min(window_start) AS episode_start,
 FROM humid GROUP BY type_name, episode HAVING count(*) >= 3
 """
 
+CONDENSATION_RISK = f"""
+WITH {readings(MEASURABLE)},
+dew_points AS (
+  SELECT *, CASE WHEN temperature BETWEEN -45 AND 60 AND humidity > 0 AND humidity <= 100
+            THEN ln(humidity / 100) + 17.62 * temperature / (243.12 + temperature) END AS vapour,
+         243.12 * vapour / (17.62 - vapour) AS dew_point
+  FROM named
+)
+SELECT {window_start(HOUR)}, type_name, count(*) AS readings,
+       count(*) - count(dew_point) AS out_of_range,
+       count(*) FILTER (temperature - dew_point < 2) AS at_risk,
+       avg(dew_point) AS avg_dew_point, min(temperature - dew_point) AS least_margin
+FROM dew_points GROUP BY ALL
+"""
+
 TIME_WEIGHTED_TEMPERATURE = f"""
 WITH {readings(MEASURABLE)},
 holds AS (
@@ -156,8 +171,10 @@ _POLISHING_SWEEPS = ",".join(
     f"""
 sweep_{sweep + 1} AS (
   SELECT * REPLACE (median(median_temperature - level) OVER (PARTITION BY window_start) AS effect)
-  FROM (SELECT * REPLACE (median(median_temperature - effect) OVER (PARTITION BY type_name) AS level)
-        FROM sweep_{sweep})
+  FROM (
+    SELECT * REPLACE (median(median_temperature - effect) OVER (PARTITION BY type_name) AS level)
+    FROM sweep_{sweep}
+  )
 )"""
     for sweep in range(10)
 )

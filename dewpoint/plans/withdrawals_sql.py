@@ -24,14 +24,14 @@ def _medians_without_removed(width: int) -> str:
 copies AS (
   SELECT *, row_number() OVER (PARTITION BY window_start, type_name, humidity) AS copy_no
   FROM (SELECT {window_start(width)}, type_name, humidity FROM named)
-), judged AS (
+), marked AS (
   SELECT *, copy_no > coalesce(taken, 0) AS stays
   FROM copies LEFT JOIN removals USING (window_start, type_name, humidity)
 )
 SELECT window_start, type_name, count(humidity) FILTER (NOT stays) AS removed,
        count(humidity) FILTER (stays) AS remaining,
        median(humidity) FILTER (stays) AS median_humidity
-FROM judged GROUP BY ALL"""
+FROM marked GROUP BY ALL"""
 
 
 DELETE_WITHDRAWN_READINGS = f"""

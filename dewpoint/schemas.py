@@ -15,6 +15,13 @@ SENSOR_READINGS = f"reading_id bigint, {READING_MESSAGE}, received_at timestamp"
 READING_WITHDRAWALS = f"{READING_MESSAGE}, withdrawn_at timestamp"
 DEVICE_TYPES = "id bigint, type_name string"
 TYPE_UPSERTS = f"statement_id bigint, applied_at timestamp, {DEVICE_TYPES}"
+TABLES = {
+    "sensor_messages": SENSOR_MESSAGES,
+    "sensor_readings": SENSOR_READINGS,
+    "reading_withdrawals": READING_WITHDRAWALS,
+    "device_types": DEVICE_TYPES,
+    "type_upserts": TYPE_UPSERTS,
+}
 
 # A device type's name has at most this many code points.
 MAX_NAME_LENGTH = 100

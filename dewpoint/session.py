@@ -1,17 +1,21 @@
-"""Spark session settings."""
+"""Spark session settings. Results do not depend on them, so any other session works as well."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-_SETTINGS = {
+_RECOMMENDED = {
     "spark.sql.session.timeZone": "UTC",
     # Split the hot key of a join even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Endless jobs checkpoint in many micro-batches; Spark drops the files nothing refers to.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
+    # Unlike the default encoding, this one lets filters on instants skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Recording the Python call site of every expression slows each micro-batch noticeably.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
@@ -19,12 +23,24 @@ _SETTINGS = {
 def build_session(
     app_name: str = "dewpoint", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Return a session with the recommended settings, overridden by `settings`.
-
-    Results do not depend on these settings, so any other session works as well.
-    """
+    """Return a session with the recommended settings, overridden by `settings`."""
     builder = SparkSession.builder.appName(app_name)
-    return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+    return builder.config(map={**_RECOMMENDED, **(settings or {})}).getOrCreate()
+
+
+def single_machine_settings(cores: int, memory: str = "6g") -> dict[str, str]:
+    """Settings for `build_session` that keep the cost of the many short tasks of a trial low."""
+    return {
+        "spark.master": f"local[{cores}]",
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.buffer.pageSize": "2m",
+        # Generated code is compiled once, rather than once more for every streaming query.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.ui.showConsoleProgress": "false",
+    }
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -33,16 +49,13 @@ def runs_in_one_process(spark: SparkSession) -> bool:
 
 
 @contextmanager
-def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply session settings for the length of a block."""
-    previous = {key: spark.conf.get(key, None) for key in settings}
+def defaulted(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of a block, those of the `settings` that the session has not set."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
     try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
+        for key in unset:
+            spark.conf.set(key, settings[key])
         yield
     finally:
-        for key, value in previous.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        for key in unset:
+            spark.conf.unset(key)

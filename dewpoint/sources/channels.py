@@ -16,6 +16,9 @@ from dewpoint.sources.tables import spread_if_small, stream_parquet
 
 START_POSITIONS = ("latest", "earliest")
 
+_TOPIC_PREFIX = "kafka://"
+_ARCHIVE_PREFIX = "parquet:"
+
 
 @dataclass(frozen=True)
 class Topic:
@@ -91,7 +94,9 @@ class MessageArchive:
 
     def stream(self, spark: SparkSession, skip_contents: bool = False) -> DataFrame:
         messages = stream_parquet(spark, self.path, schemas.SENSOR_MESSAGES)
-        return _without_contents(messages) if skip_contents else spread_if_small(messages, self.path)
+        if skip_contents:
+            return _without_contents(messages)
+        return spread_if_small(messages, self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
         messages = spark.read.schema(schemas.SENSOR_MESSAGES).parquet(self.path)
@@ -102,6 +107,29 @@ Source = Topic | MessageFolder | MessageArchive
 Sink = Topic | MessageFolder
 
 
+def source_at(
+    location: str, consumer_group: str = "dewpoint", options: Mapping[str, str] | None = None
+) -> Source:
+    """The archive named by `parquet:PATH`, or else the channel that `sink_at` finds."""
+    if location.startswith(_ARCHIVE_PREFIX):
+        return MessageArchive(location.removeprefix(_ARCHIVE_PREFIX))
+    return sink_at(location, consumer_group, options)
+
+
+def sink_at(
+    location: str, consumer_group: str = "dewpoint", options: Mapping[str, str] | None = None
+) -> Sink:
+    """The topic named by `kafka://SERVERS/TOPIC`, or else the folder at `location`."""
+    if location.startswith(_ARCHIVE_PREFIX):
+        raise ValueError(f"an archive is only read: {location}")
+    if not location.startswith(_TOPIC_PREFIX):
+        return MessageFolder(location)
+    servers, _, name = location.removeprefix(_TOPIC_PREFIX).partition("/")
+    if not (servers and name):
+        raise ValueError(f"expected kafka://SERVERS/TOPIC, not {location}")
+    return Topic(servers, name, consumer_group, options or {})
+
+
 def from_records(records: DataFrame) -> DataFrame:
     """Kafka records as messages. The id packs the partition above a 48-bit offset."""
     return records.select(

@@ -14,10 +14,13 @@ from dewpoint import schemas
 from dewpoint.sources.files import Folder
 from dewpoint.sources.stored import KeyedTable, stored_batches
 
-# SQL states for "no such table" in PostgreSQL, in Derby and in the X/Open standard.
-_UNDEFINED_TABLE = {"42P01", "42X05", "42S02"}
+# SQL states for "no such table" in PostgreSQL, in the X/Open standard and in Derby, which also
+# has no schema for a user until their first table.
+_UNDEFINED_TABLE = {"42P01", "42S02", "42X05", "42Y07"}
 _TABLE_NAME = re.compile(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*)?")
 _WRITE_CONNECTIONS = 4
+_POSTGRES = {"driver": "org.postgresql.Driver"}
+_JDBC_REGISTRY = "org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry"
 
 
 @dataclass(frozen=True)
@@ -141,7 +144,11 @@ class DatabaseDimension:
     @property
     def _properties(self) -> dict[str, str]:
         login = {"user": self.user, "password": self.password}
-        return {key: value for key, value in login.items() if value is not None} | {**self.options}
+        return {
+            **(_POSTGRES if self.url.startswith("jdbc:postgresql:") else {}),
+            **{key: value for key, value in login.items() if value is not None},
+            **self.options,
+        }
 
     def _stored_columns(self, spark: SparkSession) -> list[str]:
         """`id` and `type_name` in the letter case in which the database keeps them."""
@@ -162,6 +169,9 @@ class DatabaseDimension:
         properties = spark._jvm.java.util.Properties()
         for key, value in self._properties.items():
             properties.setProperty(key, value)
+        if connector := self._properties.get("driver"):
+            # Java by itself does not see classes that came with `--jars` or `--packages`.
+            getattr(spark._jvm, _JDBC_REGISTRY).register(connector)
         connection = spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
         try:
             yield connection.createStatement()

@@ -26,6 +26,10 @@ class Folder:
         file_system, path = self._resolve()
         return file_system.isFile(path)
 
+    def is_local(self) -> bool:
+        """Whether this is on a disk of the machine, rather than in a distributed store."""
+        return self._resolve()[0].getUri().getScheme() == "file"
+
     def create(self) -> "Folder":
         """Make the folder and its parents unless they exist."""
         file_system, path = self._resolve()

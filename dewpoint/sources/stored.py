@@ -12,10 +12,10 @@ from dewpoint.sources.files import Folder
 BATCHES_PER_SNAPSHOT = 32
 
 
-def store(rows: DataFrame, folder: Folder) -> DataFrame:
+def store(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a table unless an earlier attempt completed it, and return the stored rows."""
-    folder.write_once(rows.write.parquet)
-    return folder.spark.read.schema(rows.schema).parquet(folder.path)
+    folder.write_once(rows.write.partitionBy(*partition_by).parquet)
+    return folder.spark.read.schema(rows.schema).parquet(folder.path).select(rows.columns)
 
 
 def replace_partitions(rows: DataFrame, path: str, column: str) -> DataFrame:
@@ -105,6 +105,10 @@ class KeyedTable:
             return self._writes.read(needed)
         return self._newest(self._writes.read_numbered(needed))
 
+    def written_by(self, batch: int) -> DataFrame:
+        """The rows that one upsert stored: its changes or, now and then, the whole table."""
+        return self._writes.read([batch])
+
     def read_refreshable(self) -> DataFrame:
         """Like `read`, but `REFRESH TABLE` on a view of it brings in later upserts."""
         snapshot = _block(stored_batches(self.folder)[-1]) * BATCHES_PER_SNAPSHOT
@@ -116,9 +120,8 @@ class KeyedTable:
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         columns = versions.drop("batch").columns
-        values = F.struct(*(name for name in columns if name not in self.keys))
-        newest = versions.groupBy(*self.keys).agg(F.max_by(values, "batch").alias("_newest"))
-        return newest.select(*self.keys, "_newest.*").select(columns)
+        newest = (F.max_by(name, "batch").alias(name) for name in columns if name not in self.keys)
+        return versions.groupBy(*self.keys).agg(*newest).select(columns)
 
 
 def _block(batch: int) -> int:

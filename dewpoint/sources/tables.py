@@ -8,14 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from dewpoint import schemas
 from dewpoint.sources.files import Folder
 
-_SCHEMAS = {
-    "sensor_messages": schemas.SENSOR_MESSAGES,
-    "sensor_readings": schemas.SENSOR_READINGS,
-    "reading_withdrawals": schemas.READING_WITHDRAWALS,
-    "device_types": schemas.DEVICE_TYPES,
-    "type_upserts": schemas.TYPE_UPSERTS,
-}
-
 # Spark gives a scan task at least this much input, however many cores are idle.
 _LEAST_SPLIT_BYTES = 4 << 20
 
@@ -31,10 +23,10 @@ class Tables:
         return (Folder(self.spark, self.data_dir) / f"{name}.parquet").path
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(_SCHEMAS[name]).parquet(self.path(name))
+        return self.spark.read.schema(schemas.TABLES[name]).parquet(self.path(name))
 
     def stream(self, name: str) -> DataFrame:
-        return stream_parquet(self.spark, self.path(name), _SCHEMAS[name])
+        return stream_parquet(self.spark, self.path(name), schemas.TABLES[name])
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -44,7 +44,9 @@ def humidity_alarms(
 
     def switch(rows: DataFrame, row_count: int, batch: int) -> None:
         previous = {"previous": ordered.running_last(alarm_on)}
-        in_order = ordered.with_preceding(rows, ["type_id"], ARRIVAL_ORDER, previous)
+        in_order = ordered.with_preceding(
+            rows, ["type_id"], ARRIVAL_ORDER, previous, row_count=row_count
+        )
         continued = lookup(in_order, alarms.read(before=batch), ["type_id"], "left")
         changes = continued.where(alarm_on != F.coalesce("previous", "was_on", F.lit(False)))
         changes = checkpoint(changes.select(rows.columns))
@@ -83,9 +85,11 @@ def silence_alerts(
             F.col("event_time") >= F.greatest(seen, F.lit(passed))
         )
         # No gap long enough fits inside one period, so its first and last time say it all.
+        period = clock.floor_to("event_time", silence_ms).alias("period")
         periods = checkpoint(
-            fresh.groupBy("type_id", "seen", clock.floor_to("event_time", silence_ms).alias("period"))
-            .agg(F.min("event_time").alias("first"), F.max("event_time").alias("last"))
+            fresh.groupBy("type_id", "seen", period).agg(
+                F.min("event_time").alias("first"), F.max("event_time").alias("last")
+            )
         )
         last_seen.upsert(periods.groupBy("type_id").agg(F.max(last).alias("seen")), batch)
 

@@ -61,4 +61,5 @@ def newest_readings(
         .agg(newest.alias("newest"), F.count("*").alias("readings"))
         .select("type_id", "newest.*", "readings")
     )
-    return with_type_name(per_type, device_types).writeStream.outputMode("update").foreachBatch(upsert)
+    changed = with_type_name(per_type, device_types)
+    return changed.writeStream.outputMode("update").foreachBatch(upsert)

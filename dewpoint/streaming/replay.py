@@ -1,33 +1,44 @@
 """Play a stored table back as a stream, to rebuild results or to try a job on past data."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from dewpoint.functions import clock
+from dewpoint.session import defaulted
 from dewpoint.sources.files import Folder
 from dewpoint.sources.stored import batch_name, stored_batches
 from dewpoint.streaming import runner
 
+# With a file open for each delivery, a task need not sort its rows before writing them.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
 
 class Replay:
     """A table cut into numbered deliveries, each of which reaches `inbox` in a single step.
 
-    The table is copied once, in parallel and unchanged. Delivering is only a rename.
+    The wanted `columns` are copied once, in parallel and unchanged. Delivering is only a rename.
     """
 
-    def __init__(self, table: DataFrame, delivery: Column, folder: Folder):
-        self._schema = table.schema
+    def __init__(
+        self, table: DataFrame, delivery: Column, folder: Folder, columns: Sequence[str] = ("*",)
+    ):
+        numbered = table.select(*columns, delivery.alias("batch"))
+        self._schema = numbered.drop("batch").schema
         self._waiting = folder / "waiting"
         self.inbox = (folder / "inbox").create()
-        table.withColumn("batch", delivery).write.partitionBy("batch").parquet(self._waiting.path)
+        with defaulted(folder.spark, _UNSORTED_WRITES):
+            numbered.write.partitionBy("batch").parquet(self._waiting.path)
 
     @classmethod
-    def by_day(cls, table: DataFrame, arrived_at: str, folder: Folder) -> "Replay":
+    def by_day(
+        cls, table: DataFrame, arrived_at: str, folder: Folder, columns: Sequence[str] = ("*",)
+    ) -> "Replay":
         """One delivery per UTC day of arrival, numbered in days since the epoch."""
-        return cls(table, clock.period_number(F.unix_millis(arrived_at), clock.DAY_MS), folder)
+        day = clock.period_number(F.unix_millis(arrived_at), clock.DAY_MS)
+        return cls(table, day, folder, columns)
 
     def waiting(self) -> list[int]:
         """Ascending numbers of the deliveries still to be made."""

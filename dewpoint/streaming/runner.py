@@ -13,15 +13,35 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from dewpoint.session import overridden, runs_in_one_process
+from dewpoint.session import defaulted, runs_in_one_process
 from dewpoint.sources.files import Folder
 
 _log = logging.getLogger(__name__)
 
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+
+# State that outgrows an executor's heap goes to its disk, and only changes are uploaded.
+CLUSTER_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# On a local disk Hadoop keeps checksums already, and its default way to rename starts processes.
+_LOCAL_DISK = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 Publish = Callable[[DataFrame, int], None]
 """Takes the results of one micro-batch with its number, which a repeated attempt shares."""
 
 
+class StalePlan(Exception):
+    """A running query's plan no longer suits its data, so it has to be started anew."""
+
+
 def on_each_batch(
     stream: DataFrame, handle: Callable[[DataFrame, int, int], None], mode: str = "append"
 ) -> DataStreamWriter:
@@ -40,7 +60,7 @@ def on_each_batch(
 
 def start(writer: DataStreamWriter, checkpoint: Folder) -> StreamingQuery:
     """Start a query, or resume it from `checkpoint`."""
-    with overridden(checkpoint.spark, _state_partitions(checkpoint.spark)):
+    with defaulted(checkpoint.spark, _state_settings(checkpoint)):
         return writer.option("checkpointLocation", checkpoint.path).start()
 
 
@@ -56,7 +76,8 @@ def run_available(writer: DataStreamWriter, checkpoint: Folder) -> None:
 def append_available(results: DataFrame, folder: Folder) -> DataFrame:
     """`run_available` into an append-only Parquet table below `folder`; return that table."""
     table = (folder / "results").path
-    run_available(results.writeStream.format("parquet").option("path", table), folder / "checkpoint")
+    writer = results.writeStream.format("parquet").option("path", table)
+    run_available(writer, folder / "checkpoint")
     return folder.spark.read.schema(results.schema).parquet(table)
 
 
@@ -69,7 +90,8 @@ def supervise(
 ) -> int:
     """Keep a query running until it is stopped, and return how often it had to be restarted.
 
-    `on_tick` is called every `tick_seconds`, which is also the pause before a restart.
+    `on_tick` is called every `tick_seconds`, which is also the pause before a restart. It may ask
+    for a restart by raising `StalePlan`.
     """
     restarts = 0
     while True:
@@ -81,7 +103,7 @@ def supervise(
             finally:
                 query.stop()
             return restarts
-        except (PySparkException, Py4JJavaError) as failure:
+        except (PySparkException, Py4JJavaError, StalePlan) as failure:
             if restarts == max_restarts:
                 raise
             restarts += 1
@@ -89,9 +111,10 @@ def supervise(
             time.sleep(tick_seconds)
 
 
-def _state_partitions(spark: SparkSession) -> dict[str, str]:
-    """State is never coalesced, so on one machine Spark's default of 200 parts is all overhead."""
-    setting = "spark.sql.shuffle.partitions"
-    if runs_in_one_process(spark) and spark.conf.get(setting, None) is None:
-        return {setting: str(spark.sparkContext.defaultParallelism)}
-    return {}
+def _state_settings(checkpoint: Folder) -> dict[str, str]:
+    if not runs_in_one_process(checkpoint.spark):
+        return CLUSTER_STATE
+    # State is never coalesced, so on one machine Spark's default of 200 parts is all overhead.
+    cores = checkpoint.spark.sparkContext.defaultParallelism
+    settings = {"spark.sql.shuffle.partitions": str(cores)}
+    return settings | _LOCAL_DISK if checkpoint.is_local() else settings

@@ -12,9 +12,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from dewpoint.functions.clock import HOUR_MS, MINUTE_MS, WATERMARK_DELAY_MS, duration
 from dewpoint.operators import summary, user_functions
 from dewpoint.operators.enrich import named
+from dewpoint.operators.lookup import lookup
 from dewpoint.operators.summary import WINDOW_KEYS
 from dewpoint.schemas import MEASURES, READING_FIELDS
 from dewpoint.sources.files import Folder
+from dewpoint.sources.scratch import checkpoint_and_count
 from dewpoint.streaming.runner import Publish, on_each_batch
 
 # The batch number under which a drain publishes; no running stream ever reaches it.
@@ -116,8 +118,8 @@ def custom_aggregate_windows(
     names = {measure: f"{name}_{measure}" for measure in MEASURES}
 
     def finish(counts: DataFrame, row_count: int, batch: int) -> None:
-        results = user_functions.aggregate_measures(_by_start(counts), WINDOW_KEYS, aggregate, names)
-        publish(results, batch)
+        closed = _by_start(counts)
+        publish(user_functions.aggregate_measures(closed, WINDOW_KEYS, aggregate, names), batch)
 
     return on_each_batch(user_functions.count_measure_values(stream, _groups(window_ms)), finish)
 
@@ -142,16 +144,16 @@ def early_results(
     """
 
     def finish(changed: DataFrame, row_count: int, batch: int) -> None:
-        if batch == 0:
-            upsert(summary.summarize_tallies(_by_start(changed), row_count=row_count), batch)
-            return
-        changed, keys = _by_start(changed), list(WINDOW_KEYS)
-        unchanged = (
-            _open_tallies(checkpoint, batch - 1)
-            .join(changed.select(keys).distinct(), keys, "left_semi")
-            .join(changed, [*keys, "humidity"], "left_anti")
-        )
-        upsert(summary.summarize_tallies(changed.unionByName(unchanged)), batch)
+        tallies, keys = _by_start(changed), list(WINDOW_KEYS)
+        if batch > 0:
+            touched = tallies.select(keys).distinct()
+            held = _open_tallies(checkpoint, batch - 1)
+            held = lookup(held, touched, keys, "left_semi", table_rows=row_count)
+            unchanged, unchanged_rows = checkpoint_and_count(
+                lookup(held, tallies, [*keys, "humidity"], "left_anti", table_rows=row_count)
+            )
+            tallies, row_count = tallies.unionByName(unchanged), row_count + unchanged_rows
+        upsert(summary.summarize_tallies(tallies, row_count=row_count), batch)
 
     return on_each_batch(summary.tally(stream, _groups(window_ms)), finish, mode="update")
 
@@ -162,7 +164,9 @@ def drain(checkpoint: Folder, publish: Publish) -> None:
     The query must have finished its last batch, and must not be started again.
     """
     if (checkpoint / "state").exists():
-        publish(summary.summarize_tallies(_open_tallies(checkpoint)), DRAIN_BATCH)
+        tallies, row_count = checkpoint_and_count(_open_tallies(checkpoint))
+        if row_count:
+            publish(summary.summarize_tallies(tallies, row_count=row_count), DRAIN_BATCH)
 
 
 def _groups(window_ms: int) -> list[Column | str]:

@@ -1,5 +1,7 @@
 """Streams of readings together with the withdrawals that take some of them back."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -7,10 +9,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from dewpoint.functions import clock
 from dewpoint.operators.lookup import lookup
 from dewpoint.operators.medians import median_of_balances
+from dewpoint.operators.sizing import groups_fit_tasks
 from dewpoint.operators.summary import WINDOW_KEYS, in_windows
 from dewpoint.schemas import READING_FIELDS
 from dewpoint.sources.files import Folder
-from dewpoint.sources.scratch import checkpoint_and_count
 from dewpoint.sources.stored import KeyedTable
 from dewpoint.streaming.runner import Publish, on_each_batch
 
@@ -63,44 +65,49 @@ def medians_with_retractions(
 
     def apply(changes: DataFrame, row_count: int, batch: int) -> None:
         touched = changes.select(*WINDOW_KEYS).distinct()
-        before = lookup(balances.read(before=batch), touched, WINDOW_KEYS, "left_semi")
-        start, lowest = F.zeroifnull(F.max("remaining")), F.zeroifnull(F.min("lowest"))
+        held = balances.read(before=batch)
+        opening = lookup(held, touched, WINDOW_KEYS, "left_semi", table_rows=row_count).selectExpr(
+            *_BALANCE_KEYS, "NULL AS arrived_at", "added", "remaining AS net", "0 AS lowest"
+        )
+        effects = _chain(_effects(changes, row_count).unionByName(opening), _BALANCE_KEYS)
         # Withdrawals that would take the balance below zero are the ones without effect.
-        remaining = F.zeroifnull(F.sum("net")) + F.greatest(start, -lowest)
-        after, size = checkpoint_and_count(
-            _net_effects(changes)
-            .unionByName(before, allowMissingColumns=True)
-            .groupBy(*_BALANCE_KEYS)
-            .agg(
-                F.sum("added").alias("added"),
-                remaining.alias("remaining"),
-                (F.count("net") > 0).alias("changed"),
-            )
-            .where(F.col("added") > 0)
+        closing = effects.where("added > 0").selectExpr(
+            *_BALANCE_KEYS, "added", "net - least(lowest, 0) AS remaining"
         )
-        upsert(median_of_balances(after, row_count=size), batch)
-        balances.upsert(after.where("changed").drop("changed"), batch)
+        balances.upsert(closing, batch)
+        stored = balances.written_by(batch)
+        upsert(median_of_balances(stored, row_count=stored.count()), batch)
 
     changes = in_windows(named_changes, window_ms)
     return on_each_batch(changes.select(*_BALANCE_KEYS, "arrived_at", "is_reading"), apply)
 
 
-def _net_effects(changes: DataFrame) -> DataFrame:
-    """Per balance: readings `added`, the `net` change, and the `lowest` that change got on the way.
+def _effects(changes: DataFrame, row_count: int) -> DataFrame:
+    """What changes do to a balance: readings `added`, the `net` change, and its `lowest` point.
 
-    Such triples chain in time order. They are folded from instants to seconds to the whole batch,
-    so no step sees more of a balance than the instants of a second or the seconds of a batch.
+    If a balance has too many changes for one task, those of each instant and then of each second
+    are folded into one effect beforehand.
     """
-    step = F.sum(F.when(F.col("is_reading"), 1).otherwise(-1))
-    instants = changes.groupBy(*_BALANCE_KEYS, "arrived_at").agg(
-        F.count_if("is_reading").alias("added"), step.alias("net"), step.alias("lowest")
+    step = "if(is_reading, 1, -1)"
+    effects = changes.selectExpr(
+        *_BALANCE_KEYS,
+        "arrived_at",
+        "int(is_reading) AS added",
+        f"{step} AS net",
+        f"{step} AS lowest",
+    )
+    if groups_fit_tasks(changes, _BALANCE_KEYS, row_count):
+        return effects
+    instants = effects.groupBy(*_BALANCE_KEYS, "arrived_at").agg(
+        *(F.sum(name).alias(name) for name in ("added", "net", "lowest"))
     )
-    in_seconds = instants.withColumn("second", F.unix_seconds("arrived_at"))
-    return _chain(_chain(in_seconds, ["second", *_BALANCE_KEYS], "arrived_at"), _BALANCE_KEYS, "second")
+    in_seconds = instants.withColumn("second", F.timestamp_seconds(F.unix_seconds("arrived_at")))
+    return _chain(in_seconds, ["second", *_BALANCE_KEYS]).withColumnRenamed("second", "arrived_at")
 
 
-def _chain(effects: DataFrame, keys, order: str) -> DataFrame:
-    start = F.sum("net").over(Window.partitionBy(*keys).orderBy(order)) - F.col("net")
+def _chain(effects: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Fold each group's effects, in order of arrival, into one. Simultaneous ones act together."""
+    start = F.sum("net").over(Window.partitionBy(*keys).orderBy("arrived_at")) - F.col("net")
     return (
         effects.withColumn("lowest", start + F.col("lowest"))
         .groupBy(*keys)

@@ -9,13 +9,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TABLES = (
-    "sensor_messages",
-    "sensor_readings",
-    "reading_withdrawals",
-    "device_types",
-    "type_upserts",
-)
+from dewpoint.schemas import TABLES
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
@@ -42,7 +36,7 @@ def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[Sequence]) -> N
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
 
-def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None:
+def assert_matches_sql(actual: DataFrame | pa.Table, statement: str, data_dir: str) -> None:
     found, wanted = _without_zones(actual), run_sql(statement, data_dir)
     assert found.column_names == wanted.column_names, f"columns are {found.column_names}"
     assert found.schema.types == wanted.schema.types, f"types are {found.schema.types}"
