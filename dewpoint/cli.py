@@ -1,8 +1,10 @@
 """Run the sensor jobs and reports from the command line."""
 
 import argparse
+import datetime
 import importlib
 import inspect
+import logging
 import os
 import pkgutil
 from collections.abc import Callable, Sequence
@@ -15,8 +17,10 @@ from dewpoint.functions import clock
 from dewpoint.functions.validity import is_complete
 from dewpoint.jobs import archives
 from dewpoint.jobs import dimension as dimension_jobs
+from dewpoint.jobs.incremental import IncrementalSummary
 from dewpoint.operators import views
 from dewpoint.operators.decoding import decode_readings
+from dewpoint.operators.enrich import named
 from dewpoint.operators.summary import WINDOW_KEYS
 from dewpoint.plans.inputs import Fleet
 from dewpoint.session import build_session, single_machine_settings
@@ -36,6 +40,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Run one command, in the given session or in a new one."""
     args = build_parser().parse_args(arguments)
     if spark is None:
+        logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+        logging.getLogger("dewpoint").setLevel(logging.INFO)
         settings = single_machine_settings(args.local_cores) if args.local_cores else None
         spark = build_session(f"dewpoint {args.run.__name__}", settings)
     args.run(spark, args)
@@ -104,6 +110,21 @@ def quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
     archives.split_messages(_source(args).read(spark), Folder(spark, args.target))
 
 
+def merge(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge one day's arrivals into a stored minute summary, however late they are."""
+    readings = spark.read.schema(schemas.SENSOR_READINGS).parquet(args.readings)
+    arrivals = readings.where(is_complete() & clock.is_on_day("received_at", args.day))
+    table = IncrementalSummary(Folder(spark, args.target))
+    table.load(named(arrivals, _dimension(args).read(spark)), args.day)
+
+
+def withdraw(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the readings without the withdrawn ones in a new folder."""
+    readings = spark.read.schema(schemas.SENSOR_READINGS).parquet(args.readings)
+    withdrawals = spark.read.schema(schemas.READING_WITHDRAWALS).parquet(args.withdrawals)
+    archives.remove_withdrawn(readings, withdrawals, Folder(spark, args.target))
+
+
 def sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run SQL against the views `iot`, `device_types` and `enriched`."""
     fleet = Fleet(spark, args.tables)
@@ -147,8 +168,7 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--initial", help="Parquet rows to load (default: the standard types)")
     options.add_argument("--upserts", help="Parquet log of upsert statements to apply")
 
-    options = command(publish, "--sink", *kafka)
-    options.add_argument("--readings", required=True, help="Parquet table of readings")
+    options = command(publish, "--readings", "--sink", *kafka)
     options.add_argument("--batch", type=int, help="a number that a folder accepts only once")
 
     options = command(summarize, *windowed, "--sink")
@@ -162,6 +182,12 @@ def build_parser() -> argparse.ArgumentParser:
     options = command(dashboard, *windowed, "--target", "--until")
     options.add_argument("--window", type=_seconds, default=clock.HOUR_MS, metavar="SECONDS")
 
+    options = command(merge, "--readings", *dimension, "--target")
+    options.add_argument("--day", required=True, type=datetime.date.fromisoformat, help="in UTC")
+
+    options = command(withdraw, "--readings", "--target")
+    options.add_argument("--withdrawals", required=True, help="Parquet table of withdrawals")
+
     command(quarantine, "--source", "--target", *kafka)
     command(sql, "--tables", "--output").add_argument("text")
 
@@ -213,6 +239,7 @@ _SHARED_OPTIONS = {
         "help": "how long a window waits for readings after its end (default: 5)",
     },
     "--until": {"choices": ("stopped", "caught-up"), "default": "stopped"},
+    "--readings": {"required": True, "help": "Parquet table of readings"},
     "--target": {"required": True, "help": "where the table is written"},
     "--tables": {"required": True, "help": "folder that holds each table as NAME.parquet"},
     "--output": {"help": "a new folder for the result as Parquet (default: show its first rows)"},

@@ -3,6 +3,8 @@
 Integer arithmetic keeps every window, date and label independent of the session time zone.
 """
 
+import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,6 +27,22 @@ def window_start(millis: Column | str, width_ms: Column | int) -> Column:
     return F.timestamp_millis(floor_to(millis, width_ms))
 
 
+def is_before(instant: str, millis: int) -> Column:
+    """Whether a column of instants is before `millis`, in a form that reaches the file scan."""
+    return F.col(instant) < F.timestamp_millis(F.lit(millis))
+
+
+def day_number(day: datetime.date) -> int:
+    """Number of days between the epoch and a date."""
+    return (day - datetime.date(1970, 1, 1)).days
+
+
+def is_on_day(instant: str, day: datetime.date) -> Column:
+    """Whether a column of instants is on a UTC date, in a form that reaches the file scan."""
+    midnight = day_number(day) * DAY_MS
+    return ~is_before(instant, midnight) & is_before(instant, midnight + DAY_MS)
+
+
 def period_number(millis: Column | str, width_ms: int) -> Column:
     """Number of whole periods between the epoch and `millis`."""
     return (floor_to(millis, width_ms) / width_ms).cast("long")

@@ -15,7 +15,6 @@ from dewpoint.sources.files import Folder
 from dewpoint.sources.scratch import checkpoint_and_count
 from dewpoint.sources.stored import BatchTable, KeyedTable, stored_batches
 
-_EPOCH = datetime.date(1970, 1, 1)
 _TALLIES = (
     "window_start timestamp, type_name string, humidity double, readings bigint, "
     "temperature_sum double, event_date date"
@@ -35,7 +34,7 @@ class IncrementalSummary:
 
     def load(self, named_readings: DataFrame, day: datetime.date) -> None:
         """Merge one day's arrivals, oldest day first. Repeating a load changes nothing."""
-        number, keys = (day - _EPOCH).days, list(WINDOW_KEYS)
+        number, keys = clock.day_number(day), list(WINDOW_KEYS)
         loaded = stored_batches(self._summaries.folder)
         if number in loaded:
             return

@@ -31,12 +31,14 @@ def forecast_day(training: DataFrame, day_start_ms: int, damping: float = 1.0) -
     )
 
     # A name has one row per hour here, so this window stays small.
-    typical = F.median("mean").over(Window.partitionBy("type_name"))
-    tamed = clamp("mean", typical - _MAX_DEVIATION, typical + _MAX_DEVIATION)
+    hours = hours.withColumn("typical", F.median("mean").over(Window.partitionBy("type_name")))
+    tamed = clamp("mean", F.col("typical") - _MAX_DEVIATION, F.col("typical") + _MAX_DEVIATION)
     sine, cosine = _wave()
     ridge = damping / F.count("*")
     fits = (
         hours.withColumn("y", tamed)
+        # The sums below are formed in this order, and so come out the same in every run.
+        .sortWithinPartitions("window_start")
         .groupBy("type_name")
         .agg(
             F.avg("y").alias("level"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dewpoint.functions import clock
 from dewpoint.operators import ordered
+from dewpoint.operators.lookup import lookup
 from dewpoint.operators.quantiles import exact_percentiles
 from dewpoint.operators.summary import WINDOW_KEYS, in_windows
 from dewpoint.schemas import MEASURES
@@ -45,7 +46,7 @@ def humidity_drift(named_readings: DataFrame) -> DataFrame:
             F.sum(F.col("count") * age).alias("yesterday"),
         )
     )
-    sizes = (
+    sizes, comparisons = checkpoint_and_count(
         paired.groupBy(keys)
         .agg(F.sum("today").alias("readings"), F.sum("yesterday").alias("previous_readings"))
         .where(F.least("readings", "previous_readings") > 0)
@@ -58,9 +59,9 @@ def humidity_drift(named_readings: DataFrame) -> DataFrame:
     gap = share_at_or_below("today", "readings") - share_at_or_below(
         "yesterday", "previous_readings"
     )
+    ascending = ordered.with_preceding(paired, keys, ["humidity"], below, row_count=row_count)
     return (
-        ordered.with_preceding(paired, keys, ["humidity"], below, row_count=row_count)
-        .join(sizes, keys)
+        lookup(ascending, sizes, keys, table_rows=comparisons)
         .groupBy(*keys, "readings", "previous_readings")
         .agg(F.max(F.abs(gap)).alias("drift"))
     )

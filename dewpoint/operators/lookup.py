@@ -28,10 +28,11 @@ def lookup(
     join = join_null_safe if null_safe else _join
     if fits_broadcast(table, table_rows):
         return join(facts, F.broadcast(table), keys, how)
-    if _splits_hot_keys(facts):
-        return join(facts, table, keys, how)
-    salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), F.lit(SALTS)))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    # Even a single salt matters. It gives both sides a shuffle that no other step relies on, and
+    # adaptive execution splits no others. Salting by task also separates rows that are identical.
+    salts = 1 if _splits_hot_keys(facts) else SALTS
+    salted = facts.withColumn("_salt", F.spark_partition_id() % salts)
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return join(salted, copies, [*keys, "_salt"], how).drop("_salt")
 
 

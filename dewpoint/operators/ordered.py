@@ -16,7 +16,7 @@ from pyspark.sql.types import ArrayType, TimestampType
 from dewpoint.operators.lookup import join_null_safe
 from dewpoint.operators.sizing import groups_fit_tasks
 
-SLICES_PER_PARTITION = 16
+SLICES_PER_PARTITION = 32
 MAX_SLICES = 1 << 17
 
 

@@ -52,10 +52,10 @@ def order_statistics(
 ) -> DataFrame:
     """Give each group its `value_count`, its `totals` and its value at each of the `ranks`.
 
-    A rank is a position counted from 1, stated in SQL in terms of `value_count`. Null values are
-    skipped, NaN sorts last, and a group without values gets nulls. A row stands for `weight` equal
-    values, which may be none. `resolution` only affects the speed. So does the `row_count` of a
-    stored input, which lets groups that are small enough be sorted as they are.
+    A rank is a position counted from 1, stated in SQL in terms of `value_count` and the keys. Null
+    values are skipped, NaN sorts last, and a group without values gets nulls. A row stands for
+    `weight` equal values, which may be none. `resolution` only affects the speed. So does the
+    `row_count` of a stored input, which lets groups that are small enough be sorted as they are.
     """
     totals = totals or {}
     items = rows.select(

@@ -2,7 +2,8 @@
 
 Copying every reading into each of the sixty windows that cover it would multiply the shuffle by
 sixty. Instead the minutes are cut into blocks, each block gets the humidity histograms of its own
-minutes and of the block before, and a task slides the window over them.
+minutes and of the block before, and a task slides the window over them. Where a middle value falls
+in a band of several values, a second pass looks into that band alone.
 """
 
 import numpy as np
@@ -13,51 +14,54 @@ from pyspark.sql import functions as F
 
 from dewpoint.functions import clock
 from dewpoint.functions.numbers import midpoint
-from dewpoint.operators import summary
 from dewpoint.operators.lookup import lookup
-from dewpoint.operators.quantiles import grid_band
+from dewpoint.operators.quantiles import grid_band, order_statistics
 from dewpoint.sources.scratch import checkpoint_and_count
 
+_WINDOW = ("type_name", "last_minute", "readings", "avg_temperature")
+
+# A middle value is the one at `rank` within its `band`. `value` is null until that is known.
+_MIDDLE = "struct<band: double, rank: bigint, value: double>"
 _SLID = (
-    "type_name string, minute bigint, readings bigint, temperature_sum double, "
-    "lower double, upper double, exact boolean"
+    "type_name string, last_minute bigint, readings bigint, avg_temperature double, "
+    f"lower {_MIDDLE}, upper {_MIDDLE}"
 )
 
 
 def trailing_summary(named_readings: DataFrame, span_minutes: int = 60) -> DataFrame:
     """Summarize, for each minute and name with a reading, the last `span_minutes` up to it."""
-    keys = ["type_name", "minute"]
-    readings = named_readings.withColumn(
-        "minute", clock.period_number("event_time", clock.MINUTE_MS)
+    readings = named_readings.withColumns(
+        {
+            "minute": clock.period_number("event_time", clock.MINUTE_MS),
+            "band": grid_band(F.col("humidity")),
+        }
     )
-    histograms = readings.groupBy(*keys, grid_band(F.col("humidity")).alias("band")).agg(
+    histograms = readings.groupBy("type_name", "minute", "band").agg(
         F.count("*").alias("readings"),
         F.sum("temperature").alias("temperature_sum"),
         F.min("humidity").alias("low"),
         F.max("humidity").alias("high"),
     )
-    own_block = clock.floor_to("minute", span_minutes)
-    slid, inexact = checkpoint_and_count(
-        histograms.withColumn("block", F.explode(F.array(own_block, own_block + span_minutes)))
+    is_known = F.isnotnull("lower.value") & F.isnotnull("upper.value")
+    slid, unknown = checkpoint_and_count(
+        _in_blocks(histograms, span_minutes)
         .groupBy("block", "type_name")
         .applyInArrow(lambda key, rows: _slide(key, rows, span_minutes), _SLID),
-        where=~F.col("exact"),
-    )
-    result = slid.where("exact").select(
-        *keys,
-        "readings",
-        (F.col("temperature_sum") / F.col("readings")).alias("avg_temperature"),
-        midpoint(F.col("lower"), F.col("upper")).alias("median_humidity"),
+        where=~is_known,
     )
-    if inexact:
-        # Humidities finer than the bands: these windows take the general, slower way.
-        covering = F.explode(F.sequence("minute", F.col("minute") + span_minutes - 1))
-        tallies = summary.tally(readings, keys).withColumn("minute", covering)
-        wanted = slid.where(~F.col("exact")).select(keys)
-        tallies = lookup(tallies, wanted, keys, "left_semi", table_rows=inexact)
-        result = result.unionByName(summary.summarize_tallies(tallies, keys))
-    start = F.timestamp_millis(F.col("minute") * clock.MINUTE_MS)
-    return result.select(start.alias("window_start"), "type_name", *summary.SUMMARY_VALUES)
+    median = midpoint(F.col("lower.value"), F.col("upper.value")).alias("median_humidity")
+    result = slid.where(is_known).select(*_WINDOW, median)
+    if unknown:
+        refined = _look_into_bands(slid.where(~is_known), unknown, readings, span_minutes)
+        result = result.unionByName(refined)
+    start = F.timestamp_millis(F.col("last_minute") * clock.MINUTE_MS)
+    return result.select(start.alias("window_start"), "*").drop("last_minute")
+
+
+def _in_blocks(rows: DataFrame, span: int) -> DataFrame:
+    """Each row once for either `block` in which a window that covers its `minute` can end."""
+    own = clock.floor_to("minute", span)
+    return rows.withColumn("block", F.explode(F.array(own, own + span)))
 
 
 def _slide(key: tuple, rows: pa.Table, span: int) -> pa.Table:
@@ -71,25 +75,46 @@ def _slide(key: tuple, rows: pa.Table, span: int) -> pa.Table:
     np.fmin.at(low, band, column["low"])
     np.fmax.at(high, band, column["high"])
 
-    counts = np.zeros((2 * span, len(bands)), dtype=np.int64)
-    counts[minute, band] = column["readings"]
+    # The extra first column stays zero: it is what lies below the lowest band.
+    counts = np.zeros((2 * span, len(bands) + 1), dtype=np.int64)
+    counts[minute, band + 1] = column["readings"]
     np.cumsum(counts, axis=0, out=counts)
     ends = np.unique(minute[minute >= span])
-    at_or_below = np.cumsum(counts[ends] - counts[ends - span], axis=1)
-    size = at_or_below[:, -1]
-    lower, upper = (
-        np.count_nonzero(at_or_below < rank[:, None], axis=1)
-        for rank in ((size + 1) // 2, size // 2 + 1)
-    )
+    below = np.cumsum(counts[ends] - counts[ends - span], axis=1)
+    size = below[:, -1]
+
+    def middle(rank: np.ndarray) -> pa.StructArray:
+        at = np.count_nonzero(below < rank[:, None], axis=1) - 1
+        value = pa.array(low[at], mask=low[at] != high[at])
+        fields = [bands[at], rank - below[np.arange(len(ends)), at], value]
+        return pa.StructArray.from_arrays(fields, ["band", "rank", "value"])
+
     sums = np.bincount(minute, weights=column["temperature_sum"], minlength=2 * span)
     return pa.table(
         {
             "type_name": pa.repeat(type_name, len(ends)),
-            "minute": ends + origin,
+            "last_minute": ends + origin,
             "readings": size,
-            "temperature_sum": sliding_window_view(sums, span)[ends - span + 1].sum(axis=1),
-            "lower": low[lower],
-            "upper": low[upper],
-            "exact": (low == high)[lower] & (low == high)[upper],
+            "avg_temperature": sliding_window_view(sums, span)[ends - span + 1].sum(axis=1) / size,
+            "lower": middle((size + 1) // 2),
+            "upper": middle(size // 2 + 1),
         }
     )
+
+
+def _look_into_bands(windows: DataFrame, size: int, readings: DataFrame, span: int) -> DataFrame:
+    """The `median_humidity` of `size` windows, from the readings in their two middle bands."""
+    sought = windows.select(
+        *_WINDOW,
+        clock.floor_to("last_minute", span).alias("block"),
+        F.inline(F.array_distinct(F.array("lower", "upper"))),
+    )
+    counts = _in_blocks(readings.groupBy("type_name", "minute", "band", "humidity").count(), span)
+    candidates = lookup(counts, sought, ["type_name", "block", "band"], table_rows=2 * size).where(
+        (F.col("last_minute") - F.col("minute")).between(0, span - 1)
+    )
+    middles = order_statistics(
+        candidates, [*_WINDOW, "band", "rank"], "humidity", {"middle": "rank"}, weight="count"
+    )
+    median = midpoint(F.min("middle"), F.max("middle")).alias("median_humidity")
+    return middles.groupBy(*_WINDOW).agg(median)

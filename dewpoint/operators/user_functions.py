@@ -68,10 +68,12 @@ class CustomAggregate:
     result_type: str = "double"
 
     def as_function(self):
-        """A Spark aggregate function of the columns `value, count`."""
+        """A Spark aggregate function of the column `value` and, if rows are counted, `count`."""
         finish = self.finish
 
-        def aggregate(values: pa.Array, counts: pa.Array) -> Any:
+        def aggregate(values: pa.Array, counts: pa.Array = None) -> Any:
+            if counts is None:
+                counts = pa.repeat(1, len(values))
             if values.null_count:
                 values, counts = values.drop_null(), counts.filter(values.is_valid())
             if len(values) == 0:
@@ -84,7 +86,10 @@ class CustomAggregate:
         return F.arrow_udf(aggregate, self.result_type)
 
     def register(self, spark: SparkSession, name: str) -> None:
-        """Make the aggregate callable from SQL as `name(value, count)`."""
+        """Make the aggregate callable from SQL as `name(value)` or `name(value, count)`.
+
+        The first form sends every row of a group to one task, so count large groups first.
+        """
         spark.udf.register(name, self.as_function())
 
 

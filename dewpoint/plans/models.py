@@ -60,7 +60,7 @@ def temperature_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     fleet = Fleet(spark, data_dir)
     day_start = fleet.last_day_start_ms("sensor_readings")
     readings, time = fleet.named_readings(is_measurable()), F.col("event_time")
-    known = readings.where((time < day_start) & (F.unix_millis("received_at") < day_start))
+    known = readings.where((time < day_start) & clock.is_before("received_at", day_start))
     actual = mean_temperature(
         readings.where(time.between(day_start, day_start + clock.DAY_MS - 1)), clock.HOUR_MS
     )

@@ -1,8 +1,8 @@
 """Streams that watch each type: its newest reading, silences, alarms and anomalies."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from dewpoint.functions import clock
 from dewpoint.functions.validity import is_complete, is_measurable
 from dewpoint.models import gaussian
 from dewpoint.operators.enrich import named
@@ -47,7 +47,7 @@ def stream_humidity_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn each name's normal climate from the earlier days, and flag the last day's stream."""
     fleet, work = Fleet(spark, data_dir), new_scratch_folder(spark, "anomalies")
-    is_history = F.unix_millis("received_at") < fleet.last_day_start_ms("sensor_readings")
+    is_history = clock.is_before("received_at", fleet.last_day_start_ms("sensor_readings"))
     history = fleet.named_readings(is_measurable() & is_history)
     models = store(gaussian.fit_normal_climates(history), work / "models")
     arriving = fleet.stream("sensor_readings").where(is_measurable() & ~is_history)

@@ -1,7 +1,5 @@
 """Batch summaries of the typed readings, and the steps that lead up to them."""
 
-import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,9 +86,7 @@ def incremental_summary_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = fleet.named_readings(is_complete())
     arrival_days = fleet.read("sensor_readings").select(clock.utc_date_of("received_at")).distinct()
     for (day,) in sorted(arrival_days.collect()):
-        start = datetime.datetime.combine(day, datetime.time.min, datetime.UTC)
-        end = datetime.datetime.combine(day, datetime.time.max, datetime.UTC)
-        table.load(readings.where(F.col("received_at").between(start, end)), day)
+        table.load(readings.where(clock.is_on_day("received_at", day)), day)
     return table.read()
 
 

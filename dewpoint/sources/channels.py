@@ -16,6 +16,7 @@ from dewpoint.sources.tables import spread_if_small, stream_parquet
 
 START_POSITIONS = ("latest", "earliest")
 
+CONNECTOR = "kafka"
 _TOPIC_PREFIX = "kafka://"
 _ARCHIVE_PREFIX = "parquet:"
 
@@ -51,16 +52,17 @@ class Topic:
         }
 
     def stream(self, spark: SparkSession, start_position: str = "earliest") -> DataFrame:
-        reader = spark.readStream.format("kafka").options(**self.reader_options(start_position))
+        reader = spark.readStream.format(CONNECTOR).options(**self.reader_options(start_position))
         return from_records(reader.load())
 
     def read(self, spark: SparkSession) -> DataFrame:
-        reader = spark.read.format("kafka").options(**self.reader_options("earliest"))
+        reader = spark.read.format(CONNECTOR).options(**self.reader_options("earliest"))
         return from_records(reader.load())
 
     def send(self, messages: DataFrame, batch: int) -> None:
         """Return once all replicas in sync have every message. A repeated batch is sent again."""
-        to_records(messages).write.format("kafka").options(**self.writer_options()).save()
+        writer = to_records(messages).write.format(CONNECTOR).mode("append")
+        writer.options(**self.writer_options()).save()
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,7 @@ from dewpoint import schemas
 from dewpoint.functions import clock
 from dewpoint.operators.decoding import classify_messages, decode_readings
 from dewpoint.operators.enrich import with_type_name
-from dewpoint.streaming.runner import Publish
+from dewpoint.streaming.runner import Publish, on_each_batch
 
 FEED_HEALTH = (
     "window_start timestamp, messages bigint, malformed bigint, unlisted bigint, accepted bigint"
@@ -48,7 +48,7 @@ def feed_health(messages: DataFrame, device_types: DataFrame, upsert: Publish) -
             F.count_if(valid & listed).alias("accepted"),
         )
     )
-    return health.writeStream.outputMode("update").foreachBatch(upsert)
+    return _upsert_changes(health, upsert)
 
 
 def newest_readings(
@@ -61,5 +61,8 @@ def newest_readings(
         .agg(newest.alias("newest"), F.count("*").alias("readings"))
         .select("type_id", "newest.*", "readings")
     )
-    changed = with_type_name(per_type, device_types)
-    return changed.writeStream.outputMode("update").foreachBatch(upsert)
+    return _upsert_changes(with_type_name(per_type, device_types), upsert)
+
+
+def _upsert_changes(aggregates: DataFrame, upsert: Publish) -> DataStreamWriter:
+    return on_each_batch(aggregates, lambda rows, _, batch: upsert(rows, batch), mode="update")

@@ -10,8 +10,10 @@ from collections.abc import Callable
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from dewpoint.session import defaulted, runs_in_one_process
 from dewpoint.sources.files import Folder
@@ -45,10 +47,15 @@ class StalePlan(Exception):
 def on_each_batch(
     stream: DataFrame, handle: Callable[[DataFrame, int, int], None], mode: str = "append"
 ) -> DataStreamWriter:
-    """Call `handle(rows, row_count, batch)` for each micro-batch that has rows, computed once."""
+    """Call `handle(rows, row_count, batch)` for each micro-batch that has rows.
+
+    Every batch is computed in full, once. So the query's state advances even where `handle` finds
+    that an earlier attempt has stored the results.
+    """
 
     def handle_if_filled(rows: DataFrame, batch: int) -> None:
-        rows.persist()
+        # Spark 4.1 cannot cache a micro-batch that arrives sorted. `observe` hides the order.
+        rows = rows.observe("micro_batch", F.count("*")).persist()
         try:
             if row_count := rows.count():
                 handle(rows, row_count, batch)
@@ -91,17 +98,12 @@ def supervise(
     """Keep a query running until it is stopped, and return how often it had to be restarted.
 
     `on_tick` is called every `tick_seconds`, which is also the pause before a restart. It may ask
-    for a restart by raising `StalePlan`.
+    for a restart by raising `StalePlan`. Each micro-batch is logged.
     """
     restarts = 0
     while True:
         try:
-            query = start_query()
-            try:
-                while not query.awaitTermination(tick_seconds):
-                    on_tick(query)
-            finally:
-                query.stop()
+            _watch(start_query(), on_tick, tick_seconds)
             return restarts
         except (PySparkException, Py4JJavaError, StalePlan) as failure:
             if restarts == max_restarts:
@@ -111,6 +113,32 @@ def supervise(
             time.sleep(tick_seconds)
 
 
+def describe(progress: StreamingQueryProgress) -> str:
+    """One micro-batch in a line: what came in, where the watermark stood, and what is held."""
+    held = sum(operator.numRowsTotal for operator in progress.stateOperators)
+    late = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
+    return (
+        f"batch {progress.batchId}: {progress.numInputRows} rows in {progress.batchDuration} ms, "
+        f"watermark {progress.eventTime.get('watermark', 'none')}, "
+        f"{held} state rows held, {late} dropped as late"
+    )
+
+
+def _watch(
+    query: StreamingQuery, on_tick: Callable[[StreamingQuery], None], tick_seconds: float
+) -> None:
+    logged = -1
+    try:
+        while not query.awaitTermination(tick_seconds):
+            for progress in query.recentProgress:
+                if progress.batchId > logged and progress.numInputRows:
+                    _log.info(describe(progress))
+                    logged = progress.batchId
+            on_tick(query)
+    finally:
+        query.stop()
+
+
 def _state_settings(checkpoint: Folder) -> dict[str, str]:
     if not runs_in_one_process(checkpoint.spark):
         return CLUSTER_STATE

@@ -36,7 +36,8 @@ def match_withdrawals(
     """A stream of each reading with each equal withdrawal that arrives `within_ms` after it.
 
     Watermarks on the arrival times bound the join's state. Copies of one reading are spread over
-    `salts` keys, and the much rarer withdrawals go to all of them.
+    `salts` keys, and the much rarer withdrawals go to all of them. Keep that number the same for
+    as long as a checkpoint lives.
     """
     delay = clock.duration(delay_ms)
     held = readings.withWatermark("received_at", delay).withColumn(

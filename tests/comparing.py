@@ -7,6 +7,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from dewpoint.schemas import TABLES
@@ -16,9 +17,8 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the tables in `data_dir`."""
     with duckdb.connect() as connection:
         for table in TABLES:
-            path = Path(data_dir) / f"{table}.parquet"
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).create_view(table)
+            # Given the files, DuckDB would trust statistics that leave NaN out.
+            connection.register(table, pq.read_table(Path(data_dir) / f"{table}.parquet"))
         return connection.sql(statement).to_arrow_table()
 
 

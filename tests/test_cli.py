@@ -3,6 +3,7 @@ import shlex
 import pytest
 
 from dewpoint import cli
+from dewpoint.jobs.incremental import IncrementalSummary
 from tests import samples
 from tests.comparing import assert_rows, instant
 from tests.samples import T0
@@ -23,7 +24,12 @@ def run(spark, tmp_path):
     def run_line(line):
         cli.main([word.replace("@", str(tmp_path)) for word in shlex.split(line)], spark)
 
-    samples.write_tables(tmp_path, sensor_readings=READINGS, device_types=[(3, "thermostat")])
+    samples.write_tables(
+        tmp_path,
+        sensor_readings=READINGS,
+        reading_withdrawals=[READINGS[2][1:]],
+        device_types=[(3, "thermostat")],
+    )
     run_line("bootstrap --dimension @/types")
     run_line("publish --readings @/sensor_readings.parquet --sink @/events")
     return run_line
@@ -66,6 +72,16 @@ def test_dashboard_shows_open_windows(run, stored):
     assert_rows(stored("out").drop("batch"), [(instant(T0), *MINUTE)])
 
 
+def test_merge_and_withdraw(run, stored, folder):
+    readings = "--readings @/sensor_readings.parquet"
+    for day in ("2026-06-18", "2026-06-19"):
+        run(f"merge {readings} --dimension @/types --target @/summary --day {day}")
+    summary = IncrementalSummary(folder / "summary").read()
+    assert_rows(summary.drop("last_load"), [(instant(T0), *MINUTE, 1)])
+    run(f"withdraw {readings} --withdrawals @/reading_withdrawals.parquet --target @/out")
+    assert_rows(stored("out/readings").select("reading_id"), [(1,), (2,), (4,)])
+
+
 def test_sql_and_report(run, stored, capsys):
     run("sql --tables @ 'SELECT max(type_name) FROM enriched'")
     assert "thermostat" in capsys.readouterr().out

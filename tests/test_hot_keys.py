@@ -77,7 +77,7 @@ def test_an_ordered_hot_key_is_spread_over_the_tasks(spark, events):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(spark, events, monkeypatch, how):
     samples.pretend_large(monkeypatch)
-    facts = frame(spark, EVENTS, events)
+    facts = frame(spark, EVENTS, events + [("hot", 0, 0, 0)] * 5000).repartition(16)
     table = frame(spark, "key string, label string", [("hot", "a"), (None, "b"), ("unused", "c")])
     with defaulted(spark, FIXED_PARTITIONS):
         joined = lookup(facts, table, ["key"], how)
@@ -85,6 +85,26 @@ def test_a_salted_lookup_equals_a_plain_join(spark, events, monkeypatch, how):
         assert largest_task_share(joined) < 0.8
 
 
+def test_a_lookup_between_two_aggregations_has_its_hot_key_split(spark, monkeypatch, capsys):
+    samples.pretend_large(monkeypatch)
+    kilobytes_are_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    }
+    session = spark.newSession()
+    for setting, value in kilobytes_are_large.items():
+        session.conf.set(setting, value)
+    facts = session.range(0, 50_000, numPartitions=8).selectExpr("least(id, 99) AS key", "id")
+    first = facts.groupBy("key").agg(F.min("id").alias("first"))
+    spans = lookup(facts, first, ["key"]).groupBy("key").agg(F.expr("max(id - first)"))
+    assert max(spans.collect()) == (99, 49_900)
+    spans.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_size_checks_count_rows(spark, monkeypatch):
     monkeypatch.setattr(sizing, "BROADCAST_ROWS", 100)
     monkeypatch.setattr(sizing, "TASK_ROWS", 100)

@@ -25,7 +25,7 @@ def test_the_lookup_is_a_broadcast_over_a_pruned_and_filtered_scan(explained):
 def test_decoding_stays_in_the_jvm_and_is_not_copied_into_filters(explained):
     plan = explained(messages.decode_messages)
     assert "Python" not in plan and "Arrow" not in plan
-    assert plan.count("from_json(") == 2
+    assert plan.count("from_json(") == 1
 
 
 def test_arrival_order_needs_no_single_partition(explained):

@@ -9,7 +9,7 @@ from dewpoint.operators import views
 from dewpoint.operators.summary import WINDOW_KEYS
 from dewpoint.session import defaulted
 from dewpoint.sources.stored import BatchTable, KeyedTable
-from dewpoint.streaming import alerts, runner, sessions, windows, withdrawals
+from dewpoint.streaming import alerts, intake, runner, sessions, windows, withdrawals
 from tests.comparing import assert_rows, instant
 from tests.samples import MIDNIGHT, NAN, deliveries, frame
 
@@ -139,6 +139,18 @@ def test_early_results_count_a_repeated_delivery_once(spark, folder, device_type
     assert_rows(dashboard.read(), [(instant(MIDNIGHT), "a", 5, 3.0, 6.0), untouched])
 
 
+def test_a_late_or_repeated_delivery_never_overwrites_the_newest_reading(folder, device_types):
+    parcels = [(1, 1, at(5), 1.0, 1.0)], [(2, 1, at(5), 2.0, 2.0)], [(3, 1, at(4), 3.0, 3.0)]
+    replay = deliveries(folder, f"reading_id bigint, {schemas.READING_MESSAGE}", *parcels)
+    newest = KeyedTable(folder / "newest", intake.NEWEST_READINGS, ["type_id"])
+
+    def job(upsert):
+        return intake.newest_readings(replay.stream(), device_types, upsert)
+
+    play_with_a_failure(replay, job, newest.upsert, folder)
+    assert_rows(newest.read(), [(1, "a", 2, at(5), 2.0, 2.0, 3)])
+
+
 def test_the_minute_summary_can_be_asked_of_a_stream_in_plain_sql(folder, device_types):
     rows = [(1, at(0), 1.0, 10.0), (1, at(0.5), 2.0, 30.0), (9, at(0), 0.0, 0.0)]
     replay = deliveries(folder, schemas.READING_MESSAGE, [*rows, (9, at(2), 0.0, 0.0)])

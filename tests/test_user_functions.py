@@ -31,5 +31,6 @@ def test_aggregate_with_its_own_result_type_is_called_by_name(spark):
     mode.register(spark, "described")
     rows = [("a", 1.0, 2), ("a", 2.0, 3), ("a", 1.0, 2), ("a", None, 9), ("b", None, 1)]
     counts = frame(spark, "name string, value double, n bigint", rows)
-    found = spark.sql("SELECT name, described(value, n) FROM {counts} GROUP BY name", counts=counts)
-    assert_rows(found, [("a", "mostly 1.0"), ("b", None)])
+    text = "SELECT name, described(value, n), described(n) FROM {counts} GROUP BY name"
+    expected = [("a", "mostly 1.0", "mostly 2"), ("b", None, "mostly 1")]
+    assert_rows(spark.sql(text, counts=counts), expected)
