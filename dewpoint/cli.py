@@ -29,6 +29,7 @@ from dewpoint.sources.dimension import DatabaseDimension, Dimension, ParquetDime
 from dewpoint.sources.files import Folder
 from dewpoint.sources.stored import KeyedTable
 from dewpoint.streaming import intake, runner, windows
+from dewpoint.streaming.progress import ProgressLog
 from dewpoint.streaming.summary_job import SummaryJob, read_summaries
 
 PASSWORD_VARIABLE = "DEWPOINT_DB_PASSWORD"
@@ -39,12 +40,15 @@ Command = Callable[[SparkSession, argparse.Namespace], None]
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, in the given session or in a new one."""
     args = build_parser().parse_args(arguments)
-    if spark is None:
-        logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-        logging.getLogger("dewpoint").setLevel(logging.INFO)
-        settings = single_machine_settings(args.local_cores) if args.local_cores else None
-        spark = build_session(f"dewpoint {args.run.__name__}", settings)
-    args.run(spark, args)
+    if spark is not None:
+        args.run(spark, args)
+        return
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("dewpoint").setLevel(logging.INFO)
+    settings = single_machine_settings(args.local_cores) if args.local_cores else None
+    with build_session(f"dewpoint {args.run.__name__}", settings) as spark:
+        spark.streams.addListener(ProgressLog())
+        args.run(spark, args)
 
 
 def bootstrap(spark: SparkSession, args: argparse.Namespace) -> None:

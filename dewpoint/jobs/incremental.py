@@ -15,10 +15,7 @@ from dewpoint.sources.files import Folder
 from dewpoint.sources.scratch import checkpoint_and_count
 from dewpoint.sources.stored import BatchTable, KeyedTable, stored_batches
 
-_TALLIES = (
-    "window_start timestamp, type_name string, humidity double, readings bigint, "
-    "temperature_sum double, event_date date"
-)
+_TALLIES = f"{schemas.WINDOW_TALLIES}, event_date date"
 _SUMMARIES = f"{schemas.WINDOW_SUMMARY}, loads bigint, last_load date"
 
 

@@ -69,10 +69,10 @@ def summarize_tallies(
     )
 
 
-def summarize(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
+def summarize(readings: DataFrame, keys: Sequence[str], row_count: int | None = None) -> DataFrame:
     """Summarize complete readings by any keys."""
     singles = readings.withColumns({"readings": F.lit(1), "temperature_sum": F.col("temperature")})
-    return summarize_tallies(singles, keys)
+    return summarize_tallies(singles, keys, row_count=row_count)
 
 
 def window_summary(named_readings: DataFrame, window_ms: int = clock.MINUTE_MS) -> DataFrame:

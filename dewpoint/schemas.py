@@ -29,6 +29,10 @@ MAX_NAME_LENGTH = 100
 DECODED_READINGS = (
     "message_id bigint, type_id int, event_time bigint, temperature double, humidity double"
 )
+WINDOW_TALLIES = (
+    "window_start timestamp, type_name string, humidity double, "
+    "readings bigint, temperature_sum double"
+)
 WINDOW_SUMMARY = (
     "window_start timestamp, type_name string, readings bigint, "
     "avg_temperature double, median_humidity double"

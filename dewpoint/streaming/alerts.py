@@ -35,7 +35,7 @@ def humidity_alarms(
     """
     if off_at >= on_at:
         raise ValueError("off_at must be below on_at")
-    alarms = KeyedTable(state, "type_id bigint, was_on boolean", ["type_id"])
+    alarms = KeyedTable(state, "type_id bigint, alarm_on boolean", ["type_id"])
     humidity, alarm_on = F.col("humidity"), F.col("alarm_on")
     # A reading beyond either threshold sets the alarm whatever it was, and the others never do.
     decisive = readings.where((humidity >= on_at) | (humidity <= off_at)).select(
@@ -43,15 +43,16 @@ def humidity_alarms(
     )
 
     def switch(rows: DataFrame, row_count: int, batch: int) -> None:
-        previous = {"previous": ordered.running_last(alarm_on)}
+        # A stored alarm has no time of arrival, so it comes before all readings of its type.
+        timeline = rows.unionByName(alarms.read(before=batch), allowMissingColumns=True)
+        previous = {"was_on": ordered.running_last(alarm_on)}
         in_order = ordered.with_preceding(
-            rows, ["type_id"], ARRIVAL_ORDER, previous, row_count=row_count
+            timeline, ["type_id"], ARRIVAL_ORDER, previous, row_count=row_count
         )
-        continued = lookup(in_order, alarms.read(before=batch), ["type_id"], "left")
-        changes = continued.where(alarm_on != F.coalesce("previous", "was_on", F.lit(False)))
-        changes = checkpoint(changes.select(rows.columns))
+        switches = F.isnotnull("received_at") & (alarm_on != F.coalesce("was_on", F.lit(False)))
+        changes = checkpoint(in_order.where(switches).drop("was_on"))
         publish(changes, batch)
-        last = F.max_by(alarm_on, F.struct(*ARRIVAL_ORDER)).alias("was_on")
+        last = F.max_by(alarm_on, F.struct(*ARRIVAL_ORDER)).alias("alarm_on")
         alarms.upsert(changes.groupBy("type_id").agg(last), batch)
 
     return on_each_batch(decisive, switch)

@@ -14,9 +14,10 @@ from dewpoint.operators import summary, user_functions
 from dewpoint.operators.enrich import named
 from dewpoint.operators.lookup import lookup
 from dewpoint.operators.summary import WINDOW_KEYS
-from dewpoint.schemas import MEASURES, READING_FIELDS
+from dewpoint.schemas import MEASURES, READING_FIELDS, WINDOW_TALLIES
 from dewpoint.sources.files import Folder
 from dewpoint.sources.scratch import checkpoint_and_count
+from dewpoint.sources.stored import BatchTable
 from dewpoint.streaming.runner import Publish, on_each_batch
 
 # The batch number under which a drain publishes; no running stream ever reaches it.
@@ -43,7 +44,11 @@ def closed_windows(
     stream: DataFrame, publish: Publish, window_ms: int = MINUTE_MS
 ) -> DataStreamWriter:
     """Publish the summary of each tumbling window and name once, when the window closes."""
-    return _publish_summaries(summary.tally(stream, _groups(window_ms)), publish)
+
+    def finish(closed: DataFrame, row_count: int, batch: int) -> None:
+        publish(summary.summarize_tallies(closed, row_count=row_count), batch)
+
+    return on_each_batch(_by_start(summary.tally(stream, _groups(window_ms))), finish)
 
 
 def closed_windows_without_resends(
@@ -51,36 +56,58 @@ def closed_windows_without_resends(
 ) -> DataStreamWriter:
     """Like `closed_windows`, but readings that agree in all four fields count once.
 
-    A reading is remembered for exactly as long as its window is open.
+    A reading is remembered for exactly as long as its window is open. Unlike `dropDuplicates`, a
+    streaming aggregation merges copies before the shuffle, so a flood of them reaches no one task.
     """
-    # State keys are compared as bytes, so give zero and NaN one form each.
-    canonical = {name: F.nanvl(F.col(name) + 0.0, F.lit(float("nan"))) for name in MEASURES}
-    distinct = (
-        stream.withColumns(canonical).select(*_groups(window_ms), *READING_FIELDS).dropDuplicates()
-    )
-    return _publish_summaries(summary.tally(distinct, ["window", "type_name"]), publish)
+    distinct = stream.groupBy(*_groups(window_ms), *READING_FIELDS).count()
+
+    def finish(closed: DataFrame, row_count: int, batch: int) -> None:
+        publish(summary.summarize(closed, WINDOW_KEYS, row_count), batch)
+
+    return on_each_batch(_by_start(distinct).select(*WINDOW_KEYS, *MEASURES), finish)
 
 
 def closed_sliding_windows(
-    stream: DataFrame, publish: Publish, window_ms: int = 5 * MINUTE_MS, slide_ms: int = MINUTE_MS
+    stream: DataFrame,
+    publish: Publish,
+    state: Folder,
+    window_ms: int = 5 * MINUTE_MS,
+    slide_ms: int = MINUTE_MS,
 ) -> DataStreamWriter:
     """Publish the summary, with `window_end`, of overlapping windows as each closes.
 
-    Readings are tallied once per slide, and only those tallies are copied into the windows. So a
-    reading counts in all its windows or, if its slide has closed, in none.
+    A reading is tallied in the first of its windows only. In the later ones it joins a nameless
+    row, by which Spark tells when they close. Until then its tally waits in a table below `state`.
+    So a reading counts in all its windows or, if the first has closed, in none.
     """
     if window_ms % slide_ms:
         raise ValueError("the window must be a whole number of slides")
-    slides = summary.tally(stream, _groups(slide_ms))
-    overlapping = F.window("window", duration(window_ms), duration(slide_ms))
+    waiting, reach = BatchTable(state, WINDOW_TALLIES), window_ms - slide_ms
+    placed = (
+        stream.select("*", F.window("ts_event", duration(window_ms), duration(slide_ms)))
+        .withColumn("is_first", F.col("event_time") >= F.unix_millis("window.start") + reach)
+        .withColumn("type_name", F.when(F.col("is_first"), F.col("type_name")))
+        .withColumn("humidity", F.when(F.col("is_first"), F.col("humidity")))
+    )
+    tallies = summary.tally(placed, ["window", "type_name"])
+    start = F.unix_millis("window_start")
 
-    def publish_with_end(rows: DataFrame, batch: int) -> None:
-        end = F.timestamp_millis(F.unix_millis("window_start") + window_ms)
-        publish(rows.withColumn("window_end", end), batch)
+    def finish(closed: DataFrame, row_count: int, batch: int) -> None:
+        earliest, latest = closed.agg(F.min(start), F.max(start)).first()
+        carried = waiting.read_previous(batch)
+        known = closed.where(F.isnotnull("type_name")).unionByName(carried)
+        starts = F.explode(F.sequence(start, start + reach, F.lit(slide_ms)))
+        copies = (
+            known.withColumn("start", starts)
+            .where(F.col("start").between(earliest, latest))
+            .withColumn("window_start", F.timestamp_millis("start"))
+        )
+        copy_count = (row_count + carried.count()) * window_ms // slide_ms
+        results = summary.summarize_tallies(copies, row_count=copy_count)
+        publish(results.withColumn("window_end", F.timestamp_millis(start + window_ms)), batch)
+        waiting.append(known.where(start + reach > latest), batch)
 
-    return _publish_summaries(
-        summary.merge_tallies(slides, [overlapping, "type_name"]), publish_with_end
-    )
+    return on_each_batch(_by_start(tallies), finish)
 
 
 def hourly_peaks(stream: DataFrame, publish: Publish) -> DataStreamWriter:
@@ -93,9 +120,7 @@ def hourly_peaks(stream: DataFrame, publish: Publish) -> DataStreamWriter:
     )
 
     def finish(tallies: DataFrame, row_count: int, batch: int) -> None:
-        results = summary.summarize_tallies(
-            _by_start(tallies), ["minute", *WINDOW_KEYS], row_count=row_count
-        )
+        results = summary.summarize_tallies(tallies, ["minute", *WINDOW_KEYS], row_count=row_count)
         peaks = results.groupBy(*WINDOW_KEYS).agg(
             F.count("*").alias("minutes"),
             F.min("avg_temperature").alias("min_avg_temperature"),
@@ -104,7 +129,7 @@ def hourly_peaks(stream: DataFrame, publish: Publish) -> DataStreamWriter:
         )
         publish(peaks, batch)
 
-    return on_each_batch(hours, finish)
+    return on_each_batch(_by_start(hours), finish)
 
 
 def custom_aggregate_windows(
@@ -117,11 +142,11 @@ def custom_aggregate_windows(
     """Publish a caller's aggregate of each measure, as `<name>_<measure>`, as windows close."""
     names = {measure: f"{name}_{measure}" for measure in MEASURES}
 
-    def finish(counts: DataFrame, row_count: int, batch: int) -> None:
-        closed = _by_start(counts)
+    def finish(closed: DataFrame, row_count: int, batch: int) -> None:
         publish(user_functions.aggregate_measures(closed, WINDOW_KEYS, aggregate, names), batch)
 
-    return on_each_batch(user_functions.count_measure_values(stream, _groups(window_ms)), finish)
+    counts = user_functions.count_measure_values(stream, _groups(window_ms))
+    return on_each_batch(_by_start(counts), finish)
 
 
 def approximate_windows(stream: DataFrame, window_ms: int = HOUR_MS) -> DataFrame:
@@ -142,9 +167,9 @@ def early_results(
     Spark emits only the changed tallies. The others come from the state that the query stored in
     `checkpoint` after the previous batch, so start the query with that same checkpoint.
     """
+    keys = list(WINDOW_KEYS)
 
-    def finish(changed: DataFrame, row_count: int, batch: int) -> None:
-        tallies, keys = _by_start(changed), list(WINDOW_KEYS)
+    def finish(tallies: DataFrame, row_count: int, batch: int) -> None:
         if batch > 0:
             touched = tallies.select(keys).distinct()
             held = _open_tallies(checkpoint, batch - 1)
@@ -155,7 +180,8 @@ def early_results(
             tallies, row_count = tallies.unionByName(unchanged), row_count + unchanged_rows
         upsert(summary.summarize_tallies(tallies, row_count=row_count), batch)
 
-    return on_each_batch(summary.tally(stream, _groups(window_ms)), finish, mode="update")
+    changed = _by_start(summary.tally(stream, _groups(window_ms)))
+    return on_each_batch(changed, finish, mode="update")
 
 
 def drain(checkpoint: Folder, publish: Publish) -> None:
@@ -177,13 +203,6 @@ def _by_start(windowed: DataFrame) -> DataFrame:
     return windowed.select(F.col("window.start").alias("window_start"), "*").drop("window")
 
 
-def _publish_summaries(tallies: DataFrame, publish: Publish) -> DataStreamWriter:
-    def finish(closed: DataFrame, row_count: int, batch: int) -> None:
-        publish(summary.summarize_tallies(_by_start(closed), row_count=row_count), batch)
-
-    return on_each_batch(tallies, finish)
-
-
 def _open_tallies(checkpoint: Folder, batch: int | None = None) -> DataFrame:
     """The tallies in a query's state after `batch`, or after its last, by Spark's state source."""
     # The source needs the session's stream manager, which only comes into being when asked for.

@@ -19,6 +19,8 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.sql.shuffle.partitions": "2",
         "spark.default.parallelism": "2",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
+        # Generated code that does not compile would otherwise only run slowly.
+        "spark.sql.codegen.fallback": "false",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.driver.extraJavaOptions": f"{java_options} -Dderby.system.home={scratch}",
     }

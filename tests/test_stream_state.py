@@ -118,6 +118,38 @@ def test_a_withdrawal_acts_only_on_what_has_arrived(folder, both_forms):
     assert_rows(medians.read(), [(instant(MIDNIGHT), "a", 2, 2, 2.0)])
 
 
+def test_sliding_windows_reach_back_into_earlier_deliveries(folder, device_types):
+    def reading(minutes, value, type_id=1):
+        return type_id, at(minutes), value, value
+
+    replay = deliveries(
+        folder,
+        schemas.READING_MESSAGE,
+        [reading(0, 1.0), reading(1.5, 2.0)],
+        [reading(0.5, 99.0), reading(2.5, 9.0)],
+        [reading(60, 0.0, type_id=9)],
+    )
+    results = BatchTable(folder / "results", schemas.WINDOW_SUMMARY)
+
+    def job(publish):
+        stream = windows.watermarked(replay.stream(), device_types)
+        return windows.closed_sliding_windows(stream, publish, folder / "state", 3 * MINUTE_MS)
+
+    play_with_a_failure(replay, job, results.append, folder, failing_batch=3)
+    expected = [(1, 1.0, 1.0), (2, 1.5, 1.5), (3, 4.0, 2.0), (2, 5.5, 5.5), (1, 9.0, 9.0)]
+    assert_rows(results.read(), [(instant(at(n)), "a", *row) for n, row in enumerate(expected, -2)])
+
+
+def test_resends_count_once_within_and_across_deliveries(folder, device_types):
+    copies = [(1, at(0), 0.0, NAN), (1, at(0), -0.0, -NAN)]
+    others = [(1, at(0), 3.0, 1.0), (1, at(0.5), 3.0, 1.0), (9, at(2), 0.0, 0.0)]
+    replay = deliveries(folder, schemas.READING_MESSAGE, copies, copies + others)
+    results = BatchTable(folder / "results", schemas.WINDOW_SUMMARY)
+    stream = windows.watermarked(replay.stream(), device_types)
+    replay.play(windows.closed_windows_without_resends(stream, results.append), folder / "progress")
+    assert_rows(results.read(), [(instant(MIDNIGHT), "a", 3, 2.0, 1.0)])
+
+
 def test_early_results_count_a_repeated_delivery_once(spark, folder, device_types):
     replay = deliveries(
         folder,
