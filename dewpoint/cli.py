@@ -31,6 +31,7 @@ from dewpoint.sources.stored import KeyedTable
 from dewpoint.streaming import intake, runner, windows
 from dewpoint.streaming.progress import ProgressLog
 from dewpoint.streaming.summary_job import SummaryJob, read_summaries
+from dewpoint.streaming.supervision import supervise
 
 PASSWORD_VARIABLE = "DEWPOINT_DB_PASSWORD"
 
@@ -106,7 +107,7 @@ def dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
         stream = windows.watermarked(readings, _dimension(args).follow(spark), args.watermark_delay)
         return windows.early_results(stream, table.upsert, checkpoint, args.window)
 
-    _run_stream(spark, args, writer, on_tick=lambda query: _dimension(args).refresh(spark))
+    _run_stream(spark, args, writer, _dimension(args))
 
 
 def quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -266,13 +267,16 @@ def _dimension(args: argparse.Namespace) -> Dimension:
 
 
 def _run_stream(
-    spark: SparkSession, args: argparse.Namespace, writer: Callable[[], DataStreamWriter], **watch
+    spark: SparkSession,
+    args: argparse.Namespace,
+    writer: Callable[[], DataStreamWriter],
+    dimension: Dimension | None = None,
 ) -> None:
     checkpoint = Folder(spark, args.checkpoint)
     if args.until == "caught-up":
         runner.run_available(writer(), checkpoint)
     else:
-        runner.supervise(lambda: runner.start(writer(), checkpoint), **watch)
+        supervise(spark, lambda: runner.start(writer(), checkpoint), dimension)
 
 
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:

@@ -1,15 +1,11 @@
-"""Start, finish and supervise streaming queries.
+"""Start and finish streaming queries.
 
 The streaming jobs return a writer that has not been started. The functions here give it a
 checkpoint and decide how long it runs.
 """
 
-import logging
-import time
 from collections.abc import Callable
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -17,8 +13,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from dewpoint.session import defaulted, runs_in_one_process
 from dewpoint.sources.files import Folder
 
-_log = logging.getLogger(__name__)
-
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
 # State that outgrows an executor's heap goes to its disk, and only changes are uploaded.
@@ -39,10 +33,6 @@ Publish = Callable[[DataFrame, int], None]
 """Takes the results of one micro-batch with its number, which a repeated attempt shares."""
 
 
-class StalePlan(Exception):
-    """A running query's plan no longer suits its data, so it has to be started anew."""
-
-
 def on_each_batch(
     stream: DataFrame, handle: Callable[[DataFrame, int, int], None], mode: str = "append"
 ) -> DataStreamWriter:
@@ -87,41 +77,6 @@ def append_available(results: DataFrame, folder: Folder) -> DataFrame:
     return folder.spark.read.schema(results.schema).parquet(table)
 
 
-def supervise(
-    start_query: Callable[[], StreamingQuery],
-    *,
-    on_tick: Callable[[StreamingQuery], None] = lambda query: None,
-    tick_seconds: float = 5.0,
-    max_restarts: int | None = None,
-) -> int:
-    """Keep a query running until it is stopped, and return how often it had to be restarted.
-
-    `on_tick` is called every `tick_seconds`, which is also the pause before a restart. It may ask
-    for a restart by raising `StalePlan`.
-    """
-    restarts = 0
-    while True:
-        try:
-            _watch(start_query(), on_tick, tick_seconds)
-            return restarts
-        except (PySparkException, Py4JJavaError, StalePlan) as failure:
-            if restarts == max_restarts:
-                raise
-            restarts += 1
-            _log.warning("restart %d after a failure: %s", restarts, failure)
-            time.sleep(tick_seconds)
-
-
-def _watch(
-    query: StreamingQuery, on_tick: Callable[[StreamingQuery], None], tick_seconds: float
-) -> None:
-    try:
-        while not query.awaitTermination(tick_seconds):
-            on_tick(query)
-    finally:
-        query.stop()
-
-
 def _state_settings(checkpoint: Folder) -> dict[str, str]:
     if not runs_in_one_process(checkpoint.spark):
         return CLUSTER_STATE

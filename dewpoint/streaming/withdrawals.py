@@ -35,20 +35,25 @@ def match_withdrawals(
 ) -> DataFrame:
     """A stream of each reading with each equal withdrawal that arrives `within_ms` after it.
 
-    Watermarks on the arrival times bound the join's state. Copies of one reading are spread over
-    `salts` keys, and the much rarer withdrawals go to all of them. Keep that number the same for
-    as long as a checkpoint lives.
+    Watermarks on the arrival times bound the join's state. A withdrawal meets only the readings of
+    its own period of arrival and the one before. Copies within a period are spread over `salts`
+    keys, and the much rarer withdrawals go to all of them. A checkpoint is tied to both settings.
     """
-    delay = clock.duration(delay_ms)
-    held = readings.withWatermark("received_at", delay).withColumn(
-        "salt", F.pmod(F.hash("reading_id"), F.lit(salts))
+    delay, period = clock.duration(delay_ms), F.col("period")
+    held = (
+        readings.withWatermark("received_at", delay)
+        .withColumn("period", clock.period_number(F.unix_millis("received_at"), within_ms))
+        .withColumn("salt", F.pmod(F.hash("reading_id"), F.lit(salts)))
     )
-    sought = withdrawals.withWatermark("withdrawn_at", delay).withColumn(
-        "salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
+    sought = (
+        withdrawals.withWatermark("withdrawn_at", delay)
+        .withColumn("period", clock.period_number(F.unix_millis("withdrawn_at"), within_ms))
+        .withColumn("period", F.explode(F.array(period - 1, period)))
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     )
     received, withdrawn = F.col("received_at"), F.col("withdrawn_at")
     deadline = received + F.expr(f"INTERVAL {clock.duration(within_ms)}")
-    conditions = [held[key] == sought[key] for key in (*READING_FIELDS, "salt")]
+    conditions = [held[key] == sought[key] for key in (*READING_FIELDS, "period", "salt")]
     matched = held.join(sought, [*conditions, withdrawn >= received, withdrawn <= deadline])
     return matched.select("reading_id", held["type_id"], "received_at", "withdrawn_at")
 

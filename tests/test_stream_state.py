@@ -118,6 +118,25 @@ def test_a_withdrawal_acts_only_on_what_has_arrived(folder, both_forms):
     assert_rows(medians.read(), [(instant(MIDNIGHT), "a", 2, 2, 2.0)])
 
 
+def test_a_withdrawal_matches_readings_of_earlier_deliveries_for_an_hour(folder):
+    def arrival(key, arrived_ms):
+        return key, 1, 5, -0.0 if key else 0.0, NAN, arrived_ms
+
+    replay = deliveries(
+        folder,
+        schemas.SENSOR_READINGS,
+        [arrival(1, at(30) - 1), arrival(2, at(30))],
+        [arrival(None, at(90)), arrival(3, at(90)), arrival(4, at(90) + 1)],
+    )
+    readings = replay.stream().where("reading_id IS NOT NULL")
+    taken = replay.stream().where("reading_id IS NULL").drop("reading_id")
+    taken = taken.withColumnRenamed("received_at", "withdrawn_at")
+    matches = withdrawals.match_withdrawals(readings, taken)
+    found = BatchTable(folder / "matches", "reading_id bigint")
+    replay.play(matches.writeStream.foreachBatch(found.append), folder / "checkpoint")
+    assert_rows(found.read(), [(2,), (3,)])
+
+
 def test_sliding_windows_reach_back_into_earlier_deliveries(folder, device_types):
     def reading(minutes, value, type_id=1):
         return type_id, at(minutes), value, value
