@@ -154,6 +154,7 @@ def find_plans() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The parser of all commands. A command's docstring is its help."""
     parser = argparse.ArgumentParser(prog="dewpoint", description=__doc__)
     parser.add_argument("--local-cores", type=int, help="run on this machine with so many cores")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")

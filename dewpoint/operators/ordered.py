@@ -42,10 +42,12 @@ def running_sum(value: Column) -> Running:
 
 
 def running_max(value: Column) -> Running:
+    """The greatest value, which is null of no rows."""
     return Running(value, F.max, F.greatest)
 
 
 def running_min(value: Column) -> Running:
+    """The least value, which is null of no rows."""
     return Running(value, F.min, F.least)
 
 

@@ -20,14 +20,17 @@ SUMMARY = f"count(*) AS readings, {MEAN_AND_MEDIAN}"
 
 
 def utc(instant: str) -> str:
+    """An instant as a UTC timestamp without a zone."""
     return f"make_timestamp(epoch_us({instant}))"
 
 
 def window_start(width: int) -> str:
+    """The column `window_start` of the row's tumbling window."""
     return f"epoch_ms(event_time // {width} * {width}) AS window_start"
 
 
 def window_end_ms(width: int) -> str:
+    """The end of the row's tumbling window in epoch milliseconds."""
     return f"((event_time // {width} + 1) * {width})"
 
 

@@ -52,10 +52,12 @@ class Topic:
         }
 
     def stream(self, spark: SparkSession, start_position: str = "earliest") -> DataFrame:
+        """The messages as a stream. A checkpoint, once there is one, overrides `start_position`."""
         reader = spark.readStream.format(CONNECTOR).options(**self.reader_options(start_position))
         return from_records(reader.load())
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """All messages that the topic still holds."""
         reader = spark.read.format(CONNECTOR).options(**self.reader_options("earliest"))
         return from_records(reader.load())
 
@@ -72,6 +74,7 @@ class MessageFolder:
     path: str
 
     def stream(self, spark: SparkSession, skip_contents: bool = False) -> DataFrame:
+        """The messages as a stream. With `skip_contents`, files are only marked as read."""
         Folder(spark, self.path).create()
         lines = spark.readStream.text(self.path, recursiveFileLookup=True)
         return _from_lines(_without_contents(lines) if skip_contents else lines)
@@ -95,12 +98,14 @@ class MessageArchive:
     path: str
 
     def stream(self, spark: SparkSession, skip_contents: bool = False) -> DataFrame:
+        """The messages as a stream. With `skip_contents`, files are only marked as read."""
         messages = stream_parquet(spark, self.path, schemas.SENSOR_MESSAGES)
         if skip_contents:
             return _without_contents(messages)
         return spread_if_small(messages, self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """All messages."""
         messages = spark.read.schema(schemas.SENSOR_MESSAGES).parquet(self.path)
         return spread_if_small(messages, self.path)
 

@@ -25,11 +25,15 @@ _JDBC_REGISTRY = "org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry
 
 @dataclass(frozen=True)
 class ParquetDimension:
-    """A dimension in Parquet: a table created by this class, or plain files that are only read."""
+    """A dimension in Parquet: a table created by this class, or plain files that are only read.
+
+    Any number of applications may read it, but only one at a time may write.
+    """
 
     path: str
 
     def create_if_absent(self, spark: SparkSession) -> None:
+        """Start an empty, editable table unless the location holds anything."""
         folder = Folder(spark, self.path)
         if not folder.children():
             self._table(spark).upsert(self._table(spark).read(), 0)
@@ -92,6 +96,7 @@ class DatabaseDimension:
             raise ValueError(f"not a plain table name: {self.table!r}")
 
     def create_if_absent(self, spark: SparkSession) -> None:
+        """Create the table, with its key and name rules, unless it exists."""
         # Derby measures text in UTF-16 units, of which a character may take two.
         width = schemas.MAX_NAME_LENGTH * (2 if self.url.startswith("jdbc:derby:") else 1)
         with self._statement(spark) as statement:

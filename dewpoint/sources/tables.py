@@ -20,12 +20,15 @@ class Tables:
     data_dir: str
 
     def path(self, name: str) -> str:
+        """Where a table is."""
         return (Folder(self.spark, self.data_dir) / f"{name}.parquet").path
 
     def read(self, name: str) -> DataFrame:
+        """One of `schemas.TABLES` as a batch."""
         return self.spark.read.schema(schemas.TABLES[name]).parquet(self.path(name))
 
     def stream(self, name: str) -> DataFrame:
+        """One of `schemas.TABLES` as a stream."""
         return stream_parquet(self.spark, self.path(name), schemas.TABLES[name])
 
 

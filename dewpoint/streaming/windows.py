@@ -209,6 +209,7 @@ def _open_tallies(checkpoint: Folder, batch: int | None = None) -> DataFrame:
     _ = checkpoint.spark.streams
     reader = checkpoint.spark.read.format("statestore")
     state = (reader if batch is None else reader.option("batchId", batch)).load(checkpoint.path)
+    # The fields of the state are named after their aggregate functions, not after the aliases.
     counted = state.select(
         "key.*", F.col("value.count").alias("readings"), F.col("value.sum").alias("temperature_sum")
     )
