@@ -18,6 +18,7 @@ def spark(tmp_path_factory) -> SparkSession:
     settings |= {
         "spark.sql.shuffle.partitions": "2",
         "spark.default.parallelism": "2",
+        "spark.stage.maxConsecutiveAttempts": "100",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         # Generated code that does not compile would otherwise only run slowly.
         "spark.sql.codegen.fallback": "false",

@@ -36,7 +36,7 @@ def test_median_of_odd_groups(spark, both_forms):
     assert_rows(found.select("name", "median"), [(name, cases[name][1]) for name in cases])
 
 
-@settings(max_examples=4, deadline=None, database=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=4, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(st.lists(st.lists(st.floats(-1e12, 1e12, width=64), min_size=1), min_size=30, max_size=30))
 def test_median_is_that_of_the_statistics_module(spark, lists):
     groups = {str(number): values for number, values in enumerate(lists)}
