@@ -1,6 +1,7 @@
 """A stored minute summary that stays complete and exact as loads of readings arrive."""
 
 import datetime
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -30,13 +31,20 @@ class IncrementalSummary:
     folder: Folder
 
     def load(self, named_readings: DataFrame, day: datetime.date) -> None:
-        """Merge one day's arrivals, oldest day first. Repeating a load changes nothing."""
+        """Merge one day's arrivals, oldest day first.
+
+        Repeating a load changes nothing. An interrupted load must be repeated before the next.
+        """
         number, keys = clock.day_number(day), list(WINDOW_KEYS)
-        loaded = stored_batches(self._summaries.folder)
+        begun = stored_batches(self._tallies.folder)
+        newest = max(stored_batches(self._summaries.folder), default=-math.inf)
+        loaded = [other for other in begun if other <= newest]
         if number in loaded:
             return
-        if loaded and number < loaded[-1]:
+        if number < newest:
             raise ValueError(f"the load of {day} comes after a later one")
+        if set(begun) - {*loaded, number}:
+            raise ValueError(f"an interrupted load must be repeated before that of {day}")
 
         tallies = summary.tally(summary.in_windows(named_readings, clock.MINUTE_MS), keys)
         self._tallies.append(

@@ -78,7 +78,7 @@ class KeyedTable:
 
     An upsert stores only the rows it changes, and a read takes the newest row of each key. Now
     and then an upsert stores the whole table, so a read never merges more than
-    `BATCHES_PER_SNAPSHOT` writes and older ones may be expired.
+    `BATCHES_PER_SNAPSHOT` writes. Those before the last two snapshots may be expired.
     """
 
     folder: Folder

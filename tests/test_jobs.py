@@ -1,6 +1,7 @@
 """What the batch jobs store, and what happens when they are run again."""
 
 import datetime
+import shutil
 
 import pytest
 
@@ -80,6 +81,8 @@ def test_an_interrupted_or_repeated_load_counts_once(spark, folder, monkeypatch)
     with monkeypatch.context() as patch, pytest.raises(OSError, match="interrupted"):
         patch.setattr(KeyedTable, "upsert", fail)
         table.load(late, last)
+    with pytest.raises(ValueError, match="must be repeated"):
+        table.load(late, last + datetime.timedelta(days=1))
     for readings, day in ((late, last), (late, last), (early, first)):
         table.load(readings, day)
     assert_rows(
@@ -88,3 +91,12 @@ def test_an_interrupted_or_repeated_load_counts_once(spark, folder, monkeypatch)
     )
     with pytest.raises(ValueError, match="after a later one"):
         table.load(late, skipped)
+
+
+def test_expiring_old_snapshots_loses_no_earlier_load(spark, folder, tmp_path):
+    table = IncrementalSummary(folder)
+    for year in (2027, 2028, 2029):
+        table.load(frame(spark, NAMED, [("a", T0, 1.0, 1.0)]), datetime.date(year, 1, 1))
+    shutil.rmtree(tmp_path / "summaries" / (folder / "summaries").children()[0])
+    table.load(frame(spark, NAMED, [("a", T0, 5.0, 5.0)]), datetime.date(2030, 1, 1))
+    assert_rows(table.read().drop("last_load"), [(instant(T0), "a", 4, 2.0, 1.0, 4)])
