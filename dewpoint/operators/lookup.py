@@ -22,12 +22,26 @@ def lookup(
     """Join `facts`, a batch or a stream, to a static `table` that has few rows per key.
 
     The table is broadcast if it is small enough; pass `table_rows` if its size, or a bound on it,
-    is already known. A larger table is joined by shuffle. Adaptive execution then splits the hot
-    keys, and where it does not apply they are salted.
+    is already known. A larger table is joined by `split_join`.
     """
-    join = join_null_safe if null_safe else _join
     if fits_broadcast(table, table_rows):
-        return join(facts, F.broadcast(table), keys, how)
+        return (join_null_safe if null_safe else _join)(facts, F.broadcast(table), keys, how)
+    return split_join(facts, table, keys, how, null_safe=null_safe)
+
+
+def split_join(
+    facts: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    null_safe: bool = False,
+) -> DataFrame:
+    """`lookup` by shuffle, for a table of any size.
+
+    Adaptive execution splits the hot keys of `facts`, and where it does not apply they are salted.
+    """
+    join = join_null_safe if null_safe else _join
     # Even a single salt matters. It gives both sides a shuffle that no other step relies on, and
     # adaptive execution splits no others. Salting by task also separates rows that are identical.
     salts = 1 if _splits_hot_keys(facts) else SALTS

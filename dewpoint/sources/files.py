@@ -2,7 +2,8 @@
 
 import posixpath
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -67,6 +68,16 @@ class Folder:
             write(pending.path)
             pending.move_to(self)
 
+    @contextmanager
+    def temporary_child(self) -> Iterator["Folder"]:
+        """Make a folder of a new name inside this one, and remove just that folder afterwards."""
+        child = (self / f"temporary-{uuid.uuid4().hex}").create()
+        try:
+            yield child
+        finally:
+            file_system, path = child._resolve()
+            file_system.delete(path, True)
+
     def _resolve(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

@@ -2,13 +2,21 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from dewpoint.session import runs_in_one_process
+from dewpoint.session import defaulted, runs_in_one_process
 from dewpoint.sources.files import Folder
 
+# Small row groups keep a reader's batches small even where single values are large.
+_TABLE_OPTIONS = {"compression": "zstd", "parquet.block.size": 16 << 20}
+
+# Once a table is written, nothing needs the shuffle files that led to it.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def checkpoint_folder(spark: SparkSession) -> Folder:
     """This application's own folder below `spark.checkpoint.dir`.
@@ -40,3 +48,25 @@ def checkpoint_and_count(rows: DataFrame, where: Column | None = None) -> tuple[
     seen = Observation()
     counted = F.count_if(F.lit(True) if where is None else where).alias("rows")
     return checkpoint(rows.observe(seen, counted)), seen.get["rows"]
+
+
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Compute `rows` now and continue from a Parquet copy.
+
+    Unlike a checkpoint, the copy is compressed, has a known size and can be read by column.
+    """
+    return _write_table(rows, checkpoint_folder(rows.sparkSession))
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a block its own `scratch_table`, whose copies are removed when the block ends."""
+    with checkpoint_folder(spark).temporary_child() as folder:
+        yield lambda rows: _write_table(rows, folder)
+
+
+def _write_table(rows: DataFrame, parent: Folder) -> DataFrame:
+    spark, path = rows.sparkSession, (parent / f"table-{uuid.uuid4().hex}").path
+    with defaulted(spark, _RELEASE_SHUFFLES):
+        rows.write.options(**_TABLE_OPTIONS).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
