@@ -6,9 +6,10 @@ would begin. The exact share of the template's shingles in the passage there the
 """
 
 import math
-from collections.abc import Mapping, Sequence
+import random
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,7 +81,7 @@ def _words() -> Column:
     return select_once(words).alias("words")
 
 
-def _pairs(words: Column, combine) -> Column:
+def _pairs(words: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """`combine` of every two consecutive words."""
     count = F.greatest(F.size(words) - 1, F.lit(0))
     return F.zip_with(F.slice(words, 1, count), F.slice(words, 2, count), combine)
@@ -119,36 +120,41 @@ def _buckets(texts: DataFrame, bandings: Sequence[Banding]) -> DataFrame:
     kept = [name for name in texts.columns if name != "words"]
     hashed = _pairs(F.col("words"), lambda one, other: F.hash(one, other))
     texts = texts.select(*kept, select_once(hashed).alias("hashes"))
-    windows = texts.select(*kept, F.inline(F.concat(*map(_windows, bandings))))
 
-    def by_width(value) -> Column:
-        """A window's width tells which banding it belongs to."""
-        return F.coalesce(*(F.when(F.size("window") == b.width, value(b)) for b in bandings))
+    def by_width(value: Callable[[Banding], str]) -> str:
+        cases = " ".join(f"WHEN {banding.width} THEN {value(banding)}" for banding in bandings)
+        return f"CASE width {cases} END"
+
+    # The steps below compile into nested loops over one text's hashes, which are never copied.
+    widths, rows = [b.width for b in bandings], max(b.rows for b in bandings)
+    starts = by_width(lambda banding: f"sequence(0, size(hashes) - width, {banding.stride})")
+    shingle = "bigint(coalesce(get(hashes, position + {0}), 0)) AS shingle{0}"
+    factors = F.inline(F.expr(by_width(partial(_factors, count=rows))))
+    return (
+        texts.withColumn("width", F.explode(F.lit(widths)))
+        .where("size(hashes) >= width")
+        .selectExpr("*", f"explode({starts}) AS position")
+        .selectExpr(*kept, "position", "width", *map(shingle.format, range(max(widths))))
+        .select("*", factors.alias(*(f"factor{row}" for row in range(rows))))
+        .selectExpr(*kept, "position", f"coalesce({by_width(_bucket)}, 0) AS bucket")
+    )
 
-    seeds = by_width(lambda banding: F.lit(list(range(banding.bands))))
-    bands = windows.select("*", F.explode(seeds).alias("band"))
-    return bands.select(*kept, "position", F.coalesce(by_width(_bucket), F.lit(0)).alias("bucket"))
 
+def _factors(banding: Banding, count: int) -> str:
+    """For each band, `count` odd numbers. Multiplying by one permutes the 32-bit hashes."""
+    draws = map(random.Random, range(banding.bands))
+    bands = (", ".join(f"{draw.getrandbits(32) | 1}L" for _ in range(count)) for draw in draws)
+    return f"array({', '.join(f'struct({band})' for band in bands)})"
 
-def _windows(banding: Banding) -> Column:
-    last = F.size("hashes") - banding.width
-    positions = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(banding.stride)))
-    return F.transform(
-        F.coalesce(positions, F.array().cast("array<int>")),
-        lambda at: F.struct(
-            at.alias("position"), F.slice("hashes", at + 1, banding.width).alias("window")
-        ),
-    )
 
+def _bucket(banding: Banding) -> str:
+    """The hash of a band's minima."""
+
+    def minimum(row: int) -> str:
+        permuted = (f"(shingle{at} * factor{row}) & {2**32 - 1}" for at in range(banding.width))
+        return f"least({', '.join(permuted)})"
 
-def _bucket(banding: Banding) -> Column:
-    """The hash of a band's minima. Multiplying by an odd number permutes the 32-bit hashes."""
-    shingles = [F.get("window", place).cast("long") for place in range(banding.width)]
-    minima = []
-    for row in range(banding.rows):
-        factor = F.hash(F.col("band") * banding.rows + row).bitwiseOR(1)
-        minima.append(F.least(*((shingle * factor).bitwiseAND(0xFFFFFFFF) for shingle in shingles)))
-    return F.xxhash64(*minima)
+    return f"xxhash64({', '.join(map(minimum, range(banding.rows)))})"
 
 
 def _verify(docs: DataFrame, candidates: DataFrame, templates: DataFrame) -> DataFrame:
