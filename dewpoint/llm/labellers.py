@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from dewpoint.llm.arrays import row_sums
+from dewpoint.llm.arrays import ranges, row_sums
 from dewpoint.llm.words import ALPHANUMERIC, Words, is_among
 
 BAD, ABSTAIN, GOOD = range(3)
@@ -44,7 +44,8 @@ class Labeller:
 LABELLERS = (
     Labeller("words", usual=(20, math.inf), tolerable=(12, math.inf)),
     Labeller("unrepeated_words", usual=(15, math.inf), tolerable=(10, math.inf)),
-    Labeller("function_words", usual=(4, math.inf), tolerable=(2, math.inf)),
+    Labeller("unrepeated_share", usual=(0.15, 1), tolerable=(0.08, 1)),
+    Labeller("echo_share", usual=(0, 0.1), tolerable=(0, 0.25)),
     Labeller("function_word_share", usual=(0.1, 0.55), tolerable=(0.04, 0.7)),
     Labeller("plain_word_share", usual=(0.65, 0.99), tolerable=(0.55, 1)),
     Labeller("lower_case_share", usual=(0.55, 1), tolerable=(0.45, 1)),
@@ -69,12 +70,13 @@ def measure_texts(texts: pa.Array) -> dict[str, np.ndarray]:
     def of_words(values: np.ndarray) -> np.ndarray:
         return row_sums(values, words.bounds).astype(float)
 
-    size = of_words(words.ends - words.starts)
+    size, unrepeated = of_words(words.ends - words.starts), of_words(~words.in_repeats(1))
     per_word, per_byte = 1 / np.maximum(words.counts, 1), 1 / np.maximum(size, 1)
     return {
         "words": words.counts.astype(float),
-        "unrepeated_words": of_words(~words.in_repeats(1)),
-        "function_words": of_words(function_words),
+        "unrepeated_words": unrepeated,
+        "unrepeated_share": unrepeated * per_word,
+        "echo_share": of_words(_echoes(words)) * per_word,
         "function_word_share": of_words(function_words) * per_word,
         "plain_word_share": of_words(letters[words.starts] & letters[words.ends - 1]) * per_word,
         "lower_case_share": of_words(letters[words.starts] & ~capitals[words.starts]) * per_word,
@@ -84,3 +86,9 @@ def measure_texts(texts: pa.Array) -> dict[str, np.ndarray]:
         "capital_share": row_sums(capitals, words.byte_bounds) * per_byte,
         "word_length": size * per_word,
     }
+
+
+def _echoes(words: Words) -> np.ndarray:
+    """Whether each word equals one of the two before it in its text."""
+    places, hashes = ranges(0, words.counts), words.hashes
+    return np.any([(places >= back) & (hashes == np.roll(hashes, back)) for back in (1, 2)], axis=0)
