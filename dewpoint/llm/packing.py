@@ -24,7 +24,7 @@ from dewpoint.sources.scratch import scratch_table
 _TOKENISED = "part int, local_offset long, doc_id long, doc_tokens long, ids binary"
 
 # The larger a chunk, the fewer of its words are distinct.
-_CHUNK_BYTES = 4 << 20
+_CHUNK_BYTES = 2 << 20
 
 
 def pack_documents(

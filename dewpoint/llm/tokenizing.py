@@ -13,7 +13,7 @@ from dewpoint.llm.words import utf8
 
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_BYTES = 6 << 20
+_REMEMBERED_BYTES = 4 << 20
 _PIECES_PER_CALL = 4096
 
 
