@@ -5,7 +5,7 @@ each further level counts only the windows made of two survivors, named by the p
 (Karp, Miller and Rosenberg, STOC 1972). Only the first level reads the texts.
 """
 
-from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from functools import partial
 
 import numpy as np
@@ -20,7 +20,7 @@ from dewpoint.llm.words import BYTES_PER_WORD, Words
 from dewpoint.sources.scratch import scratch_table, temporary_tables
 
 _WINDOW = np.dtype([("key", "u8"), ("doc_id", "i8"), ("position", "i4")])
-_PAIR = np.dtype([*_WINDOW.descr, ("check", "u8")])
+_PAIR = np.dtype([*_WINDOW.descr, ("check", "u4")])
 
 
 def remove_repeated_windows(docs: DataFrame, window: int = 35, first_window: int = 9) -> DataFrame:
@@ -36,31 +36,31 @@ def remove_repeated_windows(docs: DataFrame, window: int = 35, first_window: int
     if min(window, first_window) < 1:
         raise ValueError("a window needs at least one word")
     docs = documents(docs)
-    with temporary_tables(docs.sparkSession) as stored:
-        *_, (length, finder, survivors) = _levels(docs, min(first_window, window), window, stored)
-        covered = partial(_covered_words, length=length)
-        spans = scratch_table(finder.per_document(survivors, covered, DOCUMENT_SPANS))
+    spans = _repeated_spans(docs, min(first_window, window), window)
     schema = f"doc_id long, n_words long, n_removed long, spans {SPANS}, text string"
     return map_chunks(with_spans(docs, spans), _cut_out, schema)
 
 
-def _levels(
-    docs: DataFrame, length: int, last_length: int, stored: Callable[[DataFrame], DataFrame]
-) -> Iterator[tuple[int, RepeatFinder, DataFrame]]:
-    """The repeated windows of each length, until none survive or they have `last_length` words."""
-    buckets = bucket_count(docs.sparkSession, text_bytes(docs) // BYTES_PER_WORD)
+def _repeated_spans(docs: DataFrame, length: int, last_length: int) -> DataFrame:
+    """Double the repeated windows until none survive or they have `last_length` words."""
+    spark = docs.sparkSession
+    buckets = bucket_count(spark, text_bytes(docs) // BYTES_PER_WORD)
     finder, pairs = RepeatFinder(_WINDOW, buckets), RepeatFinder(_PAIR, buckets)
     candidates = scatter(docs, partial(_all_windows, length=length), finder.send)
-    while True:
-        survivors = stored(finder.repeated(candidates))
-        yield length, finder, survivors
-        if length == last_length or survivors.isEmpty():
-            return
-        # The halves of the last level overlap unless it is exactly twice as long.
-        step = min(length, last_length - length)
-        extend = partial(_extend, step=step, finder=pairs)
-        candidates = finder.per_document(survivors, extend, BLOCKS)
-        finder, length = pairs, length + step
+    with ExitStack() as this_level:
+        while True:
+            # The level before is removed as soon as this one is stored.
+            with this_level.pop_all():
+                stored = this_level.enter_context(temporary_tables(spark))
+                survivors = stored(finder.repeated(candidates))
+            if length == last_length or survivors.isEmpty():
+                covered = partial(_covered_words, length=length)
+                return scratch_table(finder.per_document(survivors, covered, DOCUMENT_SPANS))
+            # The halves of the last level overlap unless it is exactly twice as long.
+            step = min(length, last_length - length)
+            extend = partial(_extend, step=step, finder=pairs)
+            candidates = finder.per_document(survivors, extend, BLOCKS)
+            finder, length = pairs, length + step
 
 
 def _all_windows(chunk: pa.RecordBatch, length: int) -> np.ndarray:
@@ -75,9 +75,9 @@ def _extend(survivors: np.ndarray, step: int, finder: RepeatFinder) -> pa.Table:
     left, right = survivors[:-step], survivors[step:]
     unbroken = (left["doc_id"] == right["doc_id"]) & (left["position"] + step == right["position"])
     left, right = left.compress(unbroken), right.compress(unbroken)
-    names = combine(left["key"], right["key"])
+    names, check = combine(left["key"], right["key"]), left["key"].astype(np.uint32)
     return finder.send(
-        records(key=names, doc_id=left["doc_id"], position=left["position"], check=left["key"])
+        records(key=names, doc_id=left["doc_id"], position=left["position"], check=check)
     )
 
 
