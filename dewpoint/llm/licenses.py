@@ -70,7 +70,7 @@ def scan_licenses(
         templates = stored(_templates(docs.sparkSession, notices))
         index = stored(_index(templates, min_containment, min_probability))
         buckets = _buckets(docs.select("doc_id", _words()), BANDINGS)
-        aligned = (F.col("position") - F.col("offset")).alias("first_word")
+        aligned = (F.col("position") - F.col("offset")).alias("aligned")
         retrieved = lookup(buckets, index, ["bucket"]).select("doc_id", "template", "size", aligned)
         matches = _verify(docs, stored(retrieved.distinct()), templates)
         return scratch_table(_best(matches.where(F.col("containment") >= min_containment)))
@@ -88,7 +88,7 @@ def _pairs(words: Column, combine: Callable[[Column, Column], Column]) -> Column
 
 
 def _shingles(words: Column) -> Column:
-    return F.array_distinct(_pairs(words, lambda one, other: F.concat_ws(" ", one, other)))
+    return _pairs(words, lambda one, other: F.concat_ws(" ", one, other))
 
 
 def _templates(spark: SparkSession, notices: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -98,7 +98,7 @@ def _templates(spark: SparkSession, notices: Mapping[str, Sequence[str]]) -> Dat
     rows = F.array(*(F.struct(*map(F.lit, (number, *row))) for number, row in enumerate(listed)))
     texts = spark.range(1).select(F.inline(rows).alias("template", "license", "text"))
     return texts.select("template", "license", _words()).withColumns(
-        {"size": F.size("words") - 1, "shingles": _shingles(F.col("words"))}
+        {"size": F.size("words") - 1, "shingles": F.array_distinct(_shingles(F.col("words")))}
     )
 
 
@@ -162,25 +162,24 @@ def _verify(docs: DataFrame, candidates: DataFrame, templates: DataFrame) -> Dat
 
     def passage(candidate: Column) -> Column:
         slack = (candidate["size"] / 8).cast("int")
-        start = F.greatest(candidate.first_word - slack, F.lit(0))
+        start = F.greatest(candidate.aligned - slack, F.lit(0))
         words = F.slice("words", start + 1, candidate["size"] + 1 + 2 * slack)
-        return F.struct(candidate.template, candidate.first_word, words)
+        return F.struct(candidate.template, start, _shingles(words))
 
-    places = F.collect_list(F.struct("template", "size", "first_word")).alias("candidates")
+    places = F.collect_list(F.struct("template", "size", "aligned")).alias("candidates")
     listed = candidates.groupBy("doc_id").agg(places)
     wanted = lookup(docs, listed.select("doc_id"), ["doc_id"], "left_semi").join(listed, "doc_id")
     passages = wanted.select("doc_id", "candidates", _words()).select(
-        "doc_id",
-        F.inline(F.transform("candidates", passage)).alias("template", "first_word", "passage"),
+        "doc_id", F.inline(F.transform("candidates", passage)).alias("template", "start", "passage")
     )
     compared = lookup(passages, templates.select("template", "license", "shingles"), ["template"])
-    shared = select_once(F.array_intersect("shingles", _shingles(F.col("passage"))))
+    shared = select_once(F.array_intersect("shingles", "passage"))
     return compared.withColumn("shared", shared).select(
         "doc_id",
         "template",
         "license",
         (F.size("shared") / F.size("shingles")).alias("containment"),
-        F.greatest("first_word", F.lit(0)).alias("first_word"),
+        F.expr("start + array_position(passage, get(shared, 0)) - 1 AS first_word"),
         "shared",
     )
 
