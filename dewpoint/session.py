@@ -28,14 +28,9 @@ def build_session(
     return builder.config(map={**_RECOMMENDED, **(settings or {})}).getOrCreate()
 
 
-def single_machine_settings(cores: int, memory: str = "6g", brief: bool = True) -> dict[str, str]:
-    """Settings for `build_session` that keep the cost of the many short tasks of a trial low.
-
-    A `brief` run, over a million rows or so, ends before Java's optimizing compiler has paid off.
-    """
+def single_machine_settings(cores: int, memory: str = "6g") -> dict[str, str]:
+    """Settings for `build_session` that run on this machine and keep short tasks cheap."""
     java_options = "-XX:+UseParallelGC -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
-    if brief:
-        java_options += " -XX:TieredStopAtLevel=1 -Xmn1g"
     return {
         "spark.master": f"local[{cores}]",
         "spark.sql.shuffle.partitions": str(cores),

@@ -14,7 +14,8 @@ def spark(tmp_path_factory) -> SparkSession:
     """A session whose time zone is off UTC by an odd amount, which no result may show."""
     scratch = tmp_path_factory.mktemp("spark")
     settings = single_machine_settings(cores=4, memory="4g")
-    java_options = settings["spark.driver.extraJavaOptions"]
+    # The tests' tasks end before Java's optimizing compiler would pay off.
+    java_options = f"{settings['spark.driver.extraJavaOptions']} -XX:TieredStopAtLevel=1 -Xmn1g"
     settings |= {
         "spark.sql.shuffle.partitions": "2",
         "spark.default.parallelism": "2",
