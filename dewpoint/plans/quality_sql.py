@@ -39,9 +39,12 @@ SELECT type_id, CASE
     WHEN event_time < {365 * DAY} THEN 'reset'
     WHEN event_time > {RECEIVED_MS} THEN 'ahead' ELSE 'behind' END AS fault,
   count(*) AS readings,
-  min({utc("received_at")}) AS first_received, max({utc("received_at")}) AS last_received
+  min({utc("received_at")}) AS first_received, max({utc("received_at")}) AS last_received,
+  min(({RECEIVED_MS} - event_time::DOUBLE) / 1000) AS least_lag,
+  max(({RECEIVED_MS} - event_time::DOUBLE) / 1000) AS greatest_lag
 FROM sensor_readings
-WHERE event_time NOT BETWEEN {RECEIVED_MS} - {30 * DAY} AND {RECEIVED_MS} + 5000 GROUP BY ALL
+WHERE type_id <> -1 AND event_time NOT BETWEEN {RECEIVED_MS} - 900000 AND {RECEIVED_MS} + 5000
+GROUP BY ALL
 """
 
 RESENT_READINGS = f"""
