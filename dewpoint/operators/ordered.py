@@ -11,13 +11,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, TimestampType
+from pyspark.sql.types import TimestampType
 
 from dewpoint.operators.lookup import join_null_safe
 from dewpoint.operators.sizing import groups_fit_tasks
+from dewpoint.sources.scratch import checkpoint
 
-SLICES_PER_PARTITION = 32
-MAX_SLICES = 1 << 17
+SLICES_PER_PARTITION = 16
+MAX_SLICES = 1 << 13
 
 
 @dataclass(frozen=True)
@@ -193,35 +194,32 @@ def _within(
 def _with_slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add `_slice`, the number of cuts at or before each row.
 
-    The cuts are constants in the plan, so a task that is run again after a failure puts each row
-    in the same slice.
+    The cuts are stored, so a task that is run again after a failure puts each row in the same
+    slice. Spark sends them to the tasks as the value of a subquery.
     """
     instants = {field.name for field in rows.schema if isinstance(field.dataType, TimestampType)}
     parts = [F.unix_micros(name).alias(name) if name in instants else name for name in order]
     if keys:
         parts.insert(0, F.xxhash64(*keys).alias("_key"))
-    positions = rows.select(parts)
-    cuts, list_type = _pick_cuts(positions), ArrayType(positions.schema)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wanted = min(MAX_SLICES, partitions * SLICES_PER_PARTITION) - 1
+    cuts = checkpoint(_pick_cuts(rows.select(parts), wanted)).scalar()
 
-    # A binary search, unrolled so that it compiles. Each step holds only the cuts it can meet.
-    searched = rows.withColumns({"_position": F.struct(parts), "_slice": F.lit(0)})
-    for stride in (1 << bit for bit in reversed(range(len(cuts).bit_length()))):
-        met = F.from_json(F.lit(f"[{','.join(cuts[stride - 1 :: 2 * stride])}]"), list_type)
-        passed = F.when(F.get(met, "_slice") <= F.col("_position"), 1).otherwise(0)
-        searched = searched.withColumn("_slice", F.col("_slice") * 2 + passed)
-    return searched.drop("_position")
+    # A binary search, unrolled so that it compiles into one loop that shares the list of cuts.
+    searched = rows.withColumns({"_cuts": cuts, "_position": F.struct(parts), "_slice": F.lit(0)})
+    for stride in (1 << bit for bit in reversed(range(wanted.bit_length()))):
+        step = f"_slice + if(get(_cuts, _slice + {stride - 1}) <= _position, {stride}, 0)"
+        searched = searched.withColumn("_slice", F.expr(step))
+    return searched.drop("_cuts", "_position")
 
 
-def _pick_cuts(positions: DataFrame) -> list[str]:
-    """Fewer than `MAX_SLICES` evenly drawn rows of `positions`, in ascending order, as JSON."""
-    partitions = int(positions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = min(MAX_SLICES, partitions * SLICES_PER_PARTITION) - 1
+def _pick_cuts(positions: DataFrame, wanted: int) -> DataFrame:
+    """One row with an ascending list of at most `wanted` evenly drawn rows of `positions`."""
     lottery = F.xxhash64(*positions.columns)
     winners = positions.groupBy(F.pmod(lottery, F.lit(wanted))).agg(
         F.struct(*(F.min_by(name, lottery).alias(name) for name in positions.columns)).alias("cut")
     )
-    ascending = F.sort_array(F.collect_list("cut"))
-    return winners.agg(F.transform(ascending, lambda cut: F.to_json(cut))).first()[0]
+    return winners.agg(F.sort_array(F.collect_list("cut")))
 
 
 def _before(window: WindowSpec) -> WindowSpec:
