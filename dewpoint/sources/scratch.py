@@ -14,8 +14,12 @@ from dewpoint.sources.files import Folder
 # Small row groups keep a reader's batches small even where single values are large.
 _TABLE_OPTIONS = {"compression": "zstd", "parquet.block.size": 16 << 20}
 
-# Once a table is written, nothing needs the shuffle files that led to it.
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WHILE_WRITING = {
+    # Once a table is written, nothing needs the shuffle files that led to it.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Batches for Python take memory outside the heap, on both sides.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def checkpoint_folder(spark: SparkSession) -> Folder:
@@ -67,6 +71,6 @@ def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], Data
 
 def _write_table(rows: DataFrame, parent: Folder) -> DataFrame:
     spark, path = rows.sparkSession, (parent / f"table-{uuid.uuid4().hex}").path
-    with defaulted(spark, _RELEASE_SHUFFLES):
+    with defaulted(spark, _WHILE_WRITING):
         rows.write.options(**_TABLE_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
