@@ -10,28 +10,27 @@ import pkgutil
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from dewpoint import plans, schemas
 from dewpoint.functions import clock
 from dewpoint.functions.validity import is_complete
-from dewpoint.jobs import archives
+from dewpoint.jobs import archives, handover
 from dewpoint.jobs import dimension as dimension_jobs
 from dewpoint.jobs.incremental import IncrementalSummary
 from dewpoint.operators import views
-from dewpoint.operators.decoding import decode_readings
+from dewpoint.operators.custom_aggregates import AggregateRegistry
 from dewpoint.operators.enrich import named
-from dewpoint.operators.summary import WINDOW_KEYS
 from dewpoint.plans.inputs import Fleet
 from dewpoint.session import build_session, single_machine_settings
 from dewpoint.sources import channels
 from dewpoint.sources.dimension import DatabaseDimension, Dimension, ParquetDimension
 from dewpoint.sources.files import Folder
-from dewpoint.sources.stored import KeyedTable
-from dewpoint.streaming import intake, runner, windows
+from dewpoint.streaming.dashboard import Dashboard, DashboardJob
+from dewpoint.streaming.landing import LandingJob, ReadingTable
+from dewpoint.streaming.message_job import MessageJob
 from dewpoint.streaming.progress import ProgressLog
+from dewpoint.streaming.sql_job import SqlJob
 from dewpoint.streaming.summary_job import SummaryJob, read_summaries
-from dewpoint.streaming.supervision import supervise
 
 PASSWORD_VARIABLE = "DEWPOINT_DB_PASSWORD"
 
@@ -70,16 +69,13 @@ def publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def summarize(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stream JSON readings into one JSON summary per closed minute and type name."""
-    job = SummaryJob(
-        _source(args),
-        _sink(args),
-        _dimension(args),
-        args.checkpoint,
-        watermark_delay_ms=args.watermark_delay,
-        start_position=args.start_position,
-    )
-    runs = {"stopped": job.run_forever, "caught-up": job.run_available, "drained": job.drain}
-    runs[args.until](spark)
+    _run_job(spark, args, SummaryJob, sink=_sink(args), **_lookup_settings(args))
+
+
+def stream_sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run SQL continuously over the streaming views, and publish each row as a JSON message."""
+    query = {"text": args.text, "aggregates": _aggregates(args), "window_ms": args.window}
+    _run_job(spark, args, SqlJob, sink=_sink(args), **query, **_lookup_settings(args))
 
 
 def consume(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -94,20 +90,25 @@ def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land each valid message exactly once in a table of typed readings."""
-    _run_stream(spark, args, lambda: intake.land_readings(_source(args).stream(spark), args.target))
+    _run_job(spark, args, LandingJob, target=args.target)
 
 
 def dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Keep a keyed table current with early results for the windows that are still open."""
-    table = KeyedTable(Folder(spark, args.target), schemas.WINDOW_SUMMARY, WINDOW_KEYS)
-    checkpoint = Folder(spark, args.checkpoint)
+    """Keep a table current with early results for the windows that are still open."""
+    table = {"target": args.target, "window_ms": args.window}
+    _run_job(spark, args, DashboardJob, **table, **_lookup_settings(args))
+
+
+def show_dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Read the current rows of a dashboard."""
+    _deliver(Dashboard(Folder(spark, args.target)).read(), args)
 
-    def writer() -> DataStreamWriter:
-        readings = decode_readings(_source(args).stream(spark).select("payload"))
-        stream = windows.watermarked(readings, _dimension(args).follow(spark), args.watermark_delay)
-        return windows.early_results(stream, table.upsert, checkpoint, args.window)
 
-    _run_stream(spark, args, writer, _dimension(args))
+def load_history(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load what the source holds into the tables that `ingest` and `dashboard` then continue."""
+    readings = ReadingTable(Folder(spark, args.readings))
+    summaries = Dashboard(Folder(spark, args.dashboard), args.window)
+    handover.load_history(_source(args).read(spark), _dimension(args), readings, summaries)
 
 
 def quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -133,8 +134,8 @@ def withdraw(spark: SparkSession, args: argparse.Namespace) -> None:
 def sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run SQL against the views `iot`, `device_types` and `enriched`."""
     fleet = Fleet(spark, args.tables)
-    readings = fleet.readings(is_complete())
-    _deliver(views.query_views(readings, fleet.device_types(), args.text), args)
+    views.register_views(fleet.readings(is_complete()), fleet.device_types())
+    _deliver(_aggregates(args).sql(spark, args.text), args)
 
 
 def report(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -160,7 +161,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(run: Command, *shared: str) -> argparse.ArgumentParser:
-        options = commands.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
+        name = run.__name__.replace("_", "-")
+        options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         options.set_defaults(run=run)
         for flag in shared:
             options.add_argument(flag, **_SHARED_OPTIONS[flag])
@@ -168,7 +170,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     kafka = ("--consumer-group", "--kafka-option")
     dimension = ("--dimension", "--db-table", "--db-user")
-    windowed = ("--source", *dimension, "--checkpoint", "--watermark-delay", *kafka)
+    pace = ("--start-position", "--trigger-interval", "--max-batch-bytes")
+    streamed = ("--source", "--checkpoint", *pace, *kafka)
+    windowed = (*streamed, *dimension, "--watermark-delay")
 
     options = command(bootstrap, *dimension)
     options.add_argument("--initial", help="Parquet rows to load (default: the standard types)")
@@ -178,15 +182,20 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--batch", type=int, help="a number that a folder accepts only once")
 
     options = command(summarize, *windowed, "--sink")
-    options.add_argument("--start-position", choices=channels.START_POSITIONS, default="latest")
     options.add_argument("--until", choices=("stopped", "caught-up", "drained"), default="stopped")
 
     command(consume, "--sink", "--output", *kafka)
     command(backfill, "--source", *dimension, "--target", *kafka)
-    command(ingest, "--source", "--target", "--checkpoint", "--until", *kafka)
+    command(ingest, *streamed, "--target", "--until")
+    command(dashboard, *windowed, "--target", "--window", "--until")
+    command(show_dashboard, "--target", "--output")
 
-    options = command(dashboard, *windowed, "--target", "--until")
-    options.add_argument("--window", type=_seconds, default=clock.HOUR_MS, metavar="SECONDS")
+    options = command(load_history, "--source", *dimension, "--readings", "--window", *kafka)
+    options.add_argument("--dashboard", required=True, help="where the dashboard is written")
+
+    options = command(stream_sql, *windowed, "--sink", "--aggregate", "--window", "--until")
+    options.set_defaults(window=clock.MINUTE_MS)
+    options.add_argument("text")
 
     options = command(merge, "--readings", *dimension, "--target")
     options.add_argument("--day", required=True, type=datetime.date.fromisoformat, help="in UTC")
@@ -195,7 +204,7 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--withdrawals", required=True, help="Parquet table of withdrawals")
 
     command(quarantine, "--source", "--target", *kafka)
-    command(sql, "--tables", "--output").add_argument("text")
+    command(sql, "--tables", "--aggregate", "--output").add_argument("text")
 
     options, known = command(report, "--tables", "--output"), find_plans()
     options.add_argument("name", choices=known, metavar="NAME")
@@ -244,6 +253,29 @@ _SHARED_OPTIONS = {
         "metavar": "SECONDS",
         "help": "how long a window waits for readings after its end (default: 5)",
     },
+    "--window": {"type": _seconds, "default": clock.HOUR_MS, "metavar": "SECONDS"},
+    "--start-position": {
+        "choices": channels.START_POSITIONS,
+        "default": "latest",
+        "help": "where in the source the first start begins (default: latest)",
+    },
+    "--trigger-interval": {
+        "type": _seconds,
+        "default": 0,
+        "metavar": "SECONDS",
+        "help": "the least time from one micro-batch to the next (default: none)",
+    },
+    "--max-batch-bytes": {
+        "type": int,
+        "help": "the most a micro-batch takes from files; this can make more readings late",
+    },
+    "--aggregate": {
+        "type": _key_and_value,
+        "action": "append",
+        "default": [],
+        "metavar": "NAME=MODULE:OBJECT",
+        "help": "a CustomAggregate that the text may call",
+    },
     "--until": {"choices": ("stopped", "caught-up"), "default": "stopped"},
     "--readings": {"required": True, "help": "Parquet table of readings"},
     "--target": {"required": True, "help": "where the table is written"},
@@ -253,7 +285,8 @@ _SHARED_OPTIONS = {
 
 
 def _source(args: argparse.Namespace) -> channels.Source:
-    return channels.source_at(args.source, args.consumer_group, dict(args.kafka_option))
+    limit = getattr(args, "max_batch_bytes", None)
+    return channels.source_at(args.source, args.consumer_group, dict(args.kafka_option), limit)
 
 
 def _sink(args: argparse.Namespace) -> channels.Sink:
@@ -267,17 +300,26 @@ def _dimension(args: argparse.Namespace) -> Dimension:
     return DatabaseDimension(args.dimension, args.db_table, args.db_user, password)
 
 
-def _run_stream(
-    spark: SparkSession,
-    args: argparse.Namespace,
-    writer: Callable[[], DataStreamWriter],
-    dimension: Dimension | None = None,
+def _aggregates(args: argparse.Namespace) -> AggregateRegistry:
+    return AggregateRegistry(**{name: pkgutil.resolve_name(path) for name, path in args.aggregate})
+
+
+def _lookup_settings(args: argparse.Namespace) -> dict:
+    return {"dimension": _dimension(args), "watermark_delay_ms": args.watermark_delay}
+
+
+def _run_job(
+    spark: SparkSession, args: argparse.Namespace, kind: type[MessageJob], **settings
 ) -> None:
-    checkpoint = Folder(spark, args.checkpoint)
-    if args.until == "caught-up":
-        runner.run_available(writer(), checkpoint)
-    else:
-        supervise(spark, lambda: runner.start(writer(), checkpoint), dimension)
+    job = kind(
+        source=_source(args),
+        checkpoint=args.checkpoint,
+        start_position=args.start_position,
+        trigger_interval_ms=args.trigger_interval,
+        **settings,
+    )
+    run = {"stopped": "run_forever", "caught-up": "run_available", "drained": "drain"}[args.until]
+    getattr(job, run)(spark)
 
 
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:

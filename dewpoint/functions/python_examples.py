@@ -1,10 +1,9 @@
-"""A row function, a predicate and an aggregate in plain Python, as models for a caller's own."""
+"""A row function and a predicate in plain Python, as models for a caller's own."""
 
 import json
 import math
 import re
 
-import numpy as np
 from pyspark.sql import Row
 
 from dewpoint.functions.validity import EVENT_TIME_RANGE, RESERVED_TYPE_ID, TYPE_ID_RANGE
@@ -36,16 +35,6 @@ def is_reading(row: Row) -> bool:
     return row.type_id != RESERVED_TYPE_ID
 
 
-def median_of_counts(values: np.ndarray, counts: np.ndarray) -> float:
-    """The exact median of ascending `values` that occur `counts` times."""
-    doubled_ranks = 2 * np.cumsum(counts)
-    lower, upper = (
-        float(values[np.searchsorted(doubled_ranks, counts.sum(), side)])
-        for side in ("left", "right")
-    )
-    return lower if lower == upper else (lower + upper) / 2
-
-
 def _number(member: object, quoted_pattern: str) -> float:
     if isinstance(member, str) and not re.fullmatch(rf"\s*({quoted_pattern})\s*", member, re.ASCII):
         raise ValueError(f"not a number: {member!r}")

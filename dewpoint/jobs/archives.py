@@ -15,7 +15,7 @@ from dewpoint.sources.channels import Sink, Source
 from dewpoint.sources.dimension import Dimension
 from dewpoint.sources.files import Folder
 from dewpoint.sources.scratch import checkpoint
-from dewpoint.sources.stored import replace_partitions
+from dewpoint.sources.stored import replace_partitions, store_results
 
 QUARANTINE = f"{schemas.SENSOR_MESSAGES}, reason string"
 
@@ -34,19 +34,20 @@ def backfill(spark: SparkSession, archive: Source, dimension: Dimension, target:
 def split_messages(messages: DataFrame, target: Folder) -> DataFrame:
     """Write the tables `accepted` and `quarantine` below `target`, and return the second.
 
-    Messages are parsed once. Both tables appear together, and a rerun leaves them as they are.
+    Messages are parsed once. `target` must be new, empty, or filled from the same messages.
     """
 
-    def write(path: str) -> None:
+    def split() -> dict[str, DataFrame]:
         rejected = F.col("reason").isNotNull()
         classified = checkpoint(
             classify_messages(messages).withColumn("payload", F.when(rejected, F.col("payload")))
         )
-        accepted = classified.where(~rejected).drop("payload", "reason")
-        accepted.write.parquet(f"{path}/accepted")
-        classified.where(rejected).drop(*schemas.READING_FIELDS).write.parquet(f"{path}/quarantine")
+        return {
+            "accepted": classified.where(~rejected).drop("payload", "reason"),
+            "quarantine": classified.where(rejected).drop(*schemas.READING_FIELDS),
+        }
 
-    target.write_once(write)
+    store_results(target, [messages], ["accepted", "quarantine"], split)
     return target.spark.read.schema(QUARANTINE).parquet((target / "quarantine").path)
 
 
@@ -62,13 +63,12 @@ def publish(readings: DataFrame, destination: Sink, batch: int | None = None) ->
 def remove_withdrawn(readings: DataFrame, withdrawals: DataFrame, target: Folder) -> DataFrame:
     """Write the tables `readings` and `unmatched_withdrawals` below `target`; return the first.
 
-    Both tables appear together. A rerun finds them there, and so deletes nothing more.
+    A rerun on the same input deletes nothing more. Other input needs a new or empty `target`.
     """
 
-    def write(path: str) -> None:
+    def delete() -> dict[str, DataFrame]:
         deletion = delete_withdrawn(readings, withdrawals)
-        deletion.kept.write.parquet(f"{path}/readings")
-        deletion.unmatched.write.parquet(f"{path}/unmatched_withdrawals")
+        return {"readings": deletion.kept, "unmatched_withdrawals": deletion.unmatched}
 
-    target.write_once(write)
+    store_results(target, [readings, withdrawals], ["readings", "unmatched_withdrawals"], delete)
     return target.spark.read.schema(readings.schema).parquet((target / "readings").path)

@@ -13,8 +13,9 @@ from dewpoint.operators import summary
 from dewpoint.operators.lookup import lookup
 from dewpoint.operators.summary import WINDOW_KEYS
 from dewpoint.sources.files import Folder
+from dewpoint.sources.keyed import KeyedTable
 from dewpoint.sources.scratch import checkpoint_and_count
-from dewpoint.sources.stored import BatchTable, KeyedTable, stored_batches
+from dewpoint.sources.stored import BatchTable, stored_batches
 
 _TALLIES = f"{schemas.WINDOW_TALLIES}, event_date date"
 _SUMMARIES = f"{schemas.WINDOW_SUMMARY}, loads bigint, last_load date"
@@ -53,15 +54,15 @@ class IncrementalSummary:
         new = self._tallies.read_numbered([number])
         same_dates = F.col("event_date").cast("string").isin(self._tallies.partition_values(number))
         candidates = self._tallies.read_numbered(loaded).where(same_dates)
-        new_rows = new.count()
+        touched, groups = checkpoint_and_count(new.select(keys).distinct())
         earlier, earlier_rows = checkpoint_and_count(
-            lookup(candidates, new.select(keys).distinct(), keys, "left_semi", table_rows=new_rows)
+            lookup(candidates, touched, keys, "left_semi", table_rows=groups)
         )
         merged = summary.summarize_tallies(
-            new.unionByName(earlier), row_count=new_rows + earlier_rows
+            new.unionByName(earlier), row_count=new.count() + earlier_rows
         )
         earlier_loads = earlier.groupBy(keys).agg(F.count_distinct("batch").alias("loads"))
-        revised = lookup(merged, earlier_loads, keys, "left", table_rows=earlier_rows).withColumns(
+        revised = lookup(merged, earlier_loads, keys, "left", table_rows=groups).withColumns(
             {"loads": F.zeroifnull("loads") + 1, "last_load": F.lit(day)}
         )
         self._summaries.upsert(revised, number)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dewpoint.operators.sizing import fits_broadcast
 
 SALTS = 64
+SALTS_PER_PARTITION = 4
 
 
 def lookup(
@@ -22,9 +23,10 @@ def lookup(
     """Join `facts`, a batch or a stream, to a static `table` that has few rows per key.
 
     The table is broadcast if it is small enough; pass `table_rows` if its size, or a bound on it,
-    is already known. A larger table is joined by `split_join`.
+    is already known. A larger table is joined by `split_join`. So is any table with a stream,
+    because it may grow while the stream runs.
     """
-    if fits_broadcast(table, table_rows):
+    if not facts.isStreaming and fits_broadcast(table, table_rows):
         return (join_null_safe if null_safe else _join)(facts, F.broadcast(table), keys, how)
     return split_join(facts, table, keys, how, null_safe=null_safe)
 
@@ -37,17 +39,18 @@ def split_join(
     *,
     null_safe: bool = False,
 ) -> DataFrame:
-    """`lookup` by shuffle, for a table of any size.
+    """`lookup` for a table of any size. Spark broadcasts it only if it finds it small enough.
 
-    Adaptive execution splits the hot keys of `facts`, and where it does not apply they are salted.
+    With a stream, Spark decides that anew for every micro-batch. In a shuffle, adaptive execution
+    splits the hot keys of `facts`, and where it does not apply they are salted.
     """
     join = join_null_safe if null_safe else _join
     # Even a single salt matters. It gives both sides a shuffle that no other step relies on, and
     # adaptive execution splits no others. Salting by task also separates rows that are identical.
-    salts = 1 if _splits_hot_keys(facts) else SALTS
+    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = 1 if _splits_hot_keys(facts) else min(SALTS, SALTS_PER_PARTITION * partitions)
     salted = facts.withColumn("_salt", F.spark_partition_id() % salts)
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return join(salted, copies, [*keys, "_salt"], how).drop("_salt")
+    return join(salted, _copies(table, salts), [*keys, "_salt"], how).drop("_salt")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -61,6 +64,12 @@ def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> D
     return left.join(right, list(keys), how)
 
 
+def _copies(table: DataFrame, salts: int) -> DataFrame:
+    """The table once per `_salt`. Unlike `explode`, `unpivot` shows in Spark's size estimate."""
+    numbers = {f"_{salt}": F.lit(salt) for salt in range(salts)}
+    return table.withColumns(numbers).unpivot(table.columns, list(numbers), "_", "_salt").drop("_")
+
+
 def _splits_hot_keys(facts: DataFrame) -> bool:
     switches = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
     conf = facts.sparkSession.conf

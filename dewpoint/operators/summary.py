@@ -28,11 +28,10 @@ def in_windows(readings: DataFrame, window_ms: int) -> DataFrame:
     return readings.withColumn("window_start", clock.window_start("event_time", window_ms))
 
 
-def merge_tallies(tallies: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
-    """Add up the tallies that share `keys` and a humidity."""
-    return tallies.groupBy(*keys, "humidity").agg(
-        F.sum("readings").alias("readings"), F.sum("temperature_sum").alias("temperature_sum")
-    )
+def merge_tallies(tallies: DataFrame, keys: Sequence[Column | str], *extras: Column) -> DataFrame:
+    """Add up the tallies that share `keys` and a humidity, with any further aggregates."""
+    sums = (F.sum(name).alias(name) for name in ("readings", "temperature_sum"))
+    return tallies.groupBy(*keys, "humidity").agg(*sums, *extras)
 
 
 def tally(readings: DataFrame, keys: Sequence[Column | str], *extras: Column) -> DataFrame:

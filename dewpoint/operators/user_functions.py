@@ -1,18 +1,13 @@
-"""Run a caller's own Python code: row functions with predicates, and aggregates."""
+"""Run a caller's own row function and predicate."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
 from typing import Any
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from dewpoint.schemas import MEASURES
-
 
 def map_rows(
     rows: DataFrame,
@@ -53,64 +48,3 @@ def map_rows(
     needed = rows.select(*dict.fromkeys([*carry, *inputs]))
     carried = [needed.schema[name] for name in carry]
     return needed.mapInArrow(apply, StructType([*carried, *answers]))
-
-
-@dataclass(frozen=True)
-class CustomAggregate:
-    """A caller's aggregate of a numeric column, stated over a group's frequency table.
-
-    `finish(values, counts)` gets the distinct non-null values, ascending with NaN last, and how
-    often each occurs. Spark does the accumulating and merging by counting, so Python sees one
-    entry per distinct value instead of one per reading. A group without values gives null.
-    """
-
-    finish: Callable[[np.ndarray, np.ndarray], Any]
-    result_type: str = "double"
-
-    def as_function(self):
-        """A Spark aggregate function of the column `value` and, if rows are counted, `count`."""
-        finish = self.finish
-
-        def aggregate(values: pa.Array, counts: pa.Array = None) -> Any:
-            if counts is None:
-                counts = pa.repeat(1, len(values))
-            if values.null_count:
-                values, counts = values.drop_null(), counts.filter(values.is_valid())
-            if len(values) == 0:
-                return None
-            distinct, index = np.unique(values.to_numpy(), return_inverse=True)
-            totals = np.zeros(len(distinct), dtype=np.int64)
-            np.add.at(totals, index, counts.to_numpy())
-            return finish(distinct, totals)
-
-        return F.arrow_udf(aggregate, self.result_type)
-
-    def register(self, spark: SparkSession, name: str) -> None:
-        """Make the aggregate callable from SQL as `name(value)` or `name(value, count)`.
-
-        The first form sends every row of a group to one task, so count large groups first.
-        """
-        spark.udf.register(name, self.as_function())
-
-
-def count_measure_values(readings: DataFrame, keys: Sequence) -> DataFrame:
-    """Frequency tables, for a batch or a stream: `keys, measure, value, readings`."""
-    measures = F.create_map(*(part for name in MEASURES for part in (F.lit(name), F.col(name))))
-    values = readings.select("*", F.explode(measures).alias("measure", "value"))
-    return values.groupBy(*keys, "measure", "value").agg(F.count("*").alias("readings"))
-
-
-def aggregate_measures(
-    counts: DataFrame, keys: Sequence[str], aggregate: CustomAggregate, names: Mapping[str, str]
-) -> DataFrame:
-    """Apply `aggregate` to `count_measure_values`, naming the result for each measure."""
-    function = aggregate.as_function()
-    size = CustomAggregate(lambda values, counts: int(counts.sum()), "bigint").as_function()
-
-    def of(measure: str):
-        return F.when(F.col("measure") == measure, F.col("value"))
-
-    return counts.groupBy(*keys).agg(
-        size(of(MEASURES[0]), "readings").alias("readings"),
-        *(function(of(measure), "readings").alias(name) for measure, name in names.items()),
-    )

@@ -42,6 +42,16 @@ WHERE type_name IS NOT NULL
 GROUP BY window(ts_event, '1 minute'), type_name
 """
 
+# The main job as SQL. Its state is each open group's distinct humidities with their counts.
+CLOSED_MINUTES_TEXT = """
+SELECT lpad(string(unix_seconds(window.start) DIV 3600 % 24), 2, '0') || ':'
+         || lpad(string(unix_seconds(window.start) DIV 60 % 60), 2, '0') AS window_time,
+       type_name, avg(temperature) AS avg_temperature, median(humidity) AS median_humidity
+FROM enriched
+WHERE type_name IS NOT NULL
+GROUP BY window(ts_event, '1 minute'), type_name
+"""
+
 
 def register_views(readings: DataFrame, device_types: DataFrame) -> None:
     """Register `iot`, `device_types` and `enriched` as temporary views of a batch or a stream.
@@ -50,13 +60,22 @@ def register_views(readings: DataFrame, device_types: DataFrame) -> None:
     measures and `type_name`, which is null for unlisted types. If `readings` already has
     `ts_event`, with a watermark perhaps, that column is kept.
     """
+    register_dimension(device_types)
+    register_named(with_type_name(readings, device_types))
+
+
+def register_dimension(device_types: DataFrame) -> None:
+    """Register the view `device_types`."""
+    device_types.select("id", "type_name").createOrReplaceTempView("device_types")
+
+
+def register_named(readings: DataFrame, *further_columns: str) -> None:
+    """Register `iot` and `enriched` over readings that already have their `type_name`."""
     if "ts_event" not in readings.columns:
         readings = readings.withColumn("ts_event", F.timestamp_millis("event_time"))
-    iot = readings.select(*READING_FIELDS, "ts_event")
-    enriched = with_type_name(iot, device_types).select("ts_event", "type_name", *MEASURES)
-    iot.createOrReplaceTempView("iot")
-    device_types.select("id", "type_name").createOrReplaceTempView("device_types")
-    enriched.createOrReplaceTempView("enriched")
+    shown = {"iot": [*READING_FIELDS, "ts_event"], "enriched": ["ts_event", "type_name", *MEASURES]}
+    for view, columns in shown.items():
+        readings.select(*columns, *further_columns).createOrReplaceTempView(view)
 
 
 def query_views(readings: DataFrame, device_types: DataFrame, text: str) -> DataFrame:

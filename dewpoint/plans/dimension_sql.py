@@ -1,7 +1,9 @@
 """What the plans in `dimension` return, in DuckDB SQL."""
 
 from dewpoint.plans.shared_sql import (
+    ARRIVAL_DAY,
     COMPLETE,
+    DAY,
     MINUTE,
     NAME_ASSIGNMENTS,
     SUMMARY,
@@ -74,3 +76,17 @@ SELECT type_id, count(*) AS readings, count(*) / (SELECT count(*) FROM used) AS
        min({utc("received_at")}) AS first_received, max({utc("received_at")}) AS last_received
 FROM used ANTI JOIN device_types ON type_id = id GROUP BY type_id
 """
+
+STREAM_HOLD_UNLISTED = f"""
+WITH {readings(COMPLETE)}, {NAME_ASSIGNMENTS},
+deliveries AS (SELECT DISTINCT {ARRIVAL_DAY} AS delivery FROM sensor_readings),
+first_listed AS (
+  SELECT id, delivery, type_name FROM deliveries JOIN assignments
+    ON coalesce(epoch_us(applied_at) // 1000 // {DAY} <= delivery, true)
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY delivery, turn DESC) = 1
+)
+SELECT reading_id, type_id, epoch_ms({ARRIVAL_DAY} * {DAY})::DATE AS held_on,
+       epoch_ms(delivery * {DAY})::DATE AS released_on, type_name
+FROM used LEFT JOIN first_listed ON type_id = id
+WHERE delivery IS NULL OR delivery > {ARRIVAL_DAY}
+"""

@@ -1,17 +1,24 @@
 """Runs of the main job, from JSON readings to JSON minute summaries."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dewpoint.jobs import archives
 from dewpoint.jobs.dimension import bootstrap
+from dewpoint.jobs.handover import load_history
+from dewpoint.operators.views import CLOSED_MINUTES_TEXT
 from dewpoint.plans.inputs import Fleet
 from dewpoint.sources.channels import MessageArchive, MessageFolder, Source
 from dewpoint.sources.dimension import Dimension, ParquetDimension
 from dewpoint.sources.files import Folder
 from dewpoint.sources.scratch import new_scratch_folder
 from dewpoint.sources.stored import stored_batches
+from dewpoint.streaming.dashboard import DashboardJob
+from dewpoint.streaming.landing import LandingJob
 from dewpoint.streaming.replay import Replay
+from dewpoint.streaming.sql_job import SqlJob
 from dewpoint.streaming.summary_job import SummaryJob, read_dated_summaries, read_summaries
 
 _EARLIER_DAYS, _LAST_DAY = 0, 1
@@ -78,6 +85,48 @@ def backfill_minute_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_sql_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the minute summary from SQL text, with a full stop before the last day's messages."""
+    fleet, work = Fleet(spark, data_dir), new_scratch_folder(spark, "sql-publish")
+    replay, sink = _last_day_apart(fleet, work), MessageFolder((work / "summaries").path)
+    source, checkpoint = MessageArchive(replay.inbox.path), (work / "checkpoint").path
+    job = SqlJob(
+        source, sink, fleet.dimension, checkpoint, CLOSED_MINUTES_TEXT, start_position="earliest"
+    )
+    for delivery in (_EARLIER_DAYS, _LAST_DAY):
+        replay.deliver(delivery)
+        job.run_available(spark)
+    return read_summaries(spark, sink)
+
+
+def backfill_stream_handover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all but the last day as history, then stream that day into the same two tables."""
+    fleet, work = Fleet(spark, data_dir), new_scratch_folder(spark, "handover")
+    replay = _last_day_apart(fleet, work)
+    source = MessageArchive(replay.inbox.path)
+    landing = LandingJob(source, (work / "readings").path, (work / "landing").path)
+    hourly = DashboardJob(source, (work / "hours").path, fleet.dimension, (work / "hourly").path)
+
+    replay.deliver(_EARLIER_DAYS)
+    load_history(source.read(spark), fleet.dimension, landing.table(spark), hourly.table(spark))
+    with ExitStack() as running:
+        queries = []
+        for job in (landing, hourly):
+            queries.append(job.start(spark))
+            running.callback(queries[-1].stop)
+        replay.deliver(_LAST_DAY)
+        for query in queries:
+            query.processAllAvailable()
+    return hourly.table(spark).read().selectExpr(
+        "window_start",
+        "type_name",
+        "readings - streamed AS backfilled",
+        "streamed",
+        "avg_temperature",
+        "median_humidity",
+    )
+
+
 def _job(source: Source, dimension: Dimension, work: Folder, **settings) -> SummaryJob:
     sink = MessageFolder((work / "summaries").path)
     return SummaryJob(source, sink, dimension, (work / "checkpoint").path, **settings)

@@ -4,6 +4,7 @@ from dewpoint.plans.shared_sql import (
     ARRIVAL_DAY,
     COMPLETE,
     DECODED_MESSAGES,
+    HOUR,
     MEAN_AND_MEDIAN,
     MINUTE,
     NAME_ASSIGNMENTS,
@@ -52,3 +53,12 @@ WITH {DECODED_MESSAGES}
 SELECT {_PUBLISHED}, count(*) AS readings
 FROM decoded JOIN device_types ON type_id = id GROUP BY ALL
 """
+
+STREAM_SQL_PUBLISH = f"SELECT * EXCLUDE (window_start, run_no) FROM ({STREAM_SUMMARY_RESTART})"
+
+BACKFILL_STREAM_HANDOVER = f"""
+WITH {DECODED_MESSAGES}, sides AS (SELECT *, {_ON_LAST_DAY} AS is_streamed FROM decoded)
+SELECT {window_start(HOUR)}, type_name, count(*) FILTER (NOT is_streamed) AS backfilled,
+       count(*) FILTER (is_streamed) AS streamed, {MEAN_AND_MEDIAN}
+FROM sides JOIN device_types ON type_id = id GROUP BY ALL
+"""

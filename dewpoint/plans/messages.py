@@ -9,9 +9,10 @@ from dewpoint.operators import decoding
 from dewpoint.operators.user_functions import map_rows
 from dewpoint.plans.inputs import Fleet
 from dewpoint.sources.channels import MessageFolder
+from dewpoint.sources.keyed import DatedTable
 from dewpoint.sources.scratch import new_scratch_folder
-from dewpoint.sources.stored import KeyedTable
 from dewpoint.streaming import intake, runner
+from dewpoint.streaming.landing import LandingJob
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,12 +55,13 @@ def publish_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_ingest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the message stream in a typed table; return its contents per event date and type."""
-    work = new_scratch_folder(spark, "ingest")
-    table = (work / "readings").path
-    landing = intake.land_readings(Fleet(spark, data_dir).archive.stream(spark), table)
-    runner.run_available(landing, work / "checkpoint")
+    fleet, work = Fleet(spark, data_dir), new_scratch_folder(spark, "ingest")
+    target, checkpoint = (work / "readings").path, (work / "checkpoint").path
+    job = LandingJob(fleet.archive, target, checkpoint, start_position="earliest")
+    job.run_available(spark)
     return (
-        intake.read_landed(spark, table)
+        job.table(spark)
+        .read()
         .groupBy("event_date", "type_id")
         .agg(
             F.count("*").alias("readings"),
@@ -72,7 +74,7 @@ def stream_ingest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per minute of arrival, how many streamed messages were malformed, unlisted or accepted."""
     fleet, work = Fleet(spark, data_dir), new_scratch_folder(spark, "feed-health")
-    health = KeyedTable(work / "health", intake.FEED_HEALTH, ["window_start"])
+    health = DatedTable(work / "health", intake.FEED_HEALTH, ["window_start"])
     job = intake.feed_health(fleet.archive.stream(spark), fleet.device_types(), health.upsert)
     runner.run_available(job, work / "checkpoint")
     return health.read()

@@ -7,8 +7,9 @@ from dewpoint.functions.validity import is_complete, is_measurable
 from dewpoint.models import gaussian
 from dewpoint.operators.enrich import named
 from dewpoint.plans.inputs import Fleet
+from dewpoint.sources.keyed import KeyedTable
 from dewpoint.sources.scratch import new_scratch_folder
-from dewpoint.sources.stored import BatchTable, KeyedTable, store
+from dewpoint.sources.stored import BatchTable, store
 from dewpoint.streaming import alerts, intake, runner
 
 

@@ -35,6 +35,20 @@ FROM counted JOIN device_types ON type_id = id
 WHERE {is_closed("used", HOUR)} GROUP BY ALL
 """
 
+STREAM_SQL_NAMED_AGGREGATE = f"""
+WITH {readings(COMPLETE)}, {counted_by_day("used", MINUTE)},
+minutes AS (
+  SELECT {window_start(MINUTE)}, type_name, {SUMMARY},
+         list(temperature ORDER BY temperature) FILTER (isfinite(temperature)) AS finite
+  FROM counted JOIN device_types ON type_id = id
+  WHERE {is_closed("used", MINUTE)} GROUP BY ALL
+)
+SELECT window_start, type_name, readings,
+       list_avg(finite[len(finite) // 4 + 1 : -1 - len(finite) // 4]) AS trimmed_temperature,
+       median_humidity
+FROM minutes
+"""
+
 STREAM_SLIDING_SUMMARY = f"""
 WITH {readings(COMPLETE)},
 copies AS (

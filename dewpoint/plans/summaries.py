@@ -3,30 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dewpoint.functions import clock, python_examples
+from dewpoint.functions import clock
 from dewpoint.functions.validity import is_complete, is_identified, is_measurable
 from dewpoint.jobs.incremental import IncrementalSummary
 from dewpoint.operators import enrich, medians, summary, trailing, views
-from dewpoint.operators.user_functions import CustomAggregate, count_measure_values
+from dewpoint.operators.custom_aggregates import AggregateRegistry
+from dewpoint.operators.middle_means import EXACT_MEDIAN
 from dewpoint.plans.inputs import Fleet
 from dewpoint.schemas import MEASURES
 from dewpoint.sources.scratch import new_scratch_folder
 from dewpoint.sources.stored import store
 
-# Spark cannot mix a Python aggregate with its own in one SELECT, so each gets its own.
 _MEDIANS_BESIDE_MEAN = """
-SELECT window_start, type_name, avg_temperature, median_temperature, median_humidity
-FROM (
-  SELECT window_start, type_name,
-         exact_median(IF(measure = 'temperature', value, NULL), readings) AS median_temperature,
-         exact_median(IF(measure = 'humidity', value, NULL), readings) AS median_humidity
-  FROM {counts}
-  GROUP BY window_start, type_name
-) LEFT JOIN (
-  SELECT window_start, type_name, avg(temperature) AS avg_temperature
-  FROM {readings}
-  GROUP BY window_start, type_name
-) USING (window_start, type_name)
+SELECT window_start, type_name, avg(temperature) AS avg_temperature,
+       exact_median(temperature) AS median_temperature, exact_median(humidity) AS median_humidity
+FROM hourly_readings
+GROUP BY window_start, type_name
 """
 
 
@@ -60,11 +52,9 @@ def sql_view_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def custom_aggregate_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly medians from a Python aggregate called by name from SQL, beside an ordinary mean."""
-    CustomAggregate(python_examples.median_of_counts, "double").register(spark, "exact_median")
     readings = Fleet(spark, data_dir).named_readings(is_identified())
-    hourly = summary.in_windows(readings, clock.HOUR_MS)
-    counts = count_measure_values(hourly, summary.WINDOW_KEYS)
-    return spark.sql(_MEDIANS_BESIDE_MEAN, counts=counts, readings=hourly)
+    summary.in_windows(readings, clock.HOUR_MS).createOrReplaceTempView("hourly_readings")
+    return AggregateRegistry(exact_median=EXACT_MEDIAN).sql(spark, _MEDIANS_BESIDE_MEAN)
 
 
 def median_merge_hourly(spark: SparkSession, data_dir: str) -> DataFrame:

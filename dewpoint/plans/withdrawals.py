@@ -8,8 +8,8 @@ from dewpoint.operators import medians
 from dewpoint.operators.enrich import named
 from dewpoint.operators.summary import WINDOW_KEYS
 from dewpoint.plans.inputs import Fleet
+from dewpoint.sources.keyed import DatedTable
 from dewpoint.sources.scratch import new_scratch_folder
-from dewpoint.sources.stored import KeyedTable
 from dewpoint.streaming import runner, withdrawals
 from dewpoint.streaming.replay import Replay
 
@@ -34,7 +34,7 @@ def stream_median_with_retractions(spark: SparkSession, data_dir: str) -> DataFr
     fleet, work = Fleet(spark, data_dir), new_scratch_folder(spark, "retractions")
     replay = Replay.by_day(_changes(fleet), "arrived_at", work)
     changes = named(replay.stream().where(is_identified()), fleet.device_types())
-    current = KeyedTable(work / "medians", withdrawals.RUNNING_MEDIANS, WINDOW_KEYS)
+    current = DatedTable(work / "medians", withdrawals.RUNNING_MEDIANS, WINDOW_KEYS)
     job = withdrawals.medians_with_retractions(changes, current.upsert, work / "balances")
     replay.play(job, work / "checkpoint")
     return current.read()

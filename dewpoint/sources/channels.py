@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from dewpoint import schemas
 from dewpoint.sources.files import Folder
-from dewpoint.sources.stored import batch_name
-from dewpoint.sources.tables import spread_if_small, stream_parquet
+from dewpoint.sources.stored import write_batch
+from dewpoint.sources.tables import file_stream, spread_if_small, stream_parquet
 
 START_POSITIONS = ("latest", "earliest")
 
@@ -69,15 +69,20 @@ class Topic:
 
 @dataclass(frozen=True)
 class MessageFolder:
-    """A folder, with any subfolders, of UTF-8 text files that hold one message per line."""
+    """A folder, with any subfolders, of UTF-8 text files that hold one message per line.
+
+    `max_batch_bytes` limits what a micro-batch takes in, as in `tables.file_stream`.
+    """
 
     path: str
+    max_batch_bytes: int | None = None
 
     def stream(self, spark: SparkSession, skip_contents: bool = False) -> DataFrame:
         """The messages as a stream. With `skip_contents`, files are only marked as read."""
         Folder(spark, self.path).create()
-        lines = spark.readStream.text(self.path, recursiveFileLookup=True)
-        return _from_lines(_without_contents(lines) if skip_contents else lines)
+        if skip_contents:
+            return _from_lines(_without_contents(file_stream(spark).text(self.path)))
+        return _from_lines(file_stream(spark, self.max_batch_bytes).text(self.path))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages, with a column for each level of `name=value` subfolders."""
@@ -88,26 +93,30 @@ class MessageFolder:
         """Store a batch whole and only once. Columns other than `payload` become subfolders."""
         subfolders = [name for name in messages.columns if name != "payload"]
         writer = messages.write.partitionBy(*subfolders)
-        (Folder(messages.sparkSession, self.path) / batch_name(batch)).write_once(writer.text)
+        write_batch(Folder(messages.sparkSession, self.path), batch, writer.text)
 
 
 @dataclass(frozen=True)
 class MessageArchive:
-    """Messages kept as Parquet with their `message_id` and `received_at`. It is only read."""
+    """Messages kept as Parquet with their `message_id` and `received_at`. It is only read.
+
+    `max_batch_bytes` limits what a micro-batch takes in, as in `tables.file_stream`.
+    """
 
     path: str
+    max_batch_bytes: int | None = None
 
     def stream(self, spark: SparkSession, skip_contents: bool = False) -> DataFrame:
         """The messages as a stream. With `skip_contents`, files are only marked as read."""
-        messages = stream_parquet(spark, self.path, schemas.SENSOR_MESSAGES)
         if skip_contents:
-            return _without_contents(messages)
+            return _without_contents(stream_parquet(spark, self.path, schemas.SENSOR_MESSAGES))
+        messages = stream_parquet(spark, self.path, schemas.SENSOR_MESSAGES, self.max_batch_bytes)
         return spread_if_small(messages, self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages."""
-        messages = spark.read.schema(schemas.SENSOR_MESSAGES).parquet(self.path)
-        return spread_if_small(messages, self.path)
+        reader = spark.read.schema(schemas.SENSOR_MESSAGES)
+        return spread_if_small(reader.parquet(self.path, recursiveFileLookup=True), self.path)
 
 
 Source = Topic | MessageFolder | MessageArchive
@@ -115,11 +124,18 @@ Sink = Topic | MessageFolder
 
 
 def source_at(
-    location: str, consumer_group: str = "dewpoint", options: Mapping[str, str] | None = None
+    location: str,
+    consumer_group: str = "dewpoint",
+    options: Mapping[str, str] | None = None,
+    max_batch_bytes: int | None = None,
 ) -> Source:
     """The archive named by `parquet:PATH`, or else the channel that `sink_at` finds."""
     if location.startswith(_ARCHIVE_PREFIX):
-        return MessageArchive(location.removeprefix(_ARCHIVE_PREFIX))
+        return MessageArchive(location.removeprefix(_ARCHIVE_PREFIX), max_batch_bytes)
+    if not location.startswith(_TOPIC_PREFIX):
+        return MessageFolder(location, max_batch_bytes)
+    if max_batch_bytes:
+        raise ValueError("limit a topic's batches with its option maxOffsetsPerTrigger")
     return sink_at(location, consumer_group, options)
 
 
@@ -137,6 +153,11 @@ def sink_at(
     return Topic(servers, name, consumer_group, options or {})
 
 
+def sink_folders(spark: SparkSession, sink: Sink) -> list[Folder]:
+    """The folder of a sink that is one."""
+    return [Folder(spark, sink.path)] if isinstance(sink, MessageFolder) else []
+
+
 def from_records(records: DataFrame) -> DataFrame:
     """Kafka records as messages. The id packs the partition above a 48-bit offset."""
     return records.select(

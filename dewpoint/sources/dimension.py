@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from dewpoint import schemas
 from dewpoint.sources.files import Folder
-from dewpoint.sources.stored import KeyedTable, stored_batches
+from dewpoint.sources.keyed import KeyedTable
+from dewpoint.sources.stored import newest_batches
 
 # SQL states for "no such table" in PostgreSQL, in the X/Open standard and in Derby, which also
 # has no schema for a user until their first table.
@@ -64,7 +65,7 @@ class ParquetDimension:
         if not self._is_editable(spark):
             raise ValueError(f"{self.path} was not created as an editable dimension")
         table = self._table(spark)
-        table.upsert(_declared(names), stored_batches(table.folder)[-1] + 1)
+        table.upsert(_declared(names), next(newest_batches(table.folder)) + 1)
         self.refresh(spark)
 
     @property
@@ -75,7 +76,7 @@ class ParquetDimension:
         return KeyedTable(Folder(spark, self.path), schemas.DEVICE_TYPES, ["id"])
 
     def _is_editable(self, spark: SparkSession) -> bool:
-        return bool(stored_batches(Folder(spark, self.path)))
+        return next(newest_batches(Folder(spark, self.path)), None) is not None
 
 
 @dataclass(frozen=True)

@@ -70,8 +70,8 @@ class Folder:
 
     @contextmanager
     def temporary_child(self) -> Iterator["Folder"]:
-        """Make a folder of a new name inside this one, and remove just that folder afterwards."""
-        child = (self / f"temporary-{uuid.uuid4().hex}").create()
+        """Make a hidden folder of a new name inside this one, and remove just that afterwards."""
+        child = (self / f".temporary-{uuid.uuid4().hex}").create()
         try:
             yield child
         finally:

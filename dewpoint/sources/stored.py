@@ -1,40 +1,135 @@
-"""Ways to write Parquet tables such that repeating a write leaves the same table."""
+"""Ways to write Parquet tables such that repeating a write leaves the same table.
 
-from collections.abc import Sequence
+A write is skipped only if the very same one was made before. A folder remembers which input or
+which streaming query has filled it, and refuses any other.
+"""
+
+import hashlib
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dewpoint.sources.files import Folder
 
-# The first write in each block of this many batch numbers holds the whole keyed table.
-BATCHES_PER_SNAPSHOT = 32
+# The batch number of what is loaded before a stream starts, which counts from zero.
+HISTORY_BATCH = -1
+
+# Batch numbers are also filed in a tree of empty folders, with 32 entries to a folder.
+_INDEX_SHIFTS = (20, 15, 10, 5, 0)
 
 
 def store(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write a table unless an earlier attempt completed it, and return the stored rows."""
-    folder.write_once(rows.write.partitionBy(*partition_by).parquet)
+    """Write a table into a new or empty folder, and return the stored rows."""
+    if folder.children():
+        raise ValueError(f"{folder.path} is not empty")
+    _gathered(rows, partition_by).write.partitionBy(*partition_by).parquet(folder.path, "append")
     return folder.spark.read.schema(rows.schema).parquet(folder.path).select(rows.columns)
 
 
+def store_results(
+    target: Folder,
+    inputs: Sequence[DataFrame],
+    names: Sequence[str],
+    compute: Callable[[], Mapping[str, DataFrame]],
+) -> None:
+    """Write the tables that `compute` makes of `inputs` below `target`, under their `names`.
+
+    With the same input rows, another call writes only the tables that are still missing.
+    """
+    claim_for_input(target, inputs)
+    if missing := [name for name in names if not (target / name).exists()]:
+        tables = compute()
+        for name in missing:
+            (target / name).write_once(tables[name].write.parquet)
+
+
 def replace_partitions(rows: DataFrame, path: str, column: str) -> DataFrame:
     """Replace the partitions that `rows` has values of `column` for, and return the whole table."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(column).parquet(path)
+    writer = _gathered(rows, [column]).write.option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(column).parquet(path, "overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
+def claim_for_input(folder: Folder, inputs: Sequence[DataFrame]) -> None:
+    """Tie an empty folder to the rows of `inputs`, in any order, or check that it is tied so."""
+    content = [F.count("*"), F.sum(F.xxhash64("*").cast("decimal(20)"))]
+    totals = [tuple(rows.agg(*content).first()) for rows in inputs]
+    marker = folder / "_input" / hashlib.sha256(repr(totals).encode()).hexdigest()
+    if not marker.exists() and (folder.children() or (folder / "_input").children()):
+        raise ValueError(f"{folder.path} was filled from other input")
+    marker.create()
+
+
+def check_unstreamed(folder: Folder) -> None:
+    """Refuse a folder that would skip the batches of a new checkpoint, as it has their numbers."""
+    if (folder / "_query").children() or max(stored_batches(folder), default=-1) >= 0:
+        raise ValueError(f"{folder.path} was filled under another checkpoint")
+
+
+def claim_for_query(folder: Folder) -> None:
+    """Within a micro-batch, tie the folder to the running query, or check that it is tied so."""
+    query_id = folder.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    if query_id and not (folder / "_query" / query_id).exists():
+        check_unstreamed(folder)
+        (folder / "_query" / query_id).create()
+
+
 def batch_name(batch: int) -> str:
     """Name of the folder that holds one numbered write; Spark reads it as the column `batch`."""
     return f"batch={batch}"
 
 
-def stored_batches(folder: Folder, before: int | None = None) -> list[int]:
-    """Ascending numbers of the complete writes in `folder`, optionally only the earlier ones."""
+def write_batch(folder: Folder, batch: int, write: Callable[[str], None]) -> None:
+    """Create one numbered write with `write(path)`, unless an earlier attempt completed it."""
+    claim_for_query(folder)
+    (folder / "_index" / "/".join(str(batch >> shift) for shift in _INDEX_SHIFTS)).create()
+    (folder / batch_name(batch)).write_once(write)
+
+
+def write_by_date(rows: DataFrame, folder: Folder, place: Callable[[Folder, Folder], None]) -> None:
+    """Write rows in one job, then call `place(files, folder of the date)` for each `event_date`."""
+    claim_for_query(folder)
+    with folder.temporary_child() as pending:
+        rows.write.partitionBy("event_date").parquet(pending.path, "append")
+        for name in pending.children():
+            place(pending / name, folder / name)
+
+
+def adopt_batch(files: Folder, folder: Folder, batch: int) -> None:
+    """`write_batch` for files that are written already."""
+    write_batch(folder, batch, lambda path: files.move_to(Folder(folder.spark, path)))
+
+
+def stored_batches(folder: Folder) -> list[int]:
+    """Ascending numbers of all complete writes in `folder`."""
     entries = (name.partition("=") for name in folder.children())
-    numbers = sorted(int(number) for column, _, number in entries if column == "batch")
-    return [number for number in numbers if before is None or number < before]
+    return sorted(int(number) for column, _, number in entries if column == "batch")
+
+
+def newest_batches(folder: Folder, before: int | None = None) -> Iterator[int]:
+    """Descending numbers of the complete writes, at a cost that ignores how many there are."""
+
+    def descend(node: Folder, shift: int, *lower_shifts: int) -> Iterator[int]:
+        for number in sorted(map(int, node.children()), reverse=True):
+            if before is not None and number << shift >= before:
+                continue
+            if lower_shifts:
+                yield from descend(node / str(number), *lower_shifts)
+            elif (folder / batch_name(number)).exists():
+                yield number
+
+    return descend(folder / "_index", *_INDEX_SHIFTS)
+
+
+def read_batches(base: Folder, parts: Sequence[Folder], schema: str) -> DataFrame:
+    """The rows in some folders at or below `base`, with the column `batch`."""
+    spark, schema = base.spark, f"{schema}, batch bigint"
+    if not parts:
+        return spark.createDataFrame([], schema).limit(0)
+    return spark.read.schema(schema).option("basePath", base.path).parquet(*(p.path for p in parts))
 
 
 @dataclass(frozen=True)
@@ -47,8 +142,7 @@ class BatchTable:
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Store `rows` as `batch`, unless that batch is already there."""
-        writer = rows.write.partitionBy(*self.partition_by)
-        (self.folder / batch_name(batch)).write_once(writer.parquet)
+        write_batch(self.folder, batch, rows.write.partitionBy(*self.partition_by).parquet)
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """Rows of the given batches, or of all."""
@@ -56,12 +150,11 @@ class BatchTable:
 
     def read_numbered(self, batches: Sequence[int] | None = None) -> DataFrame:
         """Like `read`, with the column `batch`."""
-        spark, schema = self.folder.spark, f"{self.schema}, batch bigint"
-        if not (stored_batches(self.folder) if batches is None else batches):
-            return spark.createDataFrame([], schema).limit(0)
-        parts = [self.folder] if batches is None else [self.folder / batch_name(n) for n in batches]
-        reader = spark.read.schema(schema).option("basePath", self.folder.path)
-        return reader.parquet(*(part.path for part in parts))
+        if batches is None:
+            parts = [self.folder for _ in islice(newest_batches(self.folder), 1)]
+        else:
+            parts = [self.folder / batch_name(number) for number in batches]
+        return read_batches(self.folder, parts, self.schema)
 
     def partition_values(self, batch: int) -> list[str]:
         """The values, as text, that one batch has in the first column of `partition_by`."""
@@ -69,60 +162,9 @@ class BatchTable:
 
     def read_previous(self, batch: int) -> DataFrame:
         """Rows of the last batch before `batch`, for state that each batch rewrites whole."""
-        return self.read(stored_batches(self.folder, before=batch)[-1:])
-
+        return self.read(list(islice(newest_batches(self.folder, before=batch), 1)))
 
-@dataclass(frozen=True)
-class KeyedTable:
-    """A table with one row per key, changed by upserts with rising batch numbers.
 
-    An upsert stores only the rows it changes, and a read takes the newest row of each key. Now
-    and then an upsert stores the whole table, so a read never merges more than
-    `BATCHES_PER_SNAPSHOT` writes. Those before the last two snapshots may be expired.
-    """
-
-    folder: Folder
-    schema: str
-    keys: Sequence[str]
-
-    def upsert(self, changes: DataFrame, batch: int) -> None:
-        """Insert or replace the rows of `changes`, one per key, unless `batch` is already there."""
-        stored = stored_batches(self.folder)
-        if batch in stored:
-            return
-        if stored and batch < stored[-1]:
-            raise ValueError(f"{self.folder.path} is at batch {stored[-1]}, past batch {batch}")
-        if stored and _block(stored[-1]) != _block(batch):
-            current = self.read().withColumn("batch", F.lit(stored[-1]))
-            changes = self._newest(current.unionByName(changes.withColumn("batch", F.lit(batch))))
-        self._writes.append(changes, batch)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was before the given batch."""
-        stored = stored_batches(self.folder, before)
-        needed = [batch for batch in stored if _block(batch) == _block(stored[-1])]
-        if len(needed) < 2:
-            return self._writes.read(needed)
-        return self._newest(self._writes.read_numbered(needed))
-
-    def written_by(self, batch: int) -> DataFrame:
-        """The rows that one upsert stored: its changes or, now and then, the whole table."""
-        return self._writes.read([batch])
-
-    def read_refreshable(self) -> DataFrame:
-        """Like `read`, but `REFRESH TABLE` on a view of it brings in later upserts."""
-        snapshot = _block(stored_batches(self.folder)[-1]) * BATCHES_PER_SNAPSHOT
-        return self._newest(self._writes.read_numbered().where(F.col("batch") >= snapshot))
-
-    @property
-    def _writes(self) -> BatchTable:
-        return BatchTable(self.folder, self.schema)
-
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        columns = versions.drop("batch").columns
-        newest = (F.max_by(name, "batch").alias(name) for name in columns if name not in self.keys)
-        return versions.groupBy(*self.keys).agg(*newest).select(columns)
-
-
-def _block(batch: int) -> int:
-    return batch // BATCHES_PER_SNAPSHOT
+def _gathered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Bring each partition's rows together, so that not every task writes a file for each."""
+    return rows.hint("rebalance", *columns) if columns else rows

@@ -4,6 +4,7 @@ import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from dewpoint import schemas
 from dewpoint.sources.files import Folder
@@ -32,13 +33,24 @@ class Tables:
         return stream_parquet(self.spark, self.path(name), schemas.TABLES[name])
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Stream the Parquet files at `path`; all that is there at the start is one micro-batch."""
+def file_stream(spark: SparkSession, max_batch_bytes: int | None = None) -> DataStreamReader:
+    """A reader of files and subfolders. Without a limit, any backlog is one micro-batch.
+
+    A limit bounds the state, but the watermark then moves sooner, so more readings may be late.
+    """
+    reader = spark.readStream.option("recursiveFileLookup", True)
+    return reader.option("maxBytesPerTrigger", max_batch_bytes) if max_batch_bytes else reader
+
+
+def stream_parquet(
+    spark: SparkSession, path: str, schema: str, max_batch_bytes: int | None = None
+) -> DataFrame:
+    """The Parquet files at `path` as a `file_stream`."""
     if Folder(spark, path).is_file():
         # The file source takes a folder or a pattern, so name the file by a pattern.
         parent, slash, name = re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path).rpartition("/")
         path = f"{parent}{slash}{{{name}}}"
-    return spark.readStream.schema(schema).parquet(path, recursiveFileLookup=True)
+    return file_stream(spark, max_batch_bytes).schema(schema).parquet(path)
 
 
 def spread_if_small(rows: DataFrame, path: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Per-type alerts on a stream of readings: high humidity, and silence.
 
 A keyed stateful function would take all readings of the busiest type through one task. These jobs
-instead treat each micro-batch with ordinary distributed operators, and keep one row per type in a
-`KeyedTable`. A batch reads that table as it was before the batch, so repeating one is harmless.
+instead treat each micro-batch with ordinary distributed operators, and keep a row or two per type
+in a table. A batch reads that table as it was before the batch, so repeating one is harmless.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -13,11 +13,11 @@ from dewpoint.functions import clock
 from dewpoint.operators import ordered
 from dewpoint.operators.enrich import named
 from dewpoint.operators.lateness import ARRIVAL_ORDER
-from dewpoint.operators.lookup import lookup
 from dewpoint.sources.files import Folder
+from dewpoint.sources.keyed import DELETED, KeyedTable
 from dewpoint.sources.scratch import checkpoint
-from dewpoint.sources.stored import KeyedTable
-from dewpoint.streaming.runner import Publish, on_each_batch
+from dewpoint.sources.stored import BatchTable
+from dewpoint.streaming.runner import Publish, on_each_batch, watermark_of
 
 ALARM_CHANGES = (
     "reading_id bigint, type_id bigint, received_at timestamp, humidity double, alarm_on boolean"
@@ -66,45 +66,46 @@ def silence_alerts(
     silence_ms: int = 15 * clock.MINUTE_MS,
     delay_ms: int = clock.WATERMARK_DELAY_MS,
 ) -> DataStreamWriter:
-    """Upsert, by `SILENCE_KEYS`, each gap of over `silence_ms` in a listed type's event times.
+    """Keep, in a `KeyedTable` by `SILENCE_KEYS`, each gap of over `silence_ms` in a listed type.
 
     An alert is raised with a null `resumed_at` once the watermark is that far past the type's last
-    reading, and completed if the type returns. It is never taken back: readings behind the
-    watermark of earlier batches, or behind their type's newest in them, are ignored.
+    reading, and completed if the type returns. Every reading that is not behind the watermark
+    counts, in whatever order it comes. So a gap is final only once the watermark has passed it;
+    until then a reading inside it shortens the alert or removes it.
     """
-    last_seen = KeyedTable(state, "type_id bigint, seen bigint", ["type_id"])
-    first, last, seen = F.col("first"), F.col("last"), F.col("seen")
+    unsettled = BatchTable(state, "type_id bigint, first bigint, last bigint")
+    last, resumed = F.col("last"), F.col("resumed")
 
-    def watermark(types: DataFrame) -> int:
-        newest = types.agg(F.max(seen)).first()[0]
-        return -1 if newest is None else newest - delay_ms
+    def with_resumed(periods: DataFrame) -> DataFrame:
+        in_time = Window.partitionBy("type_id").orderBy("first")
+        return periods.withColumn("resumed", F.lead("first").over(in_time))
 
-    def alert(rows: DataFrame, batch: int) -> None:
-        before = last_seen.read(before=batch)
-        passed = watermark(before)
-        fresh = lookup(rows, before, ["type_id"], "left").where(
-            F.col("event_time") >= F.greatest(seen, F.lit(passed))
-        )
-        # No gap long enough fits inside one period, so its first and last time say it all.
-        period = clock.floor_to("event_time", silence_ms).alias("period")
-        periods = checkpoint(
-            fresh.groupBy("type_id", "seen", period).agg(
-                F.min("event_time").alias("first"), F.max("event_time").alias("last")
-            )
+    def silences(periods: DataFrame, watermark: int) -> DataFrame:
+        return periods.where(F.coalesce(resumed, F.lit(watermark)) - last > silence_ms).select(
+            "type_id",
+            F.timestamp_millis(last).alias("silent_since"),
+            F.timestamp_millis(resumed).alias("resumed_at"),
         )
-        last_seen.upsert(periods.groupBy("type_id").agg(F.max(last).alias("seen")), batch)
 
-        previous = F.lag(last).over(Window.partitionBy("type_id").orderBy("period"))
-        ended = periods.select("type_id", F.coalesce(previous, seen).alias("seen"), first).where(
-            first - seen > silence_ms
-        )
-        after = last_seen.read(before=batch + 1)
-        begun = after.where((seen + silence_ms).between(passed, watermark(after) - 1))
-        silences = named(ended.unionByName(begun, allowMissingColumns=True), device_types).select(
-            "type_id",
-            F.timestamp_millis(seen).alias("silent_since"),
-            F.timestamp_millis(first).alias("resumed_at"),
+    def alert(rows: DataFrame, batch: int) -> None:
+        carried = unsettled.read_previous(batch)
+        passed = watermark_of(carried, delay_ms)
+        on_time = rows.where(F.col("event_time") >= passed).select("*", "event_time")
+        # No gap long enough fits inside one period, so its first and last time say it all.
+        spans = (
+            carried.union(on_time)
+            .groupBy("type_id", clock.floor_to("first", silence_ms).alias("period"))
+            .agg(F.min("first").alias("first"), F.max(last).alias("last"))
         )
-        upsert(silences, batch)
+        periods = checkpoint(with_resumed(spans.drop("period")))
+        watermark = watermark_of(periods, delay_ms)
+
+        current, former = silences(periods, watermark), silences(with_resumed(carried), passed)
+        raised = current.subtract(former).withColumn(DELETED, F.lit(False))
+        refuted = former.join(current, list(SILENCE_KEYS), "left_anti")
+        changes = raised.unionByName(refuted.withColumn(DELETED, F.lit(True)))
+        upsert(named(changes, device_types).drop("type_name"), batch)
+        still_open = resumed.isNull() | (resumed > watermark)
+        unsettled.append(periods.where(still_open).drop("resumed"), batch)
 
     return readings.select("type_id", "event_time").writeStream.foreachBatch(alert)

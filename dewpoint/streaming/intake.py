@@ -1,12 +1,12 @@
-"""Streams that watch what comes in: the typed landing table, feed health and newest readings."""
+"""Streams that watch what comes in: feed health and the newest readings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from dewpoint import schemas
 from dewpoint.functions import clock
-from dewpoint.operators.decoding import classify_messages, decode_readings
+from dewpoint.operators.decoding import classify_messages
 from dewpoint.operators.enrich import with_type_name
 from dewpoint.streaming.runner import Publish, on_each_batch
 
@@ -19,18 +19,6 @@ NEWEST_READINGS = (
 )
 
 
-def land_readings(messages: DataFrame, table_path: str) -> DataStreamWriter:
-    """Append each valid message, however late, exactly once to a table divided by event date."""
-    readings = decode_readings(messages.select("message_id", "payload"))
-    dated = readings.withColumn("event_date", clock.utc_date("event_time"))
-    return dated.writeStream.format("parquet").partitionBy("event_date").option("path", table_path)
-
-
-def read_landed(spark: SparkSession, table_path: str) -> DataFrame:
-    """The rows that `land_readings` has committed."""
-    return spark.read.schema(f"{schemas.DECODED_READINGS}, event_date date").parquet(table_path)
-
-
 def feed_health(messages: DataFrame, device_types: DataFrame, upsert: Publish) -> DataStreamWriter:
     """Upsert, per minute of arrival, how many messages were malformed, unlisted or accepted.
 

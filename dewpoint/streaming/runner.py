@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from dewpoint.functions.clock import duration
 from dewpoint.session import defaulted, runs_in_one_process
 from dewpoint.sources.files import Folder
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
 # State that outgrows an executor's heap goes to its disk, and only changes are uploaded.
-CLUSTER_STATE = {
+_STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
@@ -54,8 +55,16 @@ def on_each_batch(
     return stream.writeStream.outputMode(mode).foreachBatch(handle_if_filled)
 
 
-def start(writer: DataStreamWriter, checkpoint: Folder) -> StreamingQuery:
-    """Start a query, or resume it from `checkpoint`."""
+def watermark_of(state: DataFrame, delay_ms: int) -> int:
+    """The watermark of a job that keeps its own state, with the newest event time in `last`."""
+    newest = state.agg(F.max("last")).first()[0]
+    return -1 if newest is None else newest - delay_ms
+
+
+def start(writer: DataStreamWriter, checkpoint: Folder, interval_ms: int = 0) -> StreamingQuery:
+    """Start a query, or resume it from `checkpoint`, with at most one batch per `interval_ms`."""
+    if interval_ms:
+        writer = writer.trigger(processingTime=duration(interval_ms))
     with defaulted(checkpoint.spark, _state_settings(checkpoint)):
         return writer.option("checkpointLocation", checkpoint.path).start()
 
@@ -79,8 +88,8 @@ def append_available(results: DataFrame, folder: Folder) -> DataFrame:
 
 def _state_settings(checkpoint: Folder) -> dict[str, str]:
     if not runs_in_one_process(checkpoint.spark):
-        return CLUSTER_STATE
+        return _STATE_STORE
     # State is never coalesced, so on one machine Spark's default of 200 parts is all overhead.
     cores = checkpoint.spark.sparkContext.defaultParallelism
-    settings = {"spark.sql.shuffle.partitions": str(cores)}
+    settings = _STATE_STORE | {"spark.sql.shuffle.partitions": str(cores)}
     return settings | _LOCAL_DISK if checkpoint.is_local() else settings

@@ -14,9 +14,10 @@ from dewpoint.operators import summary
 from dewpoint.operators.lookup import lookup
 from dewpoint.schemas import READING_FIELDS
 from dewpoint.sources.files import Folder
+from dewpoint.sources.keyed import KeyedTable
 from dewpoint.sources.scratch import checkpoint_and_count
 from dewpoint.sources.stored import BatchTable
-from dewpoint.streaming.runner import Publish
+from dewpoint.streaming.runner import Publish, watermark_of
 
 SESSIONS = (
     "type_id bigint, session_start timestamp, session_end timestamp, readings bigint, "
@@ -37,20 +38,19 @@ def activity_sessions(
 ) -> DataStreamWriter:
     """Publish each session once the watermark reaches its end, `gap_ms` after its last reading.
 
-    A type's readings share a session while neighbours are at most `gap_ms` apart. Readings at or
-    behind the watermark of earlier batches are dropped, so a published session never changes.
+    A type's readings share a session while neighbours are at most `gap_ms` apart. A reading behind
+    the watermark still counts if it belongs to an open session. It is dropped if it would change a
+    published session, or if its own session has ended already.
     """
-    still_open = BatchTable(state, _OPEN_TALLIES)
-
-    def watermark(tallies: DataFrame) -> int:
-        """The session with the newest reading is always open, so the tallies remember it."""
-        newest = tallies.agg(F.max("last")).first()[0]
-        return -1 if newest is None else newest - delay_ms
+    still_open = BatchTable(state / "open", _OPEN_TALLIES)
+    published = KeyedTable(state / "published", "type_id bigint, ended bigint", ["type_id"])
+    end = F.col("last") + gap_ms
 
     def advance(rows: DataFrame, batch: int) -> None:
         carried = still_open.read_previous(batch)
+        rows = lookup(rows, published.read(before=batch), ["type_id"], "left")
         fresh = summary.tally(
-            rows.where(F.col("event_time") > watermark(carried)),
+            rows.where("ended IS NULL OR event_time > ended"),
             ["type_id", clock.floor_to("event_time", gap_ms).alias("period")],
             F.min("event_time").alias("first"),
             F.max("event_time").alias("last"),
@@ -64,15 +64,18 @@ def activity_sessions(
         )
 
         session = ["first", "type_id", "last"]
-        has_ended = F.col("last") + gap_ms <= watermark(periods)
-        ended = summary.summarize_tallies(tallies.where(has_ended), session, row_count=size).select(
+        watermark = watermark_of(periods, delay_ms)
+        ends_now = end.between(watermark_of(carried, delay_ms) + 1, watermark)
+        ended = summary.summarize_tallies(tallies.where(ends_now), session, row_count=size).select(
             "type_id",
             F.timestamp_millis("first").alias("session_start"),
-            F.timestamp_millis(F.col("last") + gap_ms).alias("session_end"),
+            F.timestamp_millis(end).alias("session_end"),
             *summary.SUMMARY_VALUES,
         )
         publish(ended, batch)
-        still_open.append(summary.merge_tallies(tallies.where(~has_ended), session), batch)
+        last_ends = periods.where(ends_now).groupBy("type_id").agg(F.max(end).alias("ended"))
+        published.upsert(last_ends, batch)
+        still_open.append(summary.merge_tallies(tallies.where(end > watermark), session), batch)
 
     return readings.select(*READING_FIELDS).writeStream.foreachBatch(advance)
 

@@ -5,19 +5,22 @@ type name and humidity, so a busy type is combined before the shuffle and spread
 partitions. When the watermark closes a window, its tallies are finished into exact medians.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from dewpoint.functions.clock import HOUR_MS, MINUTE_MS, WATERMARK_DELAY_MS, duration
-from dewpoint.operators import summary, user_functions
+from dewpoint.functions.clock import HOUR_MS, MINUTE_MS, WATERMARK_DELAY_MS, duration, utc_date_of
+from dewpoint.operators import summary
+from dewpoint.operators.custom_aggregates import CustomAggregate, aggregate_counts
 from dewpoint.operators.enrich import named
 from dewpoint.operators.lookup import lookup
 from dewpoint.operators.summary import WINDOW_KEYS
-from dewpoint.schemas import MEASURES, READING_FIELDS, WINDOW_TALLIES
+from dewpoint.schemas import MEASURES, READING_FIELDS
 from dewpoint.sources.files import Folder
+from dewpoint.sources.keyed import DatedTable
 from dewpoint.sources.scratch import checkpoint_and_count
-from dewpoint.sources.stored import BatchTable
 from dewpoint.streaming.runner import Publish, on_each_batch
 
 # The batch number under which a drain publishes; no running stream ever reaches it.
@@ -48,7 +51,7 @@ def closed_windows(
     def finish(closed: DataFrame, row_count: int, batch: int) -> None:
         publish(summary.summarize_tallies(closed, row_count=row_count), batch)
 
-    return on_each_batch(_by_start(summary.tally(stream, _groups(window_ms))), finish)
+    return on_each_batch(running_tallies(stream, window_ms), finish)
 
 
 def closed_windows_without_resends(
@@ -67,86 +70,25 @@ def closed_windows_without_resends(
     return on_each_batch(_by_start(distinct).select(*WINDOW_KEYS, *MEASURES), finish)
 
 
-def closed_sliding_windows(
-    stream: DataFrame,
-    publish: Publish,
-    state: Folder,
-    window_ms: int = 5 * MINUTE_MS,
-    slide_ms: int = MINUTE_MS,
-) -> DataStreamWriter:
-    """Publish the summary, with `window_end`, of overlapping windows as each closes.
-
-    A reading is tallied in the first of its windows only. In the later ones it joins a nameless
-    row, by which Spark tells when they close. Until then its tally waits in a table below `state`.
-    So a reading counts in all its windows or, if the first has closed, in none.
-    """
-    if window_ms % slide_ms:
-        raise ValueError("the window must be a whole number of slides")
-    waiting, reach = BatchTable(state, WINDOW_TALLIES), window_ms - slide_ms
-    placed = (
-        stream.select("*", F.window("ts_event", duration(window_ms), duration(slide_ms)))
-        .withColumn("is_first", F.col("event_time") >= F.unix_millis("window.start") + reach)
-        .withColumn("type_name", F.when(F.col("is_first"), F.col("type_name")))
-        .withColumn("humidity", F.when(F.col("is_first"), F.col("humidity")))
-    )
-    tallies = summary.tally(placed, ["window", "type_name"])
-    start = F.unix_millis("window_start")
-
-    def finish(closed: DataFrame, row_count: int, batch: int) -> None:
-        earliest, latest = closed.agg(F.min(start), F.max(start)).first()
-        carried = waiting.read_previous(batch)
-        known = closed.where(F.isnotnull("type_name")).unionByName(carried)
-        starts = F.explode(F.sequence(start, start + reach, F.lit(slide_ms)))
-        copies = (
-            known.withColumn("start", starts)
-            .where(F.col("start").between(earliest, latest))
-            .withColumn("window_start", F.timestamp_millis("start"))
-        )
-        copy_count = (row_count + carried.count()) * window_ms // slide_ms
-        results = summary.summarize_tallies(copies, row_count=copy_count)
-        publish(results.withColumn("window_end", F.timestamp_millis(start + window_ms)), batch)
-        waiting.append(known.where(start + reach > latest), batch)
-
-    return on_each_batch(_by_start(tallies), finish)
-
-
-def hourly_peaks(stream: DataFrame, publish: Publish) -> DataStreamWriter:
-    """Collect closed minutes in a second window, and publish their extremes as each hour closes."""
-    minutes = summary.tally(stream, _groups(MINUTE_MS)).withColumn(
-        "minute", F.unix_millis("window.start")
-    )
-    hours = summary.merge_tallies(
-        minutes, [F.window("window", duration(HOUR_MS)), "minute", "type_name"]
-    )
-
-    def finish(tallies: DataFrame, row_count: int, batch: int) -> None:
-        results = summary.summarize_tallies(tallies, ["minute", *WINDOW_KEYS], row_count=row_count)
-        peaks = results.groupBy(*WINDOW_KEYS).agg(
-            F.count("*").alias("minutes"),
-            F.min("avg_temperature").alias("min_avg_temperature"),
-            F.max("avg_temperature").alias("max_avg_temperature"),
-            F.max("median_humidity").alias("max_median_humidity"),
-        )
-        publish(peaks, batch)
-
-    return on_each_batch(_by_start(hours), finish)
-
-
 def custom_aggregate_windows(
     stream: DataFrame,
     publish: Publish,
-    aggregate: user_functions.CustomAggregate,
+    aggregate: CustomAggregate,
     name: str,
     window_ms: int = HOUR_MS,
 ) -> DataStreamWriter:
     """Publish a caller's aggregate of each measure, as `<name>_<measure>`, as windows close."""
-    names = {measure: f"{name}_{measure}" for measure in MEASURES}
+    columns = [f"{name}_{measure}" for measure in MEASURES]
 
     def finish(closed: DataFrame, row_count: int, batch: int) -> None:
-        publish(user_functions.aggregate_measures(closed, WINDOW_KEYS, aggregate, names), batch)
+        counts = closed.withColumn("_group", F.struct(*WINDOW_KEYS))
+        sizes = counts.where("_call = 0").groupBy("_group").agg(F.sum("_times").alias("readings"))
+        results = aggregate_counts(counts, [aggregate] * len(columns), columns)
+        publish(sizes.join(results, "_group").select("_group.*", "readings", *columns), batch)
 
-    counts = user_functions.count_measure_values(stream, _groups(window_ms))
-    return on_each_batch(_by_start(counts), finish)
+    values = stream.select("*", F.posexplode(F.array(*MEASURES)).alias("_call", "_value"))
+    counts = values.groupBy(*_groups(window_ms), "_call", "_value").count()
+    return on_each_batch(_by_start(counts).withColumnRenamed("count", "_times"), finish)
 
 
 def approximate_windows(stream: DataFrame, window_ms: int = HOUR_MS) -> DataFrame:
@@ -159,29 +101,22 @@ def approximate_windows(stream: DataFrame, window_ms: int = HOUR_MS) -> DataFram
     return _by_start(results)
 
 
-def early_results(
-    stream: DataFrame, upsert: Publish, checkpoint: Folder, window_ms: int = HOUR_MS
-) -> DataStreamWriter:
-    """After each micro-batch, upsert the current summary of every group that it changed.
+def running_tallies(stream: DataFrame, window_ms: int) -> DataFrame:
+    """The tallies of each tumbling window and name, as a streaming aggregation."""
+    return _by_start(summary.tally(stream, _groups(window_ms)))
+
 
-    Spark emits only the changed tallies. The others come from the state that the query stored in
-    `checkpoint` after the previous batch, so start the query with that same checkpoint.
+def touched_groups(table: DatedTable, changes: DataFrame, before: int) -> tuple[DataFrame, int]:
+    """The rows, and their number, that `table` had before a batch for the groups of `changes`.
+
+    Only the dates of these groups are read, and only their rows are shuffled.
     """
-    keys = list(WINDOW_KEYS)
-
-    def finish(tallies: DataFrame, row_count: int, batch: int) -> None:
-        if batch > 0:
-            touched = tallies.select(keys).distinct()
-            held = _open_tallies(checkpoint, batch - 1)
-            held = lookup(held, touched, keys, "left_semi", table_rows=row_count)
-            unchanged, unchanged_rows = checkpoint_and_count(
-                lookup(held, tallies, [*keys, "humidity"], "left_anti", table_rows=row_count)
-            )
-            tallies, row_count = tallies.unionByName(unchanged), row_count + unchanged_rows
-        upsert(summary.summarize_tallies(tallies, row_count=row_count), batch)
-
-    changed = _by_start(summary.tally(stream, _groups(window_ms)))
-    return on_each_batch(changed, finish, mode="update")
+    groups = changes.select(*WINDOW_KEYS).distinct()
+    per_date = dict(groups.groupBy(utc_date_of("window_start").cast("string")).count().collect())
+    of_groups = partial(
+        lookup, table=groups, keys=WINDOW_KEYS, how="left_semi", table_rows=sum(per_date.values())
+    )
+    return checkpoint_and_count(table.read(before, list(per_date), of_groups))
 
 
 def drain(checkpoint: Folder, publish: Publish) -> None:

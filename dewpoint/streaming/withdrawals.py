@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from dewpoint.functions import clock
-from dewpoint.operators.lookup import lookup
 from dewpoint.operators.medians import median_of_balances
 from dewpoint.operators.sizing import groups_fit_tasks
 from dewpoint.operators.summary import WINDOW_KEYS, in_windows
 from dewpoint.schemas import READING_FIELDS
 from dewpoint.sources.files import Folder
-from dewpoint.sources.stored import KeyedTable
+from dewpoint.sources.keyed import DatedTable
+from dewpoint.sources.scratch import checkpoint_and_count
 from dewpoint.streaming.runner import Publish, on_each_batch
+from dewpoint.streaming.windows import touched_groups
 
 RUNNING_MEDIANS = (
     "window_start timestamp, type_name string, removed bigint, remaining bigint, "
@@ -65,24 +66,23 @@ def medians_with_retractions(
 
     Changes act in order of arrival, readings first on ties. A withdrawal removes one equal humidity
     if one is present at that moment, and otherwise has no effect, then or later. No change is too
-    late, so the balance of every humidity is kept in a table below `state`.
+    late, so the balance of every humidity is kept in a table below `state`, divided by date.
     """
-    balances = KeyedTable(state, _BALANCES, _BALANCE_KEYS)
+    balances = DatedTable(state, _BALANCES, _BALANCE_KEYS)
 
     def apply(changes: DataFrame, row_count: int, batch: int) -> None:
-        touched = changes.select(*WINDOW_KEYS).distinct()
-        held = balances.read(before=batch)
-        opening = lookup(held, touched, WINDOW_KEYS, "left_semi", table_rows=row_count).selectExpr(
+        held, _ = touched_groups(balances, changes, before=batch)
+        opening = held.selectExpr(
             *_BALANCE_KEYS, "NULL AS arrived_at", "added", "remaining AS net", "0 AS lowest"
         )
         effects = _chain(_effects(changes, row_count).unionByName(opening), _BALANCE_KEYS)
         # Withdrawals that would take the balance below zero are the ones without effect.
-        closing = effects.where("added > 0").selectExpr(
-            *_BALANCE_KEYS, "added", "net - least(lowest, 0) AS remaining"
+        remaining = "net - least(lowest, 0) AS remaining"
+        closing, size = checkpoint_and_count(
+            effects.where("added > 0").selectExpr(*_BALANCE_KEYS, "added", remaining)
         )
         balances.upsert(closing, batch)
-        stored = balances.written_by(batch)
-        upsert(median_of_balances(stored, row_count=stored.count()), batch)
+        upsert(median_of_balances(closing, row_count=size), batch)
 
     changes = in_windows(named_changes, window_ms)
     return on_each_batch(changes.select(*_BALANCE_KEYS, "arrived_at", "is_reading"), apply)

@@ -58,18 +58,51 @@ def test_backfill_and_quarantine(run, stored):
 
 def test_ingest_resumes_without_losing_or_repeating_a_message(run, stored):
     ingest = "ingest --source @/events --target @/out --checkpoint @/progress --until caught-up"
-    run(ingest)
+    run(f"{ingest} --start-position earliest")
     run("publish --readings @/sensor_readings.parquet --sink @/events")
     run(ingest)
     assert_rows(stored("out").select("temperature"), [(20.0,), (22.0,), (0.0,)] * 2)
 
 
-def test_dashboard_shows_open_windows(run, stored):
+def test_dashboard_shows_open_windows_and_refuses_another_checkpoint(run, stored):
+    dashboard = (
+        "dashboard --source @/events --dimension @/types --target @/table --window 240"
+        " --watermark-delay 3600 --start-position earliest --until caught-up"
+    )
+    run(f"{dashboard} --checkpoint @/progress")
+    run("show-dashboard --target @/table --output @/out")
+    assert_rows(stored("out"), [(instant(T0), *MINUTE, 2)])
+    with pytest.raises(ValueError, match="another checkpoint"):
+        run(f"{dashboard} --checkpoint @/elsewhere")
+
+
+def test_streams_continue_loaded_history_without_gap_or_overlap(run, stored):
+    load = (
+        "load-history --source @/events --dimension @/types --readings @/rows --dashboard @/table"
+    )
+    common = "--source @/events --until caught-up"
+    streams = [
+        f"ingest {common} --target @/rows --checkpoint @/landing",
+        f"dashboard {common} --dimension @/types --target @/table --checkpoint @/hourly",
+    ]
+    more = "publish --readings @/sensor_readings.parquet --sink @/events"
+    for line in (load, load, *streams, more, *streams):
+        run(line)
+    run("show-dashboard --target @/table --output @/out")
+    assert_rows(stored("rows").select("temperature"), [(20.0,), (22.0,), (0.0,)] * 2)
+    assert_rows(stored("out").drop("window_start"), [("thermostat", 4, 21.0, 45.0, 2)])
+    with pytest.raises(ValueError, match="other input"):
+        run(load)
+
+
+def test_stream_sql_calls_an_aggregate_named_on_the_command_line(run, spark, tmp_path):
     run(
-        "dashboard --source @/events --dimension @/types --target @/out --checkpoint @/progress"
-        " --window 240 --watermark-delay 3600 --until caught-up"
+        "stream-sql --source @/events --sink @/out --dimension @/types --checkpoint @/progress"
+        " --watermark-delay 2 --start-position earliest --until caught-up"
+        " --aggregate middle=dewpoint.operators.middle_means:EXACT_MEDIAN"
+        " 'SELECT middle(humidity) AS humidity FROM enriched GROUP BY window_start'"
     )
-    assert_rows(stored("out").drop("batch"), [(instant(T0), *MINUTE)])
+    assert_rows(spark.read.text(str(tmp_path / "out")).select("value"), [('{"humidity":45.0}',)])
 
 
 def test_merge_and_withdraw(run, stored, folder):

@@ -12,7 +12,7 @@ from dewpoint.jobs.dimension import bootstrap, standard_device_types
 from dewpoint.jobs.incremental import IncrementalSummary
 from dewpoint.sources.channels import MessageFolder
 from dewpoint.sources.dimension import ParquetDimension
-from dewpoint.sources.stored import KeyedTable
+from dewpoint.sources.keyed import KeyedTable
 from tests.comparing import assert_rows, instant
 from tests.samples import NAN, T0, frame, message
 
@@ -56,18 +56,34 @@ def test_withdrawals_delete_the_lowest_ids_and_the_rest_is_set_aside(spark, fold
     triple, single, absent = (1, None, NAN, 0.0), (2, 5, 1.0, 1.0), (3, 5, 1.0, 1.0)
     readings = [(key, *triple, 0) for key in (30, 10, 20)] + [(40, *single, 0)]
     withdrawals = [(*triple, 1)] * 2 + [(*single, 1)] * 2 + [(*single, 2), (*absent, 3)]
-    kept = frame(spark, schemas.SENSOR_READINGS, readings)
+    table = frame(spark, schemas.SENSOR_READINGS, readings)
+    taken_back = frame(spark, schemas.READING_WITHDRAWALS, withdrawals)
     for _ in range(2):
-        kept = archives.remove_withdrawn(
-            kept, frame(spark, schemas.READING_WITHDRAWALS, withdrawals), folder / "out"
-        )
+        kept = archives.remove_withdrawn(table, taken_back, folder / "out")
         assert_rows(kept, [(30, *triple, instant(0))])
+    with pytest.raises(ValueError, match="other input"):
+        archives.remove_withdrawn(kept, taken_back, folder / "out")
     assert_rows(
         spark.read.parquet((folder / "out" / "unmatched_withdrawals").path),
         [(*single, instant(1), 1), (*single, instant(2), 1), (*absent, instant(3), 1)],
     )
 
 
+def test_a_target_accepts_the_same_input_again_and_refuses_any_other(spark, folder):
+    readings = [(number, 1, number, 1.0, 1.0, 0) for number in range(3)]
+
+    def remove(withdrawn):
+        withdrawals = frame(spark, schemas.READING_WITHDRAWALS, [row[1:] for row in withdrawn])
+        table = frame(spark, schemas.SENSOR_READINGS, readings)
+        return archives.remove_withdrawn(table, withdrawals, folder).select("reading_id")
+
+    assert folder.exists()
+    assert_rows(remove(readings[:2]), [(2,)])
+    assert_rows(remove(readings[1::-1]), [(2,)])
+    with pytest.raises(ValueError, match="other input"):
+        remove(readings)
+
+
 def test_an_interrupted_or_repeated_load_counts_once(spark, folder, monkeypatch):
     table = IncrementalSummary(folder)
     first, skipped, last = (datetime.date(2026, 6, day) for day in (19, 20, 21))

@@ -4,9 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from dewpoint import schemas
+from dewpoint.functions.clock import DAY_MS
 from dewpoint.jobs.dimension import STANDARD_DEVICE_TYPES, bootstrap, standard_device_types
-from dewpoint.sources import channels, scratch, stored
+from dewpoint.sources import channels, keyed, scratch, stored
 from dewpoint.sources.dimension import DatabaseDimension, ParquetDimension
+from dewpoint.sources.files import Folder
 from tests.comparing import assert_rows, instant
 from tests.samples import frame
 
@@ -95,18 +97,59 @@ def test_an_interrupted_write_shows_nothing_and_a_repeated_one_adds_nothing(spar
 
 
 def test_a_keyed_table_keeps_the_newest_row_across_snapshots(spark, folder):
-    schema, later = "id bigint, value double", stored.BATCHES_PER_SNAPSHOT + 3
-    table = stored.KeyedTable(folder, schema, ["id"])
+    schema, later = "id bigint, value double", keyed.BATCHES_PER_SNAPSHOT + 3
+    table = keyed.KeyedTable(folder, schema, ["id"])
     writes = {0: [(1, 1.0), (2, 2.0)], 1: [(2, None)], later: [(3, 3.0)], later + 1: [(1, 4.0)]}
     for batch, rows in writes.items():
         table.upsert(frame(spark, schema, rows), batch)
     assert_rows(table.read(before=later), [(1, 1.0), (2, None)])
-    assert_rows(table.written_by(later), [(1, 1.0), (2, None), (3, 3.0)])
+    assert_rows(stored.BatchTable(folder, schema).read([later]), [(1, 1.0), (2, None), (3, 3.0)])
     assert_rows(table.read(), [(1, 4.0), (2, None), (3, 3.0)])
     with pytest.raises(ValueError, match="past batch 2"):
         table.upsert(frame(spark, schema, writes[0]), 2)
 
 
+def test_an_upsert_lists_no_more_after_ten_thousand_batches(spark, folder, tmp_path, monkeypatch):
+    for batch in range(9_984):
+        (tmp_path / stored.batch_name(batch)).mkdir()
+        filed = (str(batch >> shift) for shift in (20, 15, 10, 5, 0))
+        tmp_path.joinpath("_index", *filed).mkdir(parents=True)
+    listed, children = [], Folder.children
+    monkeypatch.setattr(Folder, "children", lambda of: listed.append(children(of)) or listed[-1])
+    table = keyed.KeyedTable(folder, "id bigint, value bigint", ["id"])
+    for batch in (10_000, 10_001):
+        table.upsert(frame(spark, table.schema, [(1, batch)]), batch)
+    assert_rows(table.read(), [(1, 10_001)])
+    assert max(map(len, listed)) <= 32
+
+
+def test_a_dated_table_reads_and_rewrites_only_the_dates_asked_for(spark, folder):
+    schema, later = "window_start timestamp, value bigint", keyed.BATCHES_PER_SNAPSHOT
+    table = keyed.DatedTable(folder, schema, ["window_start"])
+    writes = {0: [(0, 1), (DAY_MS, 2), (DAY_MS + 1, 3)], 1: [(0, 4)], later: [(DAY_MS, 5)]}
+    for batch, rows in writes.items():
+        table.upsert(frame(spark, schema, rows), batch)
+    assert_rows(table.read().select("value"), [(3,), (4,), (5,)])
+    assert stored.stored_batches(folder / "event_date=1970-01-01") == [0, 1]
+    second_day = table.read(dates=["1970-01-02"])
+    assert_rows(second_day.select("value"), [(3,), (5,)])
+    assert all(f"1970-01-02/batch={later}" in path for path in second_day.inputFiles())
+
+
+def test_a_table_is_stored_in_an_empty_folder_but_never_over_another(spark, folder):
+    assert_rows(stored.store(spark.range(1), folder), [(0,)])
+    with pytest.raises(ValueError, match="not empty"):
+        stored.store(spark.range(2), folder)
+
+
+def test_temporary_tables_are_gone_after_their_block(spark):
+    with scratch.temporary_tables(spark) as temporary:
+        rows = temporary(spark.range(3))
+        kept, path = scratch.scratch_table(rows), rows.inputFiles()[0]
+    assert not Folder(spark, path).exists()
+    assert_rows(kept, [(0,), (1,), (2,)])
+
+
 def test_scratch_folders_are_new_and_below_the_shared_folder(spark):
     one, other = (scratch.new_scratch_folder(spark, "trial") for _ in range(2))
     assert one != other and one.exists() and one.children() == []

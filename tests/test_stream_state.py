@@ -1,15 +1,29 @@
 """State that the streaming jobs carry from one delivery to the next, and across a failure."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from dewpoint import schemas
 from dewpoint.functions.clock import HOUR_MS, MINUTE_MS
+from dewpoint.jobs.dimension import bootstrap
 from dewpoint.operators import views
 from dewpoint.operators.summary import WINDOW_KEYS
-from dewpoint.session import defaulted
-from dewpoint.sources.stored import BatchTable, KeyedTable
-from dewpoint.streaming import alerts, intake, runner, sessions, windows, withdrawals
+from dewpoint.sources.dimension import ParquetDimension
+from dewpoint.sources.keyed import KeyedTable
+from dewpoint.sources.stored import BatchTable
+from dewpoint.streaming import (
+    alerts,
+    intake,
+    layered_windows,
+    runner,
+    sessions,
+    unlisted,
+    windows,
+    withdrawals,
+)
+from dewpoint.streaming.dashboard import Dashboard
 from tests.comparing import assert_rows, instant
 from tests.samples import MIDNIGHT, NAN, deliveries, frame
 
@@ -60,6 +74,40 @@ def test_sessions_grow_and_merge_across_deliveries(folder):
     )
 
 
+def test_an_open_session_takes_readings_behind_the_watermark(folder):
+    def readings(type_id, *minutes):
+        return [(type_id, at(minute), 1.0, 1.0) for minute in minutes]
+
+    inside, just_before, bridging, alone = 1.5, 1.25, 0.5, -9
+    replay = deliveries(
+        folder,
+        schemas.READING_MESSAGE,
+        readings(1, 0, 1.4, 2, 3),
+        readings(1, inside, just_before, bridging) + readings(2, alone),
+        readings(3, 10),
+    )
+    ended = BatchTable(folder / "sessions", sessions.SESSIONS)
+    job = sessions.activity_sessions(replay.stream(), ended.append, folder / "state")
+    replay.play(job, folder / "checkpoint")
+    assert_rows(
+        ended.read().select("type_id", "session_start", "session_end", "readings"),
+        [(1, instant(at(0)), instant(at(1)), 1), (1, instant(at(1.25)), instant(at(4)), 5)],
+    )
+
+
+def test_a_reading_within_the_delay_removes_or_shortens_a_silence(folder, device_types):
+    replay = deliveries(
+        folder,
+        "type_id bigint, event_time bigint",
+        [(1, at(0)), (1, at(15) + 2000), (2, at(-5)), (2, at(15) + 2000)],
+        [(1, at(15) - 1000), (2, at(15) - 1000), (2, at(5))],
+    )
+    silences = KeyedTable(folder / "alerts", alerts.SILENCES, alerts.SILENCE_KEYS)
+    job = alerts.silence_alerts(replay.stream(), device_types, silences.upsert, folder / "state")
+    replay.play(job, folder / "checkpoint")
+    assert_rows(silences.read(), [(2, instant(at(-5)), instant(at(15) - 1000))])
+
+
 def test_a_silence_is_raised_while_it_lasts_and_completed_later(folder, device_types):
     replay = deliveries(
         folder,
@@ -137,7 +185,7 @@ def test_a_withdrawal_matches_readings_of_earlier_deliveries_for_an_hour(folder)
     assert_rows(found.read(), [(2,), (3,)])
 
 
-def test_sliding_windows_reach_back_into_earlier_deliveries(folder, device_types):
+def test_a_late_reading_counts_in_the_sliding_windows_that_are_still_open(folder, device_types):
     def reading(minutes, value, type_id=1):
         return type_id, at(minutes), value, value
 
@@ -145,18 +193,64 @@ def test_sliding_windows_reach_back_into_earlier_deliveries(folder, device_types
         folder,
         schemas.READING_MESSAGE,
         [reading(0, 1.0), reading(1.5, 2.0)],
-        [reading(0.5, 99.0), reading(2.5, 9.0)],
+        [reading(0.5, 9.0), reading(-4.5, 99.0)],
         [reading(60, 0.0, type_id=9)],
     )
     results = BatchTable(folder / "results", schemas.WINDOW_SUMMARY)
 
     def job(publish):
-        stream = windows.watermarked(replay.stream(), device_types)
-        return windows.closed_sliding_windows(stream, publish, folder / "state", 3 * MINUTE_MS)
+        state = folder / "state"
+        return layered_windows.closed_sliding_windows(replay.stream(), device_types, publish, state)
 
-    play_with_a_failure(replay, job, results.append, folder, failing_batch=3)
-    expected = [(1, 1.0, 1.0), (2, 1.5, 1.5), (3, 4.0, 2.0), (2, 5.5, 5.5), (1, 9.0, 9.0)]
-    assert_rows(results.read(), [(instant(at(n)), "a", *row) for n, row in enumerate(expected, -2)])
+    play_with_a_failure(replay, job, results.append, folder)
+    expected = [(1, 1.0, 1.0), *[(3, 4.0, 2.0)] * 4, (1, 2.0, 2.0)]
+    assert_rows(results.read(), [(instant(at(n)), "a", *row) for n, row in enumerate(expected, -4)])
+
+
+def test_an_open_hour_keeps_one_row_of_peaks_per_name(folder, device_types):
+    replay = deliveries(
+        folder,
+        schemas.READING_MESSAGE,
+        [(1, at(0), 1.0, 10.0), (1, at(0), 3.0, 30.0), (1, at(1), 5.0, 5.0), (1, at(3), 0.0, 0.0)],
+        [(1, at(0), 99.0, 99.0), (1, at(3.5), 2.0, 2.0)],
+        [(9, at(61), 0.0, 0.0)],
+    )
+    results = BatchTable(folder / "results", layered_windows.HOURLY_PEAKS)
+
+    def job(publish):
+        state = folder / "state"
+        return layered_windows.hourly_peaks(replay.stream(), device_types, publish, state)
+
+    play_with_a_failure(replay, job, results.append, folder, failing_batch=2)
+    open_hours = BatchTable(folder / "state" / "hours", layered_windows.HOURLY_PEAKS)
+    assert_rows(open_hours.read([1]), [(instant(MIDNIGHT), "a", 2, 2.0, 5.0, 20.0)])
+    assert_rows(results.read(), [(instant(MIDNIGHT), "a", 3, 1.0, 5.0, 20.0)])
+
+
+def test_held_readings_are_released_once_when_their_type_is_listed(spark, folder, device_types):
+    def reading(reading_id, type_id):
+        return reading_id, type_id, at(0), 1.0, 1.0
+
+    parcels = [reading(1, 1), reading(2, 7), reading(3, 8)], [reading(4, 1)], [reading(5, 7)]
+    replay = deliveries(folder, f"reading_id bigint, {schemas.READING_MESSAGE}", *parcels)
+    dimension = ParquetDimension((folder / "types").path)
+    bootstrap(dimension, device_types)
+    named = BatchTable(folder / "named", unlisted.NAMED_READINGS)
+
+    def append_then_edit(rows, batch):
+        """The edit falls between the first attempt at a batch and its repeat."""
+        named.append(rows, batch)
+        with ThreadPoolExecutor(1) as editor:
+            editor.submit(dimension.upsert, frame(spark, schemas.DEVICE_TYPES, [(7, "g")])).result()
+
+    def job(publish):
+        return unlisted.hold_unlisted(replay.stream(), dimension, publish, folder / "state")
+
+    play_with_a_failure(replay, job, append_then_edit, folder, failing_batch=0)
+    assert_rows(
+        named.read_numbered().select("reading_id", "type_name", "was_held", "batch"),
+        [(1, "a", False, 0), (2, "g", True, 1), (4, "a", False, 1), (5, "g", False, 2)],
+    )
 
 
 def test_resends_count_once_within_and_across_deliveries(folder, device_types):
@@ -169,25 +263,33 @@ def test_resends_count_once_within_and_across_deliveries(folder, device_types):
     assert_rows(results.read(), [(instant(MIDNIGHT), "a", 3, 2.0, 1.0)])
 
 
-def test_early_results_count_a_repeated_delivery_once(spark, folder, device_types):
+def test_early_results_count_a_repeated_delivery_once(folder, device_types):
     replay = deliveries(
         folder,
         schemas.READING_MESSAGE,
         [(1, at(0), 1.0, 0.0), (1, at(1), 2.0, NAN), (1, at(2), 3.0, 6.0), (2, at(3), 9.0, 9.0)],
         [(1, at(4), 4.0, -0.0), (1, at(5), 5.0, NAN), (1, at(-1), 99.0, 99.0)],
     )
-    dashboard = KeyedTable(folder / "dashboard", schemas.WINDOW_SUMMARY, WINDOW_KEYS)
+    dashboard = Dashboard(folder / "dashboard", HOUR_MS)
 
-    def job(upsert):
+    def job(update):
         stream = windows.watermarked(replay.stream(), device_types)
-        return windows.early_results(stream, upsert, folder / "checkpoint", HOUR_MS)
-
-    with defaulted(spark, runner.CLUSTER_STATE):
-        # Batch 1 only moves the watermark, so the second delivery is batch 2.
-        play_with_a_failure(replay, job, dashboard.upsert, folder, failing_batch=2)
-    untouched = (instant(MIDNIGHT), "b", 1, 9.0, 9.0)
-    assert_rows(dashboard.read(before=1), [(instant(MIDNIGHT), "a", 3, 2.0, 6.0), untouched])
-    assert_rows(dashboard.read(), [(instant(MIDNIGHT), "a", 5, 3.0, 6.0), untouched])
+        tallies = windows.running_tallies(stream, HOUR_MS)
+        return runner.on_each_batch(tallies, lambda rows, _, batch: update(rows, batch), "update")
+
+    # Batch 1 only moves the watermark, so the second delivery is batch 2.
+    play_with_a_failure(replay, job, dashboard.update, folder, failing_batch=2)
+    untouched = (instant(MIDNIGHT), "b", 1, 9.0, 9.0, 1)
+    assert_rows(dashboard.read(before=1), [(instant(MIDNIGHT), "a", 3, 2.0, 6.0, 3), untouched])
+    assert_rows(dashboard.read(), [(instant(MIDNIGHT), "a", 5, 3.0, 6.0, 5), untouched])
+
+
+def test_a_table_refuses_the_batches_of_another_checkpoint(folder):
+    replay = deliveries(folder, "id bigint", [(1,)])
+    table = BatchTable(folder / "table", "id bigint")
+    replay.play(replay.stream().writeStream.foreachBatch(table.append), folder / "first")
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        runner.run_available(replay.stream().writeStream.foreachBatch(table.append), folder / "new")
 
 
 def test_a_late_or_repeated_delivery_never_overwrites_the_newest_reading(folder, device_types):

@@ -1,9 +1,20 @@
+import math
+import random
+import statistics
+from collections import Counter
+from dataclasses import replace
+
 import pytest
 from pyspark.errors import PythonException
 
-from dewpoint.operators.user_functions import CustomAggregate, map_rows
+from dewpoint.operators import custom_aggregates, middle_means
+from dewpoint.operators.custom_aggregates import AggregateRegistry, CustomAggregate
+from dewpoint.operators.middle_means import EXACT_MEDIAN, TRIMMED_MEAN
+from dewpoint.operators.user_functions import map_rows
 from tests.comparing import assert_rows
-from tests.samples import frame
+from tests.samples import NAN, frame
+
+MIDDLES = AggregateRegistry(middle=EXACT_MEDIAN, trimmed=TRIMMED_MEAN)
 
 
 def test_row_function_with_predicate_and_fallback(spark):
@@ -27,10 +38,68 @@ def test_row_function_with_predicate_and_fallback(spark):
 
 
 def test_aggregate_with_its_own_result_type_is_called_by_name(spark):
-    mode = CustomAggregate(lambda values, counts: f"mostly {values[counts.argmax()]}", "string")
-    mode.register(spark, "described")
-    rows = [("a", 1.0, 2), ("a", 2.0, 3), ("a", 1.0, 2), ("a", None, 9), ("b", None, 1)]
-    counts = frame(spark, "name string, value double, n bigint", rows)
-    text = "SELECT name, described(value, n), described(n) FROM {counts} GROUP BY name"
-    expected = [("a", "mostly 1.0", "mostly 2"), ("b", None, "mostly 1")]
-    assert_rows(spark.sql(text, counts=counts), expected)
+    mode = CustomAggregate(
+        empty=Counter,
+        add=lambda counts, value, times: counts + Counter({value: times}),
+        merge=lambda one, other: one + other,
+        finish=lambda counts: f"mostly {max(counts, key=counts.get, default='nothing')}",
+        result_type="string",
+    )
+    rows = [("a", 1.0), ("a", -2.0), ("a", 1.0), ("a", None), (None, None)]
+    frame(spark, "name string, value double", rows).createOrReplaceTempView("sample")
+    text = "SELECT name, Described(abs(value) * 2) AS mode, count(*) AS n FROM sample GROUP BY name"
+    result = AggregateRegistry(described=mode).sql(spark, text)
+    assert result.columns == ["name", "mode", "n"]
+    assert_rows(result, [("a", "mostly 2.0", 4), (None, "mostly nothing", 1)])
+
+
+def test_median_and_trimmed_mean_of_small_groups(spark):
+    groups = {
+        "pair": ([1.0, 2.0], 1.5, 1.5),
+        "spiked": ([0.0, 1.0, 1.0, 4.0, 90.0], 1.0, 2.0),
+        "not finite": ([NAN, NAN, -math.inf, 3.0, math.inf], math.inf, 3.0),
+        "only NaN": ([NAN], NAN, None),
+        "empty": ([None], None, None),
+    }
+    rows = [(name, value) for name, (values, *_) in groups.items() for value in values]
+    frame(spark, "name string, value double", rows).createOrReplaceTempView("sample")
+    text = "SELECT name, middle(value) AS a, trimmed(value) AS b FROM sample GROUP BY name"
+    assert_rows(MIDDLES.sql(spark, text), [(name, *rest) for name, (_, *rest) in groups.items()])
+
+
+def test_parts_are_merged_over_several_levels_and_passes(spark, monkeypatch):
+    monkeypatch.setattr(custom_aggregates, "VALUES_PER_PART", 50)
+    monkeypatch.setattr(custom_aggregates, "STATES_PER_MERGE", 4)
+    monkeypatch.setattr(middle_means, "MAX_BANDS", 128)
+    draw = random.Random(1)
+    values = sorted(draw.lognormvariate(0, 1) for _ in range(1000))
+    frame(spark, "value double", zip(values)).createOrReplaceTempView("sample")
+    text = "SELECT 1 AS one, middle(value) AS a, trimmed(value) AS b FROM sample GROUP BY one"
+    expected = (1, statistics.median(values), statistics.fmean(values[250:750]))
+    assert_rows(MIDDLES.sql(spark, text), [expected])
+
+
+def test_a_million_distinct_values_stay_exact_in_bounded_states(spark):
+    def merge_if_small(one, other):
+        assert max(len(one["bands"]), len(other["bands"])) <= 4096
+        return EXACT_MEDIAN.merge(one, other)
+
+    roots = spark.range(1_000_000).selectExpr("'busy' AS name", "sqrt(id) AS value")
+    roots.createOrReplaceTempView("sample")
+    watched = AggregateRegistry(middle=replace(EXACT_MEDIAN, merge=merge_if_small))
+    result = watched.sql(spark, "SELECT name, middle(value) AS middle FROM sample GROUP BY name")
+    assert result.first().middle == (math.sqrt(499_999) + math.sqrt(500_000)) / 2
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        "SELECT middle(value) AS a FROM sample",
+        "SELECT name, 1 + middle(value) AS a FROM sample GROUP BY name",
+        "SELECT name, middle(value) * (2) AS a FROM sample GROUP BY name",
+        "SELECT name, middle(value) AS a FROM sample GROUP BY name HAVING a > 1",
+    ],
+)
+def test_calls_in_other_places_are_refused(spark, text):
+    with pytest.raises(ValueError, match="expected SELECT"):
+        MIDDLES.sql(spark, text)
