@@ -24,7 +24,12 @@ class BoostedTrees:
 
     @classmethod
     def fit(
-        cls, rows: np.ndarray, labels: np.ndarray, trees: int = 40, depth: int = 5, rate: float = 0.4
+        cls,
+        rows: np.ndarray,
+        labels: np.ndarray,
+        trees: int = 40,
+        depth: int = 5,
+        rate: float = 0.4,
     ) -> "BoostedTrees":
         """Minimise the logistic loss on a matrix of feature `rows` and their 0 or 1 `labels`."""
         edges = np.quantile(rows, np.linspace(0, 1, _BINS), axis=0, method="lower").T

@@ -149,8 +149,11 @@ def _crowds(
     whose pivots are of one party make one crowd, which spares comparing a pair once per band.
     """
     parties = to_pivots.groupBy("a").agg(F.max_by("b", F.struct("centrality", "b")))
-    others = members.where("doc_id != pivot").join(parties.toDF("doc_id", "party"), "doc_id", "left")
-    others = others.withColumn("party", F.coalesce("party", "doc_id"))
+    others = (
+        members.where("doc_id != pivot")
+        .join(parties.toDF("doc_id", "party"), "doc_id", "left")
+        .withColumn("party", F.coalesce("party", "doc_id"))
+    )
     divided = others.groupBy("bucket", "pivot").agg((F.min("party") < F.max("party")).alias("open"))
     divided = split_join(divided.where("open"), parties.toDF("pivot", "crowd"), ["pivot"], "left")
     divided = divided.select("bucket", F.coalesce("crowd", "pivot").alias("crowd"))
@@ -208,9 +211,8 @@ def _tile_links(crowds: DataFrame, similarity: Similarity) -> DataFrame:
     seated = split_join(crowds, sizes.where("open"), ["crowd"]).select(
         "crowd", "party", "doc_id", "text", tile.alias("tile"), F.explode(partners).alias("partner")
     )
-    meetings = seated.groupBy(
-        "crowd", F.least("tile", "partner").alias("low"), F.greatest("tile", "partner").alias("high")
-    )
+    low, high = F.least("tile", "partner"), F.greatest("tile", "partner")
+    meetings = seated.groupBy("crowd", low.alias("low"), high.alias("high"))
     return meetings.applyInArrow(lambda tiles: _spanning_links(tiles, similarity), _LINKS)
 
 

@@ -22,7 +22,7 @@ from dewpoint.llm.pii_candidates import FEATURES, KINDS, Span, candidate_spans,
 from dewpoint.llm.pii_examples import invented_examples
 
 _SPAN_FIELDS = {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "certain": pa.bool_()}
-_FINDINGS = "doc_id long, spans array<struct<kind: string, start: long, end: long, certain: boolean>>"
+_SPANS = "array<struct<kind: string, start: long, end: long, certain: boolean>>"
 
 # One text in this many is kept from the trees, to calibrate them.
 _CALIBRATION_SHARE = 4
@@ -86,7 +86,7 @@ class PiiModel:
             spans = pa.array(lists, pa.list_(pa.struct(_SPAN_FIELDS)))
             return {"doc_id": chunk["doc_id"], "spans": spans}
 
-        return map_chunks(documents(docs), find_in, _FINDINGS)
+        return map_chunks(documents(docs), find_in, f"doc_id long, spans {_SPANS}")
 
     def redact(self, docs: DataFrame) -> DataFrame:
         """The documents with all their columns, and a tag such as `[EMAIL]` for what `find` finds.

@@ -82,7 +82,8 @@ def _name_substrings(symbols: np.ndarray, seeds: np.ndarray, ranked: np.ndarray)
 
 def _induce(symbols: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     """Order the larger suffixes by the sorted `seeds`, then the smaller ones by the larger."""
-    kinds = np.bincount(2 * symbols.astype(np.int64) + smaller, minlength=2 * int(symbols.max()) + 2)
+    alphabet = int(symbols.max()) + 1
+    kinds = np.bincount(2 * symbols.astype(np.int64) + smaller, minlength=2 * alphabet)
     for_smaller = np.repeat(np.arange(len(kinds)) % 2 == 1, kinds)
     buckets = bounds_of(kinds)[::2]
 

@@ -116,7 +116,7 @@ def near_duplicate_classes(texts: Texts, threshold: float = 0.8) -> dict[int, in
         for shingle in counts:
             holders[shingle].append(doc_id)
     classes = {doc_id: doc_id for doc_id in texts}
-    for a, b in {pair for ids in set(map(tuple, holders.values())) for pair in combinations(ids, 2)}:
+    for a, b in {pair for ids in holders.values() for pair in combinations(ids, 2)}:
         low, high = sorted((classes[a], classes[b]))
         if low != high and probability_jaccard(shingles[a], shingles[b]) >= threshold - 1e-9:
             classes = {doc_id: low if now == high else now for doc_id, now in classes.items()}
