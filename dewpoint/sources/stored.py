@@ -6,10 +6,11 @@ which streaming query has filled it, and refuses any other.
 
 import hashlib
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import islice
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dewpoint.sources.files import Folder
@@ -20,6 +21,8 @@ HISTORY_BATCH = -1
 # Batch numbers are also filed in a tree of empty folders, with 32 entries to a folder.
 _INDEX_SHIFTS = (20, 15, 10, 5, 0)
 
+_RUNNING_QUERY = "sql.streaming.queryId"
+
 
 def store(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a table into a new or empty folder, and return the stored rows."""
@@ -71,12 +74,23 @@ def check_unstreamed(folder: Folder) -> None:
 
 def claim_for_query(folder: Folder) -> None:
     """Within a micro-batch, tie the folder to the running query, or check that it is tied so."""
-    query_id = folder.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    query_id = folder.spark.sparkContext.getLocalProperty(_RUNNING_QUERY)
     if query_id and not (folder / "_query" / query_id).exists():
         check_unstreamed(folder)
         (folder / "_query" / query_id).create()
 
 
+@contextmanager
+def own_numbering(spark: SparkSession) -> Iterator[None]:
+    """A block whose writes are not numbered by the micro-batch that it may be running in."""
+    query_id = spark.sparkContext.getLocalProperty(_RUNNING_QUERY)
+    spark.sparkContext.setLocalProperty(_RUNNING_QUERY, None)
+    try:
+        yield
+    finally:
+        spark.sparkContext.setLocalProperty(_RUNNING_QUERY, query_id)
+
+
 def batch_name(batch: int) -> str:
     """Name of the folder that holds one numbered write; Spark reads it as the column `batch`."""
     return f"batch={batch}"

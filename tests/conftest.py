@@ -1,4 +1,5 @@
 import os
+import threading
 from pathlib import Path
 
 import pytest
@@ -8,6 +9,8 @@ from dewpoint.session import build_session, single_machine_settings
 from dewpoint.sources.files import Folder
 from tests import samples
 
+MAX_LOSSES = 40
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -58,3 +61,21 @@ def both_forms(request, monkeypatch) -> None:
     """Run a test once as it is, and once with the steps that large inputs take."""
     if request.param == "split":
         samples.pretend_large(monkeypatch)
+
+
+@pytest.fixture
+def losses(spark):
+    """Again and again, make Spark forget all shuffle output, as it does when an executor dies."""
+    environment, finished = spark._jsc.sc().env(), threading.Event()
+
+    def lose():
+        for _ in range(MAX_LOSSES):
+            if finished.wait(0.3):
+                return
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    saboteur = threading.Thread(target=lose)
+    saboteur.start()
+    yield
+    finished.set()
+    saboteur.join()

@@ -1,7 +1,5 @@
 """State that the streaming jobs carry from one delivery to the next, and across a failure."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -240,8 +238,7 @@ def test_held_readings_are_released_once_when_their_type_is_listed(spark, folder
     def append_then_edit(rows, batch):
         """The edit falls between the first attempt at a batch and its repeat."""
         named.append(rows, batch)
-        with ThreadPoolExecutor(1) as editor:
-            editor.submit(dimension.upsert, frame(spark, schemas.DEVICE_TYPES, [(7, "g")])).result()
+        dimension.upsert(frame(spark, schemas.DEVICE_TYPES, [(7, "g")]))
 
     def job(publish):
         return unlisted.hold_unlisted(replay.stream(), dimension, publish, folder / "state")
