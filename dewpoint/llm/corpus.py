@@ -1,12 +1,14 @@
 """How a table of documents is read, and how its texts reach Python in chunks of bounded size."""
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dewpoint.llm.arrays import run_bounds
@@ -26,18 +28,20 @@ def documents(docs: DataFrame, *columns: str) -> DataFrame:
     that repeat a `doc_id` are one document, and the row with the greatest text stands for it.
     Only the ids are shuffled to find that out, unless some do repeat.
     """
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *columns)
+    others = list(map(_column, columns))
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *others)
     rows = rows.where(F.col("doc_id").isNotNull())
     if rows.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty():
         return rows
-    greatest = F.max(F.struct("text", *columns)).alias("row")
+    row = F.struct("text", *others)
+    greatest = F.max_by(row, F.struct("text", F.to_json(row))).alias("row")
     return rows.groupBy("doc_id").agg(greatest).select("doc_id", "row.*")
 
 
 def whole_documents(docs: DataFrame) -> DataFrame:
     """`documents` with all columns in their order, for operators that pass documents on."""
     others = [name for name in docs.columns if name not in ("doc_id", "text")]
-    return documents(docs, *others).select(*docs.columns)
+    return documents(docs, *others).select(*map(_column, docs.columns))
 
 
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
@@ -71,3 +75,17 @@ def map_chunks(
     return docs.mapInArrow(
         lambda batches: (pa.record_batch(function(chunk)) for chunk in chunks(batches)), schema
     )
+
+
+def broadcast_object(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object together with its class, of which executors have no copy."""
+
+    class WithClass:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(WithClass())
+
+
+def _column(name: str) -> Column:
+    return F.col("`" + name.replace("`", "``") + "`")

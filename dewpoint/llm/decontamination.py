@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dewpoint.llm.arrays import ranges, row_sums, run_bounds
-from dewpoint.llm.corpus import documents, map_chunks, without_documents
+from dewpoint.llm.corpus import broadcast_object, documents, map_chunks, without_documents
 from dewpoint.llm.tiling import Tile, greedy_tiles
 from dewpoint.llm.words import Words
 from dewpoint.sources.scratch import scratch_table
@@ -89,11 +89,10 @@ def find_leaks(docs: DataFrame, items: DataFrame, matching: Matching = Matching(
     fewer tokens than a tile, matches nothing. Texts of any length are read whole, and an empty
     table gives no rows.
     """
-    docs, context = documents(docs), docs.sparkSession.sparkContext
-    passes = [
-        map_chunks(docs, partial(_leaks, items=context.broadcast(block), matching=matching), _LEAKS)
-        for block in _blocks(items, matching)
-    ]
+    docs, passes = documents(docs), []
+    for block in _blocks(items, matching):
+        shared = broadcast_object(docs.sparkSession, block)
+        passes.append(map_chunks(docs, partial(_leaks, items=shared, matching=matching), _LEAKS))
     return reduce(DataFrame.union, passes)
 
 

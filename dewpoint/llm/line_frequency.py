@@ -80,15 +80,14 @@ def remove_boilerplate(
 ) -> DataFrame:
     """The documents that `judge_documents` keeps, with all columns, less their boilerplate."""
     verdicts = judge_documents(docs, rules, host).where("kept")
-    docs = whole_documents(docs)
+    rows = whole_documents(docs).select("doc_id", F.struct("*").alias("row"))
 
     def remaining(lines: Column) -> Column:
-        numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), verdicts.removed_lines)
+        numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed_lines")
         return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
 
-    text = apply_once(F.split(docs.text, "\n"), remaining).alias("text")
-    columns = [text if name == "text" else docs[name] for name in docs.columns]
-    return docs.join(verdicts, "doc_id").select(*columns)
+    cleaned = F.col("row").withField("text", apply_once(F.split("row.text", "\n"), remaining))
+    return rows.join(verdicts, "doc_id").select(cleaned.alias("row")).select("row.*")
 
 
 def _boilerplate(profiles: DataFrame, lines: DataFrame, rules: LineRules) -> DataFrame:

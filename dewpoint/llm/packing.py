@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dewpoint.llm.arrays import bounds_of
-from dewpoint.llm.corpus import chunks, documents
+from dewpoint.llm.corpus import broadcast_object, chunks, documents
 from dewpoint.llm.tokenizing import ID_TYPE, Encoder
 from dewpoint.operators.lookup import lookup
 from dewpoint.sources.scratch import scratch_table
@@ -40,7 +40,7 @@ def pack_documents(
     """
     if sequence_length < 1:
         raise ValueError("a sequence needs at least one token")
-    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(tokenizer_file))
+    encoder = broadcast_object(docs.sparkSession, Encoder(tokenizer_file))
     tokenise = partial(_tokenise, encoder=encoder, end_id=end_id)
     tokenised = scratch_table(documents(docs).mapInArrow(tokenise, _TOKENISED))
     return _cut(_with_global_offsets(tokenised), sequence_length)

@@ -27,7 +27,7 @@ from dewpoint.sources.scratch import temporary_tables
 
 _FEATURE_BITS = 18
 _PENALTY = 0.02
-_MAX_EM_ROUNDS = 200
+_MAX_EM_STEPS = 200
 
 # What a byte counts as in the shape of a word: a capital, another letter, a digit or itself.
 _SMALL_LETTERS = string.ascii_lowercase.encode() + bytes(range(0x80, 0x100))
@@ -49,7 +49,7 @@ class LabelModel:
         """Estimate the model from how many documents have each row of `votes`."""
         cast = np.eye(3)[votes]
         good = 0.25 ** (votes == BAD).sum(axis=1)
-        for _ in range(_MAX_EM_ROUNDS):
+        for _ in range(_MAX_EM_STEPS):
             mass = np.stack((1 - good, good)) * counts
             # Without evidence, a labeller is taken to be right more often than wrong.
             tallies = np.einsum("tp,plv->tlv", mass, cast) + 0.5 + np.eye(3)[[BAD, GOOD], None]

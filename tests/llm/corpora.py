@@ -69,5 +69,5 @@ ODD_TEXTS: Texts = {
 def odd_table(spark: SparkSession, texts: Texts = ODD_TEXTS) -> DataFrame:
     """The texts with extra columns, among repeated rows and ids and a row without an id."""
     noise = [(4, texts[4]), (4, "A lesser text"), (4, None), (0, None), (None, prose(2))]
-    extras = {name: F.lit(name) for name in CLASHING_NAMES}
+    extras = {name: F.lit(name) for name in CLASHING_NAMES} | {"row.text": F.expr("map(1, 2)")}
     return table(spark, [*texts.items(), *noise]).withColumns(extras)

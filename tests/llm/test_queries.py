@@ -61,7 +61,7 @@ def test_personal_data_digests(spark, data_dir, texts):
         assert set(listed) <= set(row.spans.split(","))
 
 
-def test_dedup_digests(spark, data_dir, texts):
+def test_dedup_digests_while_shuffle_output_is_lost(spark, data_dir, texts, losses):
     for query, rows in (
         (queries.suffix_dedup_digests, brute_force.without_seen_bytes(texts, 50)),
         (queries.substring_dedup_digests, brute_force.without_repeated_windows(texts, 35)),
@@ -69,7 +69,7 @@ def test_dedup_digests(spark, data_dir, texts):
         assert_rows(query(spark, data_dir), [(*counts, sha256(kept)) for *counts, kept in rows])
 
 
-def test_near_duplicates(spark, data_dir, texts):
+def test_near_duplicates_while_shuffle_output_is_lost(spark, data_dir, texts, losses):
     classes = queries.near_duplicates(spark, data_dir).drop("kept")
     assert_rows(classes, brute_force.near_duplicate_classes(texts).items())
 
