@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dewpoint import plans, schemas
 from dewpoint.functions import clock
 from dewpoint.functions.validity import is_complete
-from dewpoint.jobs import archives, handover
+from dewpoint.jobs import archives, handover, maintenance
 from dewpoint.jobs import dimension as dimension_jobs
 from dewpoint.jobs.incremental import IncrementalSummary
 from dewpoint.operators import views
@@ -111,6 +111,13 @@ def load_history(spark: SparkSession, args: argparse.Namespace) -> None:
     handover.load_history(_source(args).read(spark), _dimension(args), readings, summaries)
 
 
+def maintain(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy the landed readings that have not expired into a new table with few files."""
+    table, successor = (ReadingTable(Folder(spark, path)) for path in (args.readings, args.target))
+    limits = args.retention_days, args.rows_per_file
+    _deliver(maintenance.maintain(table, successor, args.today, *limits), args)
+
+
 def quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
     """Split messages into the tables `accepted` and `quarantine` in a new folder."""
     archives.split_messages(_source(args).read(spark), Folder(spark, args.target))
@@ -197,6 +204,11 @@ def build_parser() -> argparse.ArgumentParser:
     options.set_defaults(window=clock.MINUTE_MS)
     options.add_argument("text")
 
+    options = command(maintain, "--readings", "--target", "--output")
+    options.add_argument("--today", required=True, type=datetime.date.fromisoformat, help="in UTC")
+    options.add_argument("--retention-days", required=True, type=int)
+    options.add_argument("--rows-per-file", type=int, default=maintenance.ROWS_PER_FILE)
+
     options = command(merge, "--readings", *dimension, "--target")
     options.add_argument("--day", required=True, type=datetime.date.fromisoformat, help="in UTC")
 

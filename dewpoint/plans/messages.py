@@ -1,18 +1,22 @@
 """Decoding, inspecting, landing and publishing JSON messages."""
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dewpoint.functions import python_examples, wire
-from dewpoint.jobs import archives
+from dewpoint.functions import clock, python_examples, wire
+from dewpoint.functions.validity import is_complete
+from dewpoint.jobs import archives, maintenance
 from dewpoint.operators import decoding
 from dewpoint.operators.user_functions import map_rows
 from dewpoint.plans.inputs import Fleet
+from dewpoint.schemas import SENSOR_READINGS
 from dewpoint.sources.channels import MessageFolder
 from dewpoint.sources.keyed import DatedTable
 from dewpoint.sources.scratch import new_scratch_folder
 from dewpoint.streaming import intake, runner
-from dewpoint.streaming.landing import LandingJob
+from dewpoint.streaming.landing import LandingJob, ReadingTable
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,6 +75,20 @@ def stream_ingest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def maintain_reading_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the readings day by day, then merge all but the dates over two days old into a copy."""
+    readings = Fleet(spark, data_dir).read("sensor_readings")
+    work = new_scratch_folder(spark, "maintenance")
+    table, successor = (ReadingTable(work / name, SENSOR_READINGS) for name in ("old", "new"))
+    arrivals = readings.select(clock.utc_date_of("received_at")).distinct()
+    days = sorted(day for (day,) in arrivals.collect())
+    for day in days:
+        load = readings.where(is_complete() & clock.is_on_day("received_at", day))
+        table.append(load, clock.day_number(day))
+    today = max(days, default=datetime.date.today())
+    return maintenance.maintain(table, successor, today, retention_days=2)
+
+
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per minute of arrival, how many streamed messages were malformed, unlisted or accepted."""
     fleet, work = Fleet(spark, data_dir), new_scratch_folder(spark, "feed-health")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from dewpoint import schemas
 from dewpoint.sources.files import Folder
 from dewpoint.sources.keyed import KeyedTable
-from dewpoint.sources.stored import newest_batches, own_numbering
+from dewpoint.sources.stored import newest_batches, unclaimed
 
 # SQL states for "no such table" in PostgreSQL, in the X/Open standard and in Derby, which also
 # has no schema for a user until their first table.
@@ -65,7 +65,7 @@ class ParquetDimension:
         if not self._is_editable(spark):
             raise ValueError(f"{self.path} was not created as an editable dimension")
         table = self._table(spark)
-        with own_numbering(spark):
+        with unclaimed(spark):
             table.upsert(_declared(names), next(newest_batches(table.folder)) + 1)
         self.refresh(spark)
 

@@ -19,6 +19,10 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        return posixpath.basename(self.path.rstrip("/"))
+
     def exists(self) -> bool:
         file_system, path = self._resolve()
         return file_system.exists(path)

@@ -80,9 +80,15 @@ def claim_for_query(folder: Folder) -> None:
         (folder / "_query" / query_id).create()
 
 
+def pass_on_query(folder: Folder, successor: Folder) -> None:
+    """Let the query that has filled `folder` continue in `successor`."""
+    for query_id in (folder / "_query").children():
+        (successor / "_query" / query_id).create()
+
+
 @contextmanager
-def own_numbering(spark: SparkSession) -> Iterator[None]:
-    """A block whose writes are not numbered by the micro-batch that it may be running in."""
+def unclaimed(spark: SparkSession) -> Iterator[None]:
+    """Suspend `claim_for_query`, inside a claimed folder or for batches numbered otherwise."""
     query_id = spark.sparkContext.getLocalProperty(_RUNNING_QUERY)
     spark.sparkContext.setLocalProperty(_RUNNING_QUERY, None)
     try:
@@ -108,8 +114,9 @@ def write_by_date(rows: DataFrame, folder: Folder, place: Callable[[Folder, Fold
     claim_for_query(folder)
     with folder.temporary_child() as pending:
         rows.write.partitionBy("event_date").parquet(pending.path, "append")
-        for name in pending.children():
-            place(pending / name, folder / name)
+        with unclaimed(folder.spark):
+            for name in pending.children():
+                place(pending / name, folder / name)
 
 
 def adopt_batch(files: Folder, folder: Folder, batch: int) -> None:

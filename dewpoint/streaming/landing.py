@@ -16,18 +16,19 @@ from dewpoint.streaming.message_job import MessageJob
 
 @dataclass(frozen=True)
 class ReadingTable:
-    """Each valid message exactly once, however late, divided by `event_date`."""
+    """Readings, however late, divided by `event_date`."""
 
     folder: Folder
+    schema: str = schemas.DECODED_READINGS
 
     def load_history(self, messages: DataFrame) -> None:
         """Fill a new table before its stream starts. Only the same messages may be loaded again."""
-        stored.claim_for_input(self.folder, [messages.select("message_id", "payload")])
-        self.append(messages, stored.HISTORY_BATCH)
+        needed = messages.select("message_id", "payload")
+        stored.claim_for_input(self.folder, [needed])
+        self.append(decode_readings(needed), stored.HISTORY_BATCH)
 
-    def append(self, messages: DataFrame, batch: int) -> None:
-        """Add the valid messages as `batch` to each date that does not have that batch yet."""
-        readings = decode_readings(messages.select("message_id", "payload"))
+    def append(self, readings: DataFrame, batch: int) -> None:
+        """Add the readings as `batch` to each date that does not have that batch yet."""
         dated = readings.withColumn("event_date", clock.utc_date("event_time"))
         stored.write_by_date(dated, self.folder, partial(stored.adopt_batch, batch=batch))
 
@@ -41,13 +42,12 @@ class ReadingTable:
 
     def _read_numbered(self) -> DataFrame:
         parts = [self.folder] if self.folder.children() else []
-        schema = f"{schemas.DECODED_READINGS}, event_date date"
-        return stored.read_batches(self.folder, parts, schema)
+        return stored.read_batches(self.folder, parts, f"{self.schema}, event_date date")
 
 
 @dataclass(frozen=True)
 class LandingJob(MessageJob):
-    """Appends the stream to the `ReadingTable` at `target`."""
+    """Appends each valid message exactly once to the `ReadingTable` at `target`."""
 
     target: str
     checkpoint: str
@@ -57,8 +57,8 @@ class LandingJob(MessageJob):
         return ReadingTable(Folder(spark, self.target))
 
     def _writer(self, spark: SparkSession, messages: DataFrame) -> DataStreamWriter:
-        needed = messages.select("message_id", "payload")
-        return needed.writeStream.foreachBatch(self.table(spark).append)
+        readings = decode_readings(messages.select("message_id", "payload"))
+        return readings.writeStream.foreachBatch(self.table(spark).append)
 
     def _output_folders(self, spark: SparkSession) -> list[Folder]:
         return [self.table(spark).folder]

@@ -57,11 +57,17 @@ def test_backfill_and_quarantine(run, stored):
 
 
 def test_ingest_resumes_without_losing_or_repeating_a_message(run, stored):
-    ingest = "ingest --source @/events --target @/out --checkpoint @/progress --until caught-up"
-    run(f"{ingest} --start-position earliest")
-    run("publish --readings @/sensor_readings.parquet --sink @/events")
-    run(ingest)
-    assert_rows(stored("out").select("temperature"), [(20.0,), (22.0,), (0.0,)] * 2)
+    ingest = "ingest --source @/events --checkpoint @/progress --until caught-up"
+    more, landed = "publish --readings @/sensor_readings.parquet --sink @/events", [20.0, 22.0, 0.0]
+    run(f"{ingest} --target @/out --start-position earliest")
+    run(more)
+    run(f"{ingest} --target @/out")
+    assert_rows(stored("out").select("temperature"), zip(landed * 2))
+
+    run("maintain --readings @/out --target @/merged --today 2026-06-20 --retention-days 1")
+    run(more)
+    run(f"{ingest} --target @/merged")
+    assert_rows(stored("merged").select("temperature"), zip(landed * 3))
 
 
 def test_dashboard_shows_open_windows_and_refuses_another_checkpoint(run, stored):

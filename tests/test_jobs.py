@@ -7,12 +7,18 @@ import pytest
 
 from dewpoint import schemas
 from dewpoint.functions.clock import DAY_MS
+from dewpoint.functions.validity import is_complete
 from dewpoint.jobs import archives
 from dewpoint.jobs.dimension import bootstrap, standard_device_types
 from dewpoint.jobs.incremental import IncrementalSummary
+from dewpoint.jobs.maintenance import maintain
+from dewpoint.plans.inputs import Fleet
+from dewpoint.plans.messages import maintain_reading_table
+from dewpoint.sources import stored
 from dewpoint.sources.channels import MessageFolder
 from dewpoint.sources.dimension import ParquetDimension
 from dewpoint.sources.keyed import KeyedTable
+from dewpoint.streaming.landing import ReadingTable
 from tests.comparing import assert_rows, instant
 from tests.samples import NAN, T0, frame, message
 
@@ -116,3 +122,35 @@ def test_expiring_old_snapshots_loses_no_earlier_load(spark, folder, tmp_path):
     shutil.rmtree(tmp_path / "summaries" / (folder / "summaries").children()[0])
     table.load(frame(spark, NAMED, [("a", T0, 5.0, 5.0)]), datetime.date(2030, 1, 1))
     assert_rows(table.read().drop("last_load"), [(instant(T0), "a", 4, 2.0, 1.0, 4)])
+
+
+def test_maintenance_keeps_every_unexpired_reading_once(spark, folder, monkeypatch):
+    table, successor = (ReadingTable(folder / name, schemas.READING_MESSAGE) for name in "ab")
+    readings = [(1, day * DAY_MS, NAN, 1.0) for day in (7, 8, 8, 11)]
+    for batch in range(3):
+        table.append(frame(spark, table.schema, readings).coalesce(1), batch)
+    today, adopt = datetime.date(1970, 1, 11), stored.adopt_batch
+
+    def adopt_and_fail(files, day, batch):
+        adopt(files, day, batch)
+        raise OSError("interrupted")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="interrupted"):
+        patch.setattr(stored, "adopt_batch", adopt_and_fail)
+        maintain(table, successor, today, retention_days=2)
+    for _ in range(2):
+        report = maintain(table, successor, today, retention_days=2).drop("event_date")
+        assert_rows(report, [(True, 3, 0, 3, 0), (False, 6, 6, 3, 1), (False, 3, 3, 3, 1)])
+    assert_rows(successor.read().drop("event_date"), readings[1:] * 3)
+    with pytest.raises(ValueError, match="other input"):
+        maintain(table, successor, today, retention_days=1)
+
+
+@pytest.mark.parametrize("fleet", ["awkward", "empty"])
+def test_the_maintenance_plan_accounts_for_every_reading(spark, fleets, fleet):
+    report = maintain_reading_table(spark, fleets[fleet]).collect()
+    usable = Fleet(spark, fleets[fleet]).readings(is_complete()).count()
+    assert sum(row.readings_before for row in report) == usable
+    for row in report:
+        expected = (0, 0) if row.expired else (row.readings_before, 1)
+        assert (row.readings_after, row.files_after) == expected

@@ -78,6 +78,7 @@ def test_only_plans_without_a_single_right_answer_lack_sql():
         "climate_clusters",
         "event_time_columns",
         "impute_missing_humidity",
+        "maintain_reading_table",
         "publish_readings",
         "stratified_reading_sample",
         "stream_approx_median",
