@@ -7,16 +7,17 @@ fits one task.
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from dewpoint.llm.arrays import combine, mix, ranges, run_bounds
+from dewpoint.llm.arrays import bounds_of, combine, mix, ranges, run_bounds
 from dewpoint.llm.corpus import chunks
 
-BLOCKS = "bucket int, block binary"
+BLOCKS = "bucket int, size long, block binary"
 
 # Sorting this many records takes about a hundred megabytes.
 BUCKET_RECORDS = 1 << 20
@@ -32,37 +33,80 @@ def records(**fields: np.ndarray) -> np.ndarray:
 
 
 def bucket_count(spark: SparkSession, amount: int, per_bucket: int = BUCKET_RECORDS) -> int:
-    """Enough buckets for `amount`, and several for each shuffle partition to even these out."""
-    return max(3 * int(spark.conf.get("spark.sql.shuffle.partitions")), -(-amount // per_bucket))
+    """Enough buckets for `amount`, and at least a few for each core."""
+    return max(3 * spark.sparkContext.defaultParallelism, -(-amount // per_bucket))
 
 
-def pack(table: np.ndarray, hashes: np.ndarray, buckets: int) -> pa.Table:
-    """Rows of `BLOCKS` that hold the records, each in the bucket that its hash selects.
+@dataclass(frozen=True)
+class Exchange:
+    """Brings records of one `dtype` together by hash.
 
-    A block lists the first bytes of all its records, then the second bytes, and so on. Shuffle
-    compression then removes the bytes that hardly vary, such as the high ones of ids.
+    No task divides its records more than `fan_out` ways, or its blocks would become tiny. With more
+    buckets than that, records get there in several hops, one digit of the bucket's number each.
     """
-    targets = (hashes % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-    order = np.argsort(targets, kind="stable")
-    targets, matrix = targets[order], table.take(order).view(np.uint8).reshape(-1, table.itemsize)
-    bounds = run_bounds(targets)
-    blocks = [matrix[start:end].tobytes("F") for start, end in pairwise(bounds.tolist())]
-    numbers = targets[bounds[:-1]].astype(np.int32)
-    return pa.table({"bucket": numbers, "block": pa.array(blocks, pa.binary())})
+
+    dtype: np.dtype
+    buckets: int
+    fan_out: int = 4096
+
+    def pack(self, table: np.ndarray, hashes: np.ndarray) -> pa.Table:
+        """Rows of `BLOCKS` that send each record towards the bucket that its hash selects."""
+        parcels = np.empty(len(table), self._parcel)
+        parcels["record"], parcels["bucket"] = table, (hashes >> 32) * self.buckets >> 32
+        return _pack_hop(parcels, self._strides[0])
+
+    def per_bucket(
+        self, blocks: DataFrame, function: Callable[[np.ndarray], pa.Table], schema: str
+    ) -> DataFrame:
+        """Apply `function` to the records of each bucket, which come in no particular order."""
+        for stride in self._strides[1:]:
+            blocks = _unpacked(blocks, self._parcel, partial(_pack_hop, stride=stride), BLOCKS)
+        return _unpacked(blocks, self._parcel, lambda parcels: function(parcels["record"]), schema)
+
+    @property
+    def _parcel(self) -> np.dtype:
+        return np.dtype([("record", self.dtype), ("bucket", np.min_scalar_type(self.buckets))])
+
+    @property
+    def _strides(self) -> list[int]:
+        strides = [1]
+        while strides[0] * self.fan_out < self.buckets:
+            strides.insert(0, strides[0] * self.fan_out)
+        return strides
 
 
-def per_bucket(
+def _pack_hop(parcels: np.ndarray, stride: int) -> pa.Table:
+    """Send the parcels for each run of `stride` buckets to one of them, drawn by their content.
+
+    A block lists the changes in its parcels' first bytes, then those in the second bytes, and so
+    on. Compression then leaves little of ids, positions and the part of a key that is its bucket.
+    """
+    drawn = int(mix(parcels["bucket"].astype(np.uint64)).sum()) % stride
+    parcels = parcels.take(np.argsort(parcels["bucket"], kind="stable"))
+    runs = (parcels["bucket"] // stride).astype(np.int32)
+    bounds, matrix = run_bounds(runs), parcels.view(np.uint8).reshape(-1, parcels.itemsize)
+    changes, codec = np.diff(matrix, axis=0, prepend=np.uint8(0)), pa.Codec("zstd")
+    changes[bounds[:-1]] = matrix[bounds[:-1]]
+    blocks = [
+        codec.compress(changes[start:end].T.copy(), asbytes=True)
+        for start, end in pairwise(bounds.tolist())
+    ]
+    targets = runs[bounds[:-1]] * stride + drawn
+    return pa.table(
+        {"bucket": targets, "size": np.diff(bounds), "block": pa.array(blocks, pa.binary())}
+    )
+
+
+def _unpacked(
     blocks: DataFrame, dtype: np.dtype, function: Callable[[np.ndarray], pa.Table], schema: str
 ) -> DataFrame:
-    """Apply `function` to the records of each bucket, which come in no particular order."""
-
     def unpack_and_apply(group: pa.Table) -> pa.Table:
-        planes = [
-            np.frombuffer(block.as_buffer(), np.uint8).reshape(dtype.itemsize, -1).T
-            for block in group["block"]
-        ]
-        matrix = np.empty((sum(map(len, planes)), dtype.itemsize), np.uint8)
-        return function(np.concatenate(planes, out=matrix).view(dtype).ravel())
+        bounds, codec = bounds_of(group["size"].to_numpy()), pa.Codec("zstd")
+        matrix = np.empty((bounds[-1], dtype.itemsize), np.uint8)
+        for block, rows in zip(group["block"], np.split(matrix, bounds[1:-1])):
+            changes = np.frombuffer(codec.decompress(block.as_buffer(), rows.size), np.uint8)
+            rows[:] = changes.reshape(dtype.itemsize, -1).cumsum(axis=1, dtype=np.uint8).T
+        return function(matrix.view(dtype).ravel())
 
     return blocks.groupBy("bucket").applyInArrow(unpack_and_apply, schema)
 
@@ -96,7 +140,7 @@ class RepeatFinder:
     """Finds the occurrences whose fingerprint occurs more than once in the whole corpus.
 
     An occurrence is a record with a `doc_id`, a `position` that is unique in that document, and a
-    fingerprint: the hash `key`, which an optional field `check` extends to 128 bits.
+    fingerprint: the hash `key`, which an optional field `check` extends while repeats are sought.
     """
 
     dtype: np.dtype
@@ -117,7 +161,7 @@ class RepeatFinder:
         marked["surplus"][surplus] = True
         hashes = occurrences["key"].copy()
         hashes[surplus] = combine(mix(marked["doc_id"][surplus]), marked["position"][surplus])
-        return pack(marked, hashes, self.buckets)
+        return self._exchange.pack(marked, hashes)
 
     def repeated(self, sent: DataFrame) -> DataFrame:
         """The repeated ones among all occurrences sent, packed for `per_document`."""
@@ -127,9 +171,11 @@ class RepeatFinder:
             keep = occurrences["surplus"].copy()
             keep[order[np.repeat(sizes > 1, sizes)]] = True
             kept = occurrences.compress(keep)
-            return pack(kept, mix(kept["doc_id"]), self.buckets)
+            for spent in {"surplus", "check"} & set(kept.dtype.names):
+                kept[spent] = 0
+            return self._exchange.pack(kept, mix(kept["doc_id"]))
 
-        return per_bucket(sent, self._marked, keep_repeated, BLOCKS)
+        return self._exchange.per_bucket(sent, keep_repeated, BLOCKS)
 
     def per_document(
         self, repeated: DataFrame, function: Callable[[np.ndarray], pa.Table], schema: str
@@ -140,11 +186,11 @@ class RepeatFinder:
             _, rank = np.unique(occurrences["doc_id"], return_inverse=True)
             return function(occurrences.take(np.argsort(rank << 32 | occurrences["position"])))
 
-        return per_bucket(repeated, self._marked, in_reading_order, schema)
+        return self._exchange.per_bucket(repeated, in_reading_order, schema)
 
     @property
-    def _marked(self) -> np.dtype:
-        return np.dtype([*self.dtype.descr, ("surplus", bool)])
+    def _exchange(self) -> Exchange:
+        return Exchange(np.dtype([*self.dtype.descr, ("surplus", bool)]), self.buckets)
 
 
 def _group(occurrences: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

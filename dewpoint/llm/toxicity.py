@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from dewpoint.llm.arrays import combine, mix, row_numbers, row_sums, run_bounds
 from dewpoint.llm.corpus import documents, map_chunks, text_bytes
-from dewpoint.llm.exchange import bucket_count, pack, per_bucket, records, scatter
+from dewpoint.llm.exchange import Exchange, bucket_count, records, scatter
 from dewpoint.llm.logistic import Calibration
 from dewpoint.llm.words import BYTES_PER_WORD, Words, hash_slices
 from dewpoint.operators.lookup import lookup, split_join
@@ -86,9 +86,10 @@ def _train(
 ) -> DataFrame:
     """`key, weight` of all terms that add to the log-likelihood ratio of some word pair."""
     buckets = bucket_count(examples.sparkSession, text_bytes(examples) // BYTES_PER_WORD)
-    sent = scatter(examples, _labelled_pairs, partial(_send_pairs, buckets=buckets))
+    exchange = Exchange(_PAIR, buckets)
+    sent = scatter(examples, _labelled_pairs, partial(_send_pairs, exchange=exchange))
     tally = partial(_tally, min_count=smoothing.min_count)
-    tallies = stored(per_bucket(sent, _PAIR, tally, "context long, event long, n0 long, n1 long"))
+    tallies = stored(exchange.per_bucket(sent, tally, "context long, event long, n0 long, n1 long"))
 
     successors = tallies.where(F.col("event") == _ANY)
     continuations = _summed(tallies.where(F.col("context") == _ANY), "event")
@@ -114,7 +115,8 @@ def _distinct_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
     """Row, previous word and word of each text's distinct pairs; 0 precedes the first word."""
     words = Words.folded(texts)
     hashes, rows = words.hashes, row_numbers(words.counts)
-    stems = hash_slices(words.data, words.starts, np.minimum(words.ends, words.starts + _STEM_BYTES))
+    stem_ends = np.minimum(words.ends, words.starts + _STEM_BYTES)
+    stems = hash_slices(words.data, words.starts, stem_ends)
     ids = (stems >> 64 - _HASH_BITS << _HASH_BITS | hashes >> 64 - _HASH_BITS).view(np.int64)
     previous = np.roll(hashes.astype(np.uint32), 1)
     previous[run_bounds(rows)[:-1]] = 0
@@ -138,9 +140,9 @@ def _add_up(pairs: np.ndarray) -> np.ndarray:
     return sums
 
 
-def _send_pairs(pairs: np.ndarray, buckets: int) -> pa.Table:
+def _send_pairs(pairs: np.ndarray, exchange: Exchange) -> pa.Table:
     sums = _add_up(pairs)
-    return pack(sums, combine(mix(sums["word"]), sums["previous"]), buckets)
+    return exchange.pack(sums, combine(mix(sums["word"]), sums["previous"]))
 
 
 def _tally(sent: np.ndarray, min_count: int) -> pa.Table:
