@@ -8,7 +8,7 @@ stays at home; equal segments are indexed once.
 """
 
 from collections.abc import Callable
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -33,11 +33,14 @@ _CELLS_PER_SHARD = 4
 _NOBODY = np.iinfo(np.int64).max
 
 
-def remove_seen_bytes(docs: DataFrame, window: int = 50, shard_bytes: int = 1 << 20) -> DataFrame:
+def remove_seen_bytes(
+    docs: DataFrame, window: int = 50, shard_bytes: int = 1 << 20, waves: int = 2
+) -> DataFrame:
     """Remove each byte covered by `window` bytes that also start in a document of smaller id.
 
     Texts are UTF-8, matches never cross documents, and all windows are judged on the input. A
-    shard holds about `shard_bytes` of text and needs some 80 times that in memory.
+    shard holds about `shard_bytes` of text and needs some 80 times that in memory. The shards are
+    searched in several `waves`, so that only one wave's shuffle files take up disk at a time.
 
     Returns one row per document (see `corpus.documents`): `doc_id`, `n_bytes`, `n_removed`, the
     maximal removed `spans`, and the `kept` bytes, which may be cut inside a character. A null text
@@ -49,15 +52,12 @@ def remove_seen_bytes(docs: DataFrame, window: int = 50, shard_bytes: int = 1 <<
     with temporary_tables(docs.sparkSession) as stored:
         segments = _shared_segments(docs, window, stored)
         segments, shards = _balanced(segments, window, shard_bytes, stored)
-        segments = segments.withColumn("digest", F.xxhash64("bytes"))
-        verdicts = (
-            segments.groupBy("anchor", "bytes")
-            .agg(F.min("doc_id").alias("owner"))
-            .withColumn("digest", F.xxhash64("bytes"))
-            .groupBy(F.pmod("anchor", F.lit(shards)).alias("shard"))
-            .applyInArrow(lambda shard: _search_shard(shard, window), _VERDICTS)
-        )
-        spans = scratch_table(_removed_spans(segments, stored(verdicts)))
+        sharded = segments.withColumn("shard", F.pmod("anchor", F.lit(shards)))
+        verdicts = [
+            stored(_search(sharded.where(F.col("shard") % waves == wave), window))
+            for wave in range(waves)
+        ]
+        spans = scratch_table(_removed_spans(segments, reduce(DataFrame.union, verdicts)))
     schema = f"doc_id long, n_bytes long, n_removed long, spans {SPANS}, kept binary"
     return map_chunks(with_spans(docs, spans), _cut_out, schema)
 
@@ -164,6 +164,16 @@ def _balanced(
     return balanced, bucket_count(spark, total or 0, shard_segments)
 
 
+def _search(segments: DataFrame, window: int) -> DataFrame:
+    return (
+        segments.groupBy("shard", "anchor", "bytes")
+        .agg(F.min("doc_id").alias("owner"))
+        .withColumn("digest", F.xxhash64("bytes"))
+        .groupBy("shard")
+        .applyInArrow(lambda shard: _search_shard(shard, window), _VERDICTS)
+    )
+
+
 def _search_shard(shard: pa.Table, window: int) -> pa.Table:
     """For each distinct segment, the part that a document before its first `owner` has.
 
@@ -194,9 +204,9 @@ def _search_shard(shard: pa.Table, window: int) -> pa.Table:
 
 def _removed_spans(segments: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Take the verdicts back to all occurrences. Only its first owner can keep any of a segment."""
-    places = segments.withColumn("size", F.length("bytes")).drop("bytes")
+    places = segments.selectExpr("*", "xxhash64(bytes) AS digest", "length(bytes) AS size")
     later = F.col("doc_id") > F.col("owner")
-    removed = split_join(places, verdicts, ["anchor", "digest"]).select(
+    removed = split_join(places.drop("bytes"), verdicts, ["anchor", "digest"]).select(
         "doc_id",
         (F.col("position") + F.when(later, 0).otherwise(F.col("seen_from"))).alias("start"),
         (F.col("position") + F.when(later, F.col("size")).otherwise(F.col("seen_to"))).alias("end"),
