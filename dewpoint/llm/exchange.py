@@ -5,6 +5,7 @@ Spark groups those values by bucket. The number of buckets follows the input, so
 fits one task.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -69,10 +70,10 @@ class Exchange:
 
     @property
     def _strides(self) -> list[int]:
-        strides = [1]
-        while strides[0] * self.fan_out < self.buckets:
-            strides.insert(0, strides[0] * self.fan_out)
-        return strides
+        """How many buckets still travel together after each hop; all hops divide equally."""
+        hops = max(1, math.ceil(math.log2(self.buckets) / math.log2(self.fan_out)))
+        base = math.ceil(self.buckets ** (1 / hops))
+        return [base**digits for digits in reversed(range(hops))]
 
 
 def _pack_hop(parcels: np.ndarray, stride: int) -> pa.Table:

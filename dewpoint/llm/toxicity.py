@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dewpoint.llm.arrays import combine, mix, row_numbers, row_sums, run_bounds
-from dewpoint.llm.corpus import documents, map_chunks, text_bytes
+from dewpoint.llm.corpus import documents, map_chunks
 from dewpoint.llm.exchange import Exchange, bucket_count, records, scatter
 from dewpoint.llm.logistic import Calibration
 from dewpoint.llm.words import BYTES_PER_WORD, Words, hash_slices
@@ -74,7 +74,7 @@ def score_toxicity(
     known = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
     with temporary_tables(docs.sparkSession) as stored:
         known = stored(known)
-        weights = _train(lookup(docs, known, ["doc_id"]), smoothing, stored)
+        weights = _train(docs, known, smoothing, stored)
         ratios = scratch_table(_log_ratios(docs, weights, prior_pairs))
         calibration = _calibrate(ratios.join(known, "doc_id"))
     log_odds = calibration.slope * F.col("log_ratio") + calibration.intercept
@@ -82,11 +82,16 @@ def score_toxicity(
 
 
 def _train(
-    examples: DataFrame, smoothing: Smoothing, stored: Callable[[DataFrame], DataFrame]
+    docs: DataFrame,
+    known: DataFrame,
+    smoothing: Smoothing,
+    stored: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """`key, weight` of all terms that add to the log-likelihood ratio of some word pair."""
-    buckets = bucket_count(examples.sparkSession, text_bytes(examples) // BYTES_PER_WORD)
-    exchange = Exchange(_PAIR, buckets)
+    sizes = lookup(docs.select("doc_id", F.octet_length("text").alias("size")), known, ["doc_id"])
+    expected = (sizes.agg(F.sum("size")).first()[0] or 0) // BYTES_PER_WORD
+    exchange = Exchange(_PAIR, bucket_count(docs.sparkSession, expected))
+    examples = lookup(docs, known, ["doc_id"])
     sent = scatter(examples, _labelled_pairs, partial(_send_pairs, exchange=exchange))
     tally = partial(_tally, min_count=smoothing.min_count)
     tallies = stored(exchange.per_bucket(sent, tally, "context long, event long, n0 long, n1 long"))
