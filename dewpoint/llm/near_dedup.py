@@ -16,7 +16,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dewpoint.llm.arrays import ranges, row_sums, run_bounds
@@ -50,7 +50,7 @@ class Similarity:
     tile_documents: int = 400
     tile_bytes: int = 2 << 20
 
-    def reached_by(self, similarities: np.ndarray | float) -> np.ndarray | bool:
+    def reached_by(self, similarities: Column | np.ndarray | float) -> Column | np.ndarray | bool:
         """Whether each similarity makes a link."""
         return similarities >= self.threshold - _ROUNDING
 
@@ -161,12 +161,22 @@ def _crowds(
     crowds = stored(crowds.distinct())
 
     gathered = stored(texts.join(crowds, "doc_id", "left_semi"))
-    hopeful = gathered.join(_mostly_shared(gathered, similarity), "doc_id")
-    return stored(crowds.join(hopeful, "doc_id"))
+    measured = stored(crowds.join(_mostly_shared(gathered, similarity), "doc_id"))
+
+    # At best, all shared shingles of a text are in the member where they weigh most.
+    heaviest = measured.groupBy("crowd").agg(*(F.max(n).alias(n) for n in ("unit", "surplus")))
+    there = F.least(F.col("shingles") * F.col("unit") + F.col("surplus"), F.lit(1))
+    hopeful = split_join(measured.drop("unit", "surplus"), heaviest, ["crowd"]).where(
+        similarity.reached_by(1 / (1 / F.col("share") + 1 / there - 1))
+    )
+    return stored(hopeful.select(crowds.columns).join(gathered, "doc_id"))
 
 
 def _mostly_shared(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ids of the texts that share enough with all the others together to be linked to one."""
+    """The texts that share enough with all the others together to be linked to one.
+
+    Their shared `shingles` weigh `share`, which is one `unit` each and a `surplus`.
+    """
 
     def shingles_of(chunk: pa.RecordBatch) -> np.ndarray:
         shingles = Shingles.of(chunk["text"], similarity.words)
@@ -180,13 +190,17 @@ def _mostly_shared(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
     def with_enough(shared: np.ndarray) -> pa.Table:
         bounds = run_bounds(shared["doc_id"])
-        enough = similarity.reached_by(row_sums(shared["weight"], bounds))
-        return pa.table({"doc_id": shared["doc_id"][bounds[:-1]][enough]})
+        shares, counts = row_sums(shared["weight"], bounds), np.diff(bounds)
+        units = np.minimum.reduceat(shared["weight"], bounds[:-1])
+        columns = [shared["doc_id"][bounds[:-1]], counts, shares, units, shares - counts * units]
+        names = ["doc_id", "shingles", "share", "unit", "surplus"]
+        return pa.table(columns, names=names).filter(similarity.reached_by(shares))
 
     buckets = bucket_count(texts.sparkSession, text_bytes(texts) // BYTES_PER_WORD)
     finder = RepeatFinder(_SHINGLE, buckets)
     shared = finder.repeated(scatter(texts, shingles_of, finder.send))
-    return finder.per_document(shared, with_enough, "doc_id long")
+    schema = "doc_id long, shingles long, share double, unit double, surplus double"
+    return finder.per_document(shared, with_enough, schema)
 
 
 def _tile_links(crowds: DataFrame, similarity: Similarity) -> DataFrame:

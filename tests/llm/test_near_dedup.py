@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from dewpoint.llm import near_dedup
 from dewpoint.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicate_classes
 from dewpoint.llm.probminhash import Shingles
 from tests.comparing import assert_rows
@@ -59,6 +60,23 @@ def test_a_crowd_of_loose_variants_loses_no_link_between_its_tiles(spark):
     assert_rows(found.drop("kept"), expected.items())
 
 
+def test_distant_variants_and_pages_of_one_template_reach_no_tile(spark, monkeypatch):
+    seated, tile_links, draw = set(), near_dedup._tile_links, random.Random(0)
+
+    def watched(crowds, similarity):
+        seated.update(row.doc_id for row in crowds.collect())
+        return tile_links(crowds, similarity)
+
+    monkeypatch.setattr(near_dedup, "_tile_links", watched)
+    edits = {n: draw.sample(range(4, 90, 5), 1 + n % 3) for n in range(1, 1000)}
+    variants = {n: edited(BASE, *places, mark=f"v{n}-") for n, places in edits.items()}
+    pages = {n: f"{prose(2)} {prose(n, 30)}" for n in range(1000, 2000)}
+    texts = {0: BASE} | variants | pages
+    expected = [(n, 0 if n in edits and len(edits[n]) < 3 else n) for n in texts]
+    assert_rows(near_duplicate_classes(table(spark, texts)).drop("kept"), expected)
+    assert seated <= {doc_id for doc_id, class_id in expected if class_id == 0}
+
+
 def test_odd_rows_and_no_rows(spark):
     docs = odd_table(spark)
     kept, classes = drop_near_duplicates(docs), brute_force.near_duplicate_classes(ODD_TEXTS)
