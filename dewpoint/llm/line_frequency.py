@@ -87,7 +87,9 @@ def remove_boilerplate(
         return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
 
     cleaned = F.col("row").withField("text", apply_once(F.split("row.text", "\n"), remaining))
-    return rows.join(verdicts, "doc_id").select(cleaned.alias("row")).select("row.*")
+    # The verdicts grow with the corpus, so they are never broadcast. Hashing spares sorting texts.
+    judged = rows.join(verdicts.hint("shuffle_hash"), "doc_id")
+    return judged.select(cleaned.alias("row")).select("row.*")
 
 
 def _boilerplate(profiles: DataFrame, lines: DataFrame, rules: LineRules) -> DataFrame:
