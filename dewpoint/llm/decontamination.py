@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from dewpoint.llm.arrays import ranges, row_sums, run_bounds
 from dewpoint.llm.corpus import broadcast_object, documents, map_chunks, without_documents
 from dewpoint.llm.tiling import Tile, greedy_tiles
-from dewpoint.llm.words import Words
+from dewpoint.llm.words import Words, rolling_hashes
 from dewpoint.sources.scratch import scratch_table
 
 _TILES = pa.list_(pa.struct([(name, pa.int32()) for name in Tile._fields]))
@@ -64,9 +64,7 @@ class _Block:
 
     def candidates(self, seeds: np.ndarray, matching: Matching) -> np.ndarray:
         """The items of which the given seeds together cover enough; tiles can cover no more."""
-        seeds = np.unique(seeds)
-        first, last = (np.searchsorted(self.seeds, seeds, side) for side in ("left", "right"))
-        starts = np.sort(self.seed_starts[ranges(first, last - first)])
+        starts = np.sort(self.seed_starts[_matches(self.seeds, seeds)])
         owners = np.searchsorted(self.bounds, starts, "right") - 1
         newly_covered = np.minimum(np.diff(starts, prepend=-matching.min_tile), matching.min_tile)
         groups = run_bounds(owners)
@@ -129,17 +127,27 @@ def _blocks(items: DataFrame, matching: Matching) -> Iterator[_Block]:
 
 def _leaks(chunk: pa.RecordBatch, items: Broadcast, matching: Matching) -> dict:
     block, words = items.value, Words.folded(chunk["text"])
-    rows, _, seeds = words.windows(matching.min_tile)
+    rows, starts, seeds = words.windows(matching.min_tile)
     shared = block.knows(seeds)
+    shared = shared[np.lexsort((seeds[shared], rows[shared]))]
     found = []
     for first, last in pairwise(run_bounds(rows[shared])):
-        row = rows[shared[first]]
+        own, row = shared[first:last], rows[shared[first]]
+        own_seeds, own_starts = seeds[own], starts[own] - words.bounds[row]
         tokens = words.hashes[words.bounds[row] : words.bounds[row + 1]]
-        for item in block.candidates(seeds[shared[first:last]], matching):
+        for item in block.candidates(own_seeds, matching):
             wanted = block.tokens[block.bounds[item] : block.bounds[item + 1]]
-            tiles = greedy_tiles(wanted, tokens, matching.min_tile)
+            seeded = own_starts[_matches(own_seeds, rolling_hashes(wanted, matching.min_tile))]
+            tiles = greedy_tiles(wanted, tokens, seeded, matching.min_tile)
             coverage = sum(tile.length for tile in tiles) / len(wanted)
             if coverage >= matching.min_coverage:
                 found.append((chunk["doc_id"][row].as_py(), block.item_ids[item], coverage, tiles))
     types = {"doc_id": pa.int64(), "item_id": pa.int64(), "coverage": pa.float64(), "tiles": _TILES}
     return dict(zip(types, pa.array(found, pa.struct(types)).flatten()))
+
+
+def _matches(sorted_seeds: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    """The positions in `sorted_seeds` of all that are among `seeds`."""
+    seeds = np.unique(seeds)
+    first, last = (np.searchsorted(sorted_seeds, seeds, side) for side in ("left", "right"))
+    return ranges(first, last - first)

@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from dewpoint.llm.arrays import bounds_of
+from dewpoint.llm.arrays import bounds_of, ranges
 from dewpoint.llm.words import rolling_hashes
 
 
@@ -32,13 +32,29 @@ class _Side:
         return starts, rolling_hashes(self.tokens, length)[starts]
 
 
-def greedy_tiles(item_tokens: np.ndarray, doc_tokens: np.ndarray, min_length: int) -> list[Tile]:
+def greedy_tiles(
+    item_tokens: np.ndarray, doc_tokens: np.ndarray, seed_starts: np.ndarray, min_length: int
+) -> list[Tile]:
     """Mark the longest common run of unmarked tokens, again and again, down to `min_length`.
 
     Tokens are 64-bit hashes. Of equally long runs the first in the item wins, then the first in
     the document. Tiles never overlap in either text, and their order in the two may differ.
+
+    `seed_starts` are all places in the document where `min_length` tokens of the item start. Only
+    the stretches that they cover are searched, so the rest of a long document costs nothing.
     """
-    item, doc, tiles = _Side(item_tokens), _Side(doc_tokens), []
+    starts = np.sort(seed_starts)
+    # A stretch takes one more token, marked from the start, so that no tile runs on into the next.
+    sizes = np.minimum(np.diff(starts, append=len(doc_tokens)), min_length + 1)
+    places = ranges(starts, sizes)
+    doc = _Side(doc_tokens[places])
+    doc.marked[ranges(0, sizes) == min_length] = True
+    tiles = _mark_tiles(_Side(item_tokens), doc, min_length)
+    return [tile._replace(doc_start=int(places[tile.doc_start])) for tile in tiles]
+
+
+def _mark_tiles(item: _Side, doc: _Side, min_length: int) -> list[Tile]:
+    tiles = []
     while length := _longest_match(item, doc, min_length):
         doc_starts, doc_hashes = doc.free_windows(length)
         item_starts, item_hashes = item.free_windows(length)

@@ -21,7 +21,16 @@ def items_table(spark, texts):
 @given(TOKENS, TOKENS, st.integers(1, 4))
 def test_tiling_equals_the_plain_greedy_search(item, doc, min_length):
     hashed = (mix(np.array(tokens, np.int64)) for tokens in (item, doc))
-    assert greedy_tiles(*hashed, min_length) == brute_force.greedy_tiles(item, doc, min_length)
+    seeds = [item[at : at + min_length] for at in range(len(item) - min_length + 1)]
+    starts = np.flatnonzero([doc[at : at + min_length] in seeds for at in range(len(doc))])
+    expected = brute_force.greedy_tiles(item, doc, min_length)
+    assert greedy_tiles(*hashed, starts, min_length) == expected
+
+
+def test_a_dump_of_the_whole_benchmark_is_tiled_item_by_item(spark):
+    items = {number: prose(number) for number in range(2000)}
+    leaks = find_leaks(table(spark, {1: " ".join(items.values())}), items_table(spark, items))
+    assert_rows(leaks.selectExpr("item_id", "inline(tiles)"), [(n, 0, 60 * n, 60) for n in items])
 
 
 @pytest.mark.parametrize("block_bytes", [1, 1 << 20])
