@@ -50,6 +50,14 @@ def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return lookup(rows, unwanted.select("doc_id"), ["doc_id"], "left_anti").select("row.*")
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark one side of a join whose rows are as long as texts.
+
+    Spark would judge it by the size of its files, in which near copies shrink to almost nothing.
+    """
+    return rows.hint("merge")
+
+
 def text_bytes(docs: DataFrame) -> int:
     """The size of all texts in UTF-8."""
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0

@@ -20,7 +20,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dewpoint.llm.arrays import ranges, row_sums, run_bounds
-from dewpoint.llm.corpus import documents, map_chunks, text_bytes, without_documents
+from dewpoint.llm.corpus import (
+    documents,
+    map_chunks,
+    never_broadcast,
+    text_bytes,
+    without_documents,
+)
 from dewpoint.llm.exchange import RepeatFinder, bucket_count, records, scatter
 from dewpoint.llm.probminhash import Shingles
 from dewpoint.llm.words import BYTES_PER_WORD, hash_sequences
@@ -131,9 +137,15 @@ def _pivot_links(members: DataFrame, texts: DataFrame, similarity: Similarity) -
         links = chunk.filter(similarity.reached_by(np.array(values)))
         return {"a": links["doc_id"], "b": links["pivot"], "centrality": links["centrality"]}
 
-    pairs = members.where("doc_id != pivot").drop("bucket").distinct().join(texts, "doc_id")
-    pairs = split_join(pairs, texts.toDF("pivot", "pivot_text"), ["pivot"])
-    return map_chunks(pairs, verify, f"{_LINKS}, centrality long")
+    pairs = members.where("doc_id != pivot").drop("bucket").distinct()
+    pivots = members.select(F.col("pivot").alias("doc_id")).distinct()
+    pivot_texts = _with_texts(pivots, texts).toDF("pivot", "pivot_text")
+    compared = split_join(_with_texts(pairs, texts), never_broadcast(pivot_texts), ["pivot"])
+    return map_chunks(compared, verify, f"{_LINKS}, centrality long")
+
+
+def _with_texts(rows: DataFrame, texts: DataFrame, how: str = "inner") -> DataFrame:
+    return lookup(never_broadcast(texts), rows, ["doc_id"], how)
 
 
 def _crowds(
@@ -160,7 +172,7 @@ def _crowds(
     crowds = split_join(others, divided, ["bucket"]).select("crowd", "party", "doc_id")
     crowds = stored(crowds.distinct())
 
-    gathered = stored(texts.join(crowds, "doc_id", "left_semi"))
+    gathered = stored(_with_texts(crowds, texts, "left_semi"))
     measured = stored(crowds.join(_mostly_shared(gathered, similarity), "doc_id"))
 
     # At best, all shared shingles of a text are in the member where they weigh most.
@@ -169,7 +181,7 @@ def _crowds(
     hopeful = split_join(measured.drop("unit", "surplus"), heaviest, ["crowd"]).where(
         similarity.reached_by(1 / (1 / F.col("share") + 1 / there - 1))
     )
-    return stored(hopeful.select(crowds.columns).join(gathered, "doc_id"))
+    return stored(_with_texts(stored(hopeful.select(crowds.columns)), gathered))
 
 
 def _mostly_shared(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -222,7 +234,7 @@ def _tile_links(crowds: DataFrame, similarity: Similarity) -> DataFrame:
     guests, draw = F.col("guest_tiles"), F.xxhash64("doc_id")
     tile = F.when(guest, F.pmod(draw, guests)).otherwise(guests + F.pmod(draw, "home_tiles"))
     partners = F.sequence(F.lit(0), guests + F.when(guest, F.col("home_tiles")).otherwise(0) - 1)
-    seated = split_join(crowds, sizes.where("open"), ["crowd"]).select(
+    seated = lookup(never_broadcast(crowds), sizes.where("open"), ["crowd"]).select(
         "crowd", "party", "doc_id", "text", tile.alias("tile"), F.explode(partners).alias("partner")
     )
     low, high = F.least("tile", "partner"), F.greatest("tile", "partner")
