@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dewpoint.llm.arrays import GOLDEN, bounds_of, mix, ranges, row_sums, run_bounds, struct_lists
-from dewpoint.llm.corpus import documents, map_chunks, text_bytes
+from dewpoint.llm.corpus import documents, map_chunks, never_broadcast, text_bytes
 from dewpoint.llm.exchange import RepeatFinder, bucket_count, records, scatter
 from dewpoint.llm.spans import DOCUMENT_SPANS, SPANS, merge_spans, outside_spans, with_spans
 from dewpoint.llm.suffix_arrays import permuted_prefixes, suffix_array
@@ -77,7 +77,7 @@ def _shared_segments(
 
     cut = F.inline(F.transform("places", segment)).alias("anchor", "position", "bytes")
     texts = docs.withColumn("text", F.col("text").cast("binary"))
-    return stored(texts.join(places, "doc_id").select("doc_id", cut))
+    return stored(texts.join(never_broadcast(places), "doc_id").select("doc_id", cut))
 
 
 def _anchor_size(window: int) -> int:
