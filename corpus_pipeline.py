@@ -1,8 +1,11 @@
 """From raw documents to packed training sequences, in five stages.
 
 A stage is a function of `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the corpus's
-tables. All but the last return the columns of `documents`. Other columns are dropped, and odd rows
-are read as `dewpoint.llm.corpus.documents` and each stage's operator say.
+tables. All but the last return the columns of `documents`.
+
+Every stage reads texts of any length whole, ignores further columns whatever their names, and
+makes no rows of an empty table. A row without `doc_id` is dropped, and of rows that repeat a
+`doc_id` the one with the greatest text counts. A null `lang` or `source` is passed on as it is.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,27 +23,42 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove each source's boilerplate lines, and the documents that the rules reject."""
+    """Remove each source's boilerplate lines, and the documents that the rules reject.
+
+    Null and empty texts are rejected. Null sources form one host, and `n_chars` is counted anew.
+    """
     return _recounted(remove_boilerplate(docs.select(*COLUMNS)))
 
 
 def keep_one_of_each_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of exact and near copies."""
+    """Keep the document with the least id of each group of exact and near copies.
+
+    Null, empty and blank texts form one group. Kept rows are unchanged.
+    """
     return drop_near_duplicates(docs.select(*COLUMNS))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the table `benchmark`."""
+    """Drop the documents that hold an item of the table `benchmark`.
+
+    Null and empty texts stay, as do all texts if there are no items. Kept rows are unchanged.
+    """
     return drop_contaminated(docs.select(*COLUMNS), read_table(spark, sf_dir, "benchmark"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data and secrets by tags."""
+    """Replace personal data and secrets by tags.
+
+    All documents stay, and `n_chars` is counted anew. It is null for a null text, which stays null.
+    """
     return _recounted(PiiModel.from_invented_examples(spark).redact(docs.select(*COLUMNS)))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise, and cut the ids into the pieces of sequences of 2048 tokens."""
+    """Tokenise, and cut the ids into the pieces of sequences of 2048 tokens.
+
+    A null or empty text gives one piece, which holds only the id that ends a document.
+    """
     pieces = pack_documents(docs, tokenizer_file(), END_OF_DOCUMENT, sequence_length=2048)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
