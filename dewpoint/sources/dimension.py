@@ -55,18 +55,24 @@ class ParquetDimension:
         return spark.table(self._view)
 
     def refresh(self, spark: SparkSession) -> None:
-        """Show this session's streams what other applications have written since."""
-        if spark.catalog.tableExists(self._view):
+        """Show this session's streams what other applications have written since.
+
+        The files of an editable table are listed only if it has had an upsert since the last call.
+        """
+        if not spark.catalog.tableExists(self._view):
+            return
+        newest, shown = self._newest_upsert(spark), f"dewpoint.{self._view}.batch"
+        if newest is None or spark.conf.get(shown, None) != str(newest):
             spark.catalog.refreshTable(self._view)
+            spark.conf.set(shown, str(newest))
 
     def upsert(self, names: DataFrame) -> None:
         """Insert new ids and rename known ones, all at once. `names` has one row per id."""
         spark = names.sparkSession
         if not self._is_editable(spark):
             raise ValueError(f"{self.path} was not created as an editable dimension")
-        table = self._table(spark)
         with unclaimed(spark):
-            table.upsert(_declared(names), next(newest_batches(table.folder)) + 1)
+            self._table(spark).upsert(_declared(names), self._newest_upsert(spark) + 1)
         self.refresh(spark)
 
     @property
@@ -76,8 +82,11 @@ class ParquetDimension:
     def _table(self, spark: SparkSession) -> KeyedTable:
         return KeyedTable(Folder(spark, self.path), schemas.DEVICE_TYPES, ["id"])
 
+    def _newest_upsert(self, spark: SparkSession) -> int | None:
+        return next(newest_batches(Folder(spark, self.path)), None)
+
     def _is_editable(self, spark: SparkSession) -> bool:
-        return next(newest_batches(Folder(spark, self.path)), None) is not None
+        return self._newest_upsert(spark) is not None
 
 
 @dataclass(frozen=True)

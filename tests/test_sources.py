@@ -50,6 +50,24 @@ def test_initial_rows_must_keep_the_rules(spark, folder, rows, rule):
     assert folder.children() == []
 
 
+def test_a_dimension_is_listed_again_only_after_an_upsert(spark, folder, monkeypatch):
+    dimension = ParquetDimension(folder.path)
+    bootstrap(dimension, frame(spark, schemas.DEVICE_TYPES, [(1, "old")]))
+    followed, listings, refresh_table = dimension.follow(spark), [], spark.catalog.refreshTable
+    monkeypatch.setattr(
+        spark.catalog, "refreshTable", lambda view: listings.append(view) or refresh_table(view)
+    )
+    dimension.refresh(spark)
+    assert not listings
+
+    other_writer = keyed.KeyedTable(folder, schemas.DEVICE_TYPES, ["id"])
+    other_writer.upsert(frame(spark, schemas.DEVICE_TYPES, [(1, "new")]), 9)
+    for _ in range(2):
+        dimension.refresh(spark)
+    assert len(listings) == 1
+    assert_rows(followed, [(1, "new")])
+
+
 def test_database_settings_are_checked_and_the_password_is_not_shown():
     # The login is made up for the test.
     assert "not-a-password" not in repr(DatabaseDimension("jdbc:x", "t", "me", "not-a-password"))
