@@ -14,6 +14,7 @@ from dewpoint.schemas import READING_FIELDS
 from dewpoint.sources.files import Folder
 from dewpoint.sources.keyed import DatedTable
 from dewpoint.sources.scratch import checkpoint_and_count
+from dewpoint.streaming.bundles import bundled, paired
 from dewpoint.streaming.runner import Publish, on_each_batch
 from dewpoint.streaming.windows import touched_groups
 
@@ -33,12 +34,17 @@ def match_withdrawals(
     within_ms: int = clock.HOUR_MS,
     delay_ms: int = clock.WATERMARK_DELAY_MS,
     salts: int = 8,
+    lanes: int = 256,
 ) -> DataFrame:
     """A stream of each reading with each equal withdrawal that arrives `within_ms` after it.
 
-    Watermarks on the arrival times bound the join's state. A withdrawal meets only the readings of
-    its own period of arrival and the one before. Copies within a period are spread over `salts`
-    keys, and the much rarer withdrawals go to all of them. A checkpoint is tied to both settings.
+    Watermarks on the arrival times bound the join's state, and rows behind them may be dropped. A
+    withdrawal meets only the readings of its own period of arrival and the one before. Copies
+    within a period are spread over `salts` keys, and the much rarer withdrawals go to all of them.
+
+    A period's keys are hashed into `lanes`, and Spark holds and joins each lane in bundles. Fewer
+    lanes make a backlog cheaper, more make a small micro-batch read less of the state. A checkpoint
+    is tied to `within_ms`, `salts` and `lanes`.
     """
     delay, period = clock.duration(delay_ms), F.col("period")
     held = (
@@ -52,11 +58,35 @@ def match_withdrawals(
         .withColumn("period", F.explode(F.array(period - 1, period)))
         .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     )
+    keys, place = [*READING_FIELDS, "salt"], ["period", "lane"]
+    # Equal numbers have equal hashes only if they are of one type.
+    common = held.select(keys).union(sought.select(keys)).schema
+    digest = F.hash(*(F.col(key.name).cast(key.dataType) for key in common))
+    routing = {"digest": digest, "lane": F.pmod(digest, F.lit(lanes))}
+
+    def in_bundles(rows: DataFrame, name: str, arrival: str, *columns: str) -> DataFrame:
+        bundles = bundled(rows, place, ["digest", *keys, *columns, arrival], arrival)
+        return bundles.withColumnRenamed("bundle", name)
+
+    held = in_bundles(held.withColumns(routing), "reading", "received_at", "reading_id")
+    # A lane's readings are read once for each of its bundles of withdrawals, so those are kept few.
+    gathered = sought.withColumns(routing).repartition(*place)
+    sought = in_bundles(gathered, "withdrawal", "withdrawn_at")
+
+    # All bundles of a period are this close in time. Saying so lets Spark forget the old ones.
+    within = F.expr(f"INTERVAL {clock.duration(within_ms)}")
     received, withdrawn = F.col("received_at"), F.col("withdrawn_at")
-    deadline = received + F.expr(f"INTERVAL {clock.duration(within_ms)}")
-    conditions = [held[key] == sought[key] for key in (*READING_FIELDS, "period", "salt")]
-    matched = held.join(sought, [*conditions, withdrawn >= received, withdrawn <= deadline])
-    return matched.select("reading_id", held["type_id"], "received_at", "withdrawn_at")
+    close = [withdrawn >= received - within, withdrawn <= received + within + within]
+    meetings = held.join(sought, [*(held[key] == sought[key] for key in place), *close])
+
+    reading, withdrawal = F.col("reading"), F.col("withdrawal")
+    pairs = paired(meetings, "reading", "withdrawal", "digest")
+    for key in keys:
+        pairs = pairs.where(reading[key] == withdrawal[key])
+    in_time = withdrawal.withdrawn_at.between(reading.received_at, reading.received_at + within)
+    return pairs.where(in_time).select(
+        "reading.reading_id", "reading.type_id", "reading.received_at", "withdrawal.withdrawn_at"
+    )
 
 
 def medians_with_retractions(

@@ -183,6 +183,40 @@ def test_a_withdrawal_matches_readings_of_earlier_deliveries_for_an_hour(folder)
     assert_rows(found.read(), [(2,), (3,)])
 
 
+def state_rows(writer, folder):
+    """Run through a backlog; tell how many rows were put into the state, and how many are left."""
+    query = runner.start(writer.trigger(availableNow=True), folder / "checkpoint")
+    query.awaitTermination()
+    states = [progress.stateOperators[0] for progress in query.recentProgress]
+    return sum(state.numRowsUpdated for state in states), states[-1].numRowsTotal
+
+
+def backlog(folder, schema, rows):
+    replay = deliveries(folder, schema, rows)
+    replay.deliver(0)
+    return replay.stream()
+
+
+def test_a_backlog_is_matched_in_few_rows_of_state_that_expire(folder):
+    readings = [(n, 1, n % 2000, 1.0, 2.0, at(n / 10)) for n in range(6000)]
+    requests = [(*row[1:-1], row[-1] + row[0] % 90 * MINUTE_MS) for row in readings[::37]] * 2
+    matches = withdrawals.match_withdrawals(
+        backlog(folder / "readings", schemas.SENSOR_READINGS, readings),
+        backlog(folder / "requests", schemas.READING_WITHDRAWALS, requests),
+        lanes=4,
+    )
+    found = BatchTable(folder / "matches", "reading_id bigint, withdrawn_at timestamp")
+    stored, left = state_rows(matches.writeStream.foreachBatch(found.append), folder)
+    expected = [
+        (key, instant(withdrawn))
+        for *wanted, withdrawn in requests
+        for key, *fields, received in readings
+        if fields == wanted and 0 <= withdrawn - received <= HOUR_MS
+    ]
+    assert_rows(found.read(), expected)
+    assert 2 * left < stored < len(readings) / 20
+
+
 def test_a_late_reading_counts_in_the_sliding_windows_that_are_still_open(folder, device_types):
     def reading(minutes, value, type_id=1):
         return type_id, at(minutes), value, value
