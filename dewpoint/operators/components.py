@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dewpoint.operators.lookup import lookup
-from dewpoint.sources.scratch import checkpoint, checkpoint_and_count
+from dewpoint.sources.scratch import checkpoint, checkpoint_and_count, temporary_tables
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,18 +19,21 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     A node without neighbours takes part through a link to itself.
     """
-    edges, merges = checkpoint(links.select("a", "b")), []
-    for attempt in count():
-        merged, nodes = checkpoint_and_count(_merge_targets(edges, attempt))
-        merges.append((merged, nodes))
-        for end in ("a", "b"):
-            edges = _follow(edges, end, merged, nodes)
-        between = edges.where(F.col("a") != F.col("b")).select(
-            F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-        )
-        edges, remaining = checkpoint_and_count(between.distinct())
-        if not remaining:
-            break
+    # A checkpoint inherits the size that Spark estimated for its joins, the product of their sides.
+    # Its digits would triple with each pass, until planning is all the work. A table's is real.
+    with temporary_tables(links.sparkSession) as stored:
+        edges, merges = stored(links.select("a", "b")), []
+        for attempt in count():
+            merged, nodes = checkpoint_and_count(_merge_targets(edges, attempt))
+            merges.append((merged, nodes))
+            for end in ("a", "b"):
+                edges = _follow(edges, end, merged, nodes)
+            between = edges.where(F.col("a") != F.col("b")).select(
+                F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+            )
+            edges = stored(between.distinct())
+            if edges.isEmpty():
+                break
 
     labels, labelled = merges.pop()
     for merged, nodes in reversed(merges):

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from dewpoint.operators import ordered, sizing
+from dewpoint.operators import components, ordered, sizing
 from dewpoint.operators.components import connected_components
 from dewpoint.operators.lookup import lookup
 from dewpoint.session import defaulted
@@ -123,3 +123,16 @@ def test_components_of_a_long_chain_a_star_and_a_lone_node(spark):
     for node, component in rows_of(connected_components(frame(spark, "a bigint, b bigint", links))):
         members.setdefault(component, []).append(node)
     assert sorted(map(sorted, members.values())) == [[*range(-200, 0)], [*range(300)], [999]]
+
+
+def test_size_estimates_do_not_compound_from_pass_to_pass(spark, monkeypatch):
+    estimates, merge_targets = [], components._merge_targets
+
+    def watched(edges, attempt):
+        estimates.append(edges._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+        return merge_targets(edges, attempt)
+
+    monkeypatch.setattr(components, "_merge_targets", watched)
+    labels = connected_components(spark.range(40).selectExpr("id AS a", "id + 1 AS b"))
+    assert_rows(labels.groupBy("component").count().select("count"), [(41,)])
+    assert len(estimates) > 2 and max(estimates) < 1 << 20
