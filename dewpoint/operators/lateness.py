@@ -17,7 +17,10 @@ from dewpoint.operators import ordered, summary
 from dewpoint.operators.enrich import named
 from dewpoint.operators.lookup import lookup
 from dewpoint.operators.quantiles import LOWER_MIDDLE, Total, order_statistics
-from dewpoint.sources.scratch import checkpoint_and_count
+from dewpoint.operators.sizing import SMALL_TASKS
+from dewpoint.schemas import MEASURES
+from dewpoint.session import defaulted
+from dewpoint.sources.scratch import checkpoint_and_count, scratch_table
 
 ARRIVAL_ORDER = ("received_at", "reading_id")
 CANDIDATE_DELAYS_SECONDS = (0, 5, 15, 60, 300, 3600, 86400)
@@ -116,11 +119,12 @@ def close_latency(readings: DataFrame, delay_ms: int = WATERMARK_DELAY_MS) -> Da
 def with_lateness(readings: DataFrame, delays_ms: Sequence[int]) -> DataFrame:
     """Add `minute_end` and the array `late`, which tells for each delay if the reading is late."""
     per_delay = (F.min(F.when(F.col("delay_ms") == delay, F.col("closer"))) for delay in delays_ms)
-    closers, minutes = checkpoint_and_count(
-        minute_closers(readings, delays_ms)
-        .groupBy("minute_end")
-        .agg(F.array(*per_delay).alias("closers"))
-    )
+    with defaulted(readings.sparkSession, SMALL_TASKS):
+        closers, minutes = checkpoint_and_count(
+            minute_closers(readings, delays_ms)
+            .groupBy("minute_end")
+            .agg(F.array(*per_delay).alias("closers"))
+        )
     placed = readings.withColumn("minute_end", _minute_end())
     late = (
         F.coalesce(F.struct(*ARRIVAL_ORDER) > F.col("closers")[index], F.lit(False))
@@ -164,9 +168,10 @@ def corrections(
     # A reading on time is in both versions of its summary, a late one only in the corrected.
     versions = F.when(F.col("late"), F.lit([True])).otherwise(F.lit([True, False]))
     concerned = lookup(grouped, affected, keys, "left_semi", table_rows=groups)
-    both = summary.summarize(
-        concerned.withColumn("corrected", F.explode(versions)), [*keys, "corrected"]
-    )
+    # Stored and counted, the readings can be sorted in tasks of a bounded size.
+    stored = scratch_table(concerned.select(*keys, *MEASURES, "late"))
+    versioned = stored.withColumn("corrected", F.explode(versions))
+    both = summary.summarize(versioned, [*keys, "corrected"], versioned.count())
 
     def version(corrected: bool, column: str) -> Column:
         return F.max(F.when(F.col("corrected") == corrected, F.col(column)))

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from dewpoint.functions.numbers import midpoint
 from dewpoint.functions.validity import is_finite
 from dewpoint.operators.lookup import lookup
-from dewpoint.operators.sizing import groups_fit_tasks
+from dewpoint.operators.sizing import SMALL_TASKS, groups_fit_tasks, in_bounded_tasks
+from dewpoint.session import defaulted
 from dewpoint.sources.scratch import checkpoint_and_count
 
 SENSOR_RESOLUTION = 0.01
@@ -68,7 +69,8 @@ def order_statistics(
     merged_totals = [total.aggregate(name).alias(name) for name, total in totals.items()]
     result = [*keys, "value_count", *totals, *(f"{name}_low AS {name}" for name in ranks)]
     if groups_fit_tasks(rows, keys, row_count):
-        return _bracket(items, keys, ranks, merged_totals).selectExpr(*result)
+        dealt = in_bounded_tasks(items, keys, row_count)
+        return _bracket(dealt, keys, ranks, merged_totals).selectExpr(*result)
 
     closed = F.expr(" AND ".join(f"{name}_low <=> {name}_high" for name in ranks))
     answers, pending, band = [], items, grid_band(F.col("_low"), resolution)
@@ -79,9 +81,11 @@ def order_statistics(
             F.sum("_count").alias("_count"),
             *merged_totals,
         )
-        brackets, still_open = checkpoint_and_count(
-            _bracket(histogram, keys, ranks, merged_totals), where=~closed
-        )
+        # Small groups have nearly a band for each row, and a task holds the bands of all it reads.
+        with defaulted(rows.sparkSession, SMALL_TASKS):
+            brackets, still_open = checkpoint_and_count(
+                _bracket(histogram, keys, ranks, merged_totals), where=~closed
+            )
         answers.append(brackets.where(closed).selectExpr(*result))
         if not still_open:
             return reduce(DataFrame.unionByName, answers)

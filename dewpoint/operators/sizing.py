@@ -15,6 +15,12 @@ BROADCAST_ROWS = 250_000
 # One task sorts this many narrow rows in about a second.
 TASK_ROWS = 500_000
 
+# Settings for a step whose tasks hold nearly all that they read.
+SMALL_TASKS = {
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+}
+
 _COUNTING_BUCKETS = 1 << 14
 
 
@@ -39,3 +45,11 @@ def groups_fit_tasks(rows: DataFrame, keys: Sequence[str], row_count: int | None
         return False
     buckets = rows.groupBy(F.pmod(F.hash(*keys), F.lit(_COUNTING_BUCKETS))).count()
     return buckets.where(F.col("count") > TASK_ROWS).isEmpty()
+
+
+def in_bounded_tasks(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
+    """Deal the groups to tasks of about `TASK_ROWS` rows, if the session's would be larger."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if row_count <= partitions * TASK_ROWS:
+        return rows
+    return rows.repartition(-(-row_count // TASK_ROWS), *keys)

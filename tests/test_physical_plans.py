@@ -4,7 +4,10 @@ import re
 
 import pytest
 
-from dewpoint.plans import lateness, messages, quality, summaries
+from dewpoint.operators import sizing
+from dewpoint.plans import lateness, lateness_sql, messages, quality, summaries
+from tests import samples
+from tests.comparing import assert_matches_sql
 
 
 @pytest.fixture
@@ -40,3 +43,13 @@ def test_the_sample_is_thinned_before_the_shuffle(explained):
 def test_copies_are_combined_before_the_shuffle(explained):
     plan = explained(quality.resent_readings)
     assert plan.count("Exchange") == 1 and "partial_count" in plan
+
+
+def test_corrections_take_more_tasks_for_more_readings(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sizing, "TASK_ROWS", 100)
+    readings = [(n, 1, n % 100 * 60_000, 1.0, n / 100, n) for n in range(1900)]
+    tables = samples.write_tables(tmp_path, sensor_readings=readings, device_types=[(1, "a")])
+    corrections = lateness.late_data_corrections(spark, tables)
+    plan = corrections._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(window_start.*, corrected#\d+, 20\)", plan)
+    assert_matches_sql(corrections, lateness_sql.LATE_DATA_CORRECTIONS, tables)
