@@ -217,6 +217,16 @@ def test_a_backlog_is_matched_in_few_rows_of_state_that_expire(folder):
     assert 2 * left < stored < len(readings) / 20
 
 
+def test_a_backlog_is_summarized_in_few_rows_of_state(folder, device_types):
+    readings = [(1, at(n % 2), float(n), n / 100) for n in range(10_000)] + [(9, at(5), 0.0, 0.0)]
+    stream = windows.watermarked(backlog(folder, schemas.READING_MESSAGE, readings), device_types)
+    results = BatchTable(folder / "results", schemas.WINDOW_SUMMARY)
+    stored, left = state_rows(windows.closed_windows(stream, results.append), folder)
+    expected = [(instant(at(n)), "a", 5000, 4999.0 + n, (4999 + n) / 100) for n in range(2)]
+    assert_rows(results.read(), expected)
+    assert stored < 20 and left == 0
+
+
 def test_a_late_reading_counts_in_the_sliding_windows_that_are_still_open(folder, device_types):
     def reading(minutes, value, type_id=1):
         return type_id, at(minutes), value, value
