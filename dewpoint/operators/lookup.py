@@ -10,6 +10,11 @@ from dewpoint.operators.sizing import fits_broadcast
 SALTS = 64
 SALTS_PER_PARTITION = 4
 
+# A screen has 16 MB at most. With 12 million keys it lets about one other row in a hundred pass.
+MAX_SCREEN_BLOCKS = 250_000
+_KEYS_PER_BLOCK = 32
+_WORDS_PER_BLOCK = 8
+
 
 def lookup(
     facts: DataFrame,
@@ -31,6 +36,29 @@ def lookup(
     return split_join(facts, table, keys, how, null_safe=null_safe)
 
 
+def sparse_lookup(
+    facts: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    table_rows: int,
+    null_safe: bool = False,
+) -> DataFrame:
+    """An `inner`, `left_semi` or `left_anti` `lookup` for stored `facts` of which few have a match.
+
+    If the table is too large to broadcast, a screen of its keys is broadcast instead, and only the
+    facts that pass it are shuffled and joined. All that have a match pass, so the result is exact.
+    """
+    if how not in ("inner", "left_semi", "left_anti"):
+        raise ValueError(f"not a sparse join: {how!r}")
+    if fits_broadcast(table, table_rows):
+        return lookup(facts, table, keys, how, table_rows=table_rows, null_safe=null_safe)
+    passed, others = _screened(facts, table, keys, table_rows)
+    joined = split_join(passed, table, keys, how, null_safe=null_safe)
+    return joined.unionByName(others) if how == "left_anti" else joined
+
+
 def split_join(
     facts: DataFrame,
     table: DataFrame,
@@ -64,6 +92,27 @@ def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> D
     return left.join(right, list(keys), how)
 
 
+def _screened(
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], table_rows: int
+) -> tuple[DataFrame, DataFrame]:
+    """The facts whose key may be in `table`, and the others, by a split block Bloom filter."""
+    # Equal numbers have equal hashes only if they are of one type.
+    common = facts.select(*keys).union(table.select(*keys)).schema
+    digest = F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in common))
+    blocks = min(MAX_SCREEN_BLOCKS, table_rows // _KEYS_PER_BLOCK + 1)
+    place = {"_digest": digest, "_block": F.pmod(F.xxhash64(digest), F.lit(blocks))}
+    bits = {
+        f"_word{n}": f"shiftleft(1L, int(shiftright(_digest, {6 * n}) & 63))"
+        for n in range(_WORDS_PER_BLOCK)
+    }
+    words = (F.expr(f"bit_or({bit}) AS {word}") for word, bit in bits.items())
+    screen = table.withColumns(place).groupBy("_block").agg(*words)
+    all_set = " AND ".join(f"(coalesce({word}, 0) & {bit}) != 0" for word, bit in bits.items())
+    marked = facts.withColumns(place).join(F.broadcast(screen), "_block", "left")
+    passed, others = marked.where(all_set), marked.where(f"NOT ({all_set})")
+    return passed.drop(*place, *bits), others.drop(*place, *bits)
+
+
 def _copies(table: DataFrame, salts: int) -> DataFrame:
     """The table once per `_salt`. Unlike `explode`, `unpivot` shows in Spark's size estimate."""
     numbers = {f"_{salt}": F.lit(salt) for salt in range(salts)}

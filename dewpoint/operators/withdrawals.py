@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dewpoint.operators import ordered
-from dewpoint.operators.lookup import lookup
+from dewpoint.operators.lookup import lookup, sparse_lookup
 from dewpoint.schemas import READING_FIELDS
 from dewpoint.sources.scratch import checkpoint_and_count
 
@@ -28,20 +28,18 @@ def delete_withdrawn(readings: DataFrame, withdrawals: DataFrame) -> Deletion:
     requests, request_rows = checkpoint_and_count(
         withdrawals.groupBy(*fields, "withdrawn_at").agg(F.count("*").alias("withdrawals"))
     )
-
-    def with_counts(rows: DataFrame, counts: DataFrame, how: str) -> DataFrame:
-        return lookup(rows, counts, fields, how, table_rows=request_rows, null_safe=True)
+    by_request = {"keys": fields, "table_rows": request_rows, "null_safe": True}
 
     wanted = requests.groupBy(fields).agg(F.sum("withdrawals").alias("wanted"))
     matches, match_rows = checkpoint_and_count(
-        with_counts(readings.select("reading_id", *fields), wanted, "inner")
+        sparse_lookup(readings.select("reading_id", *fields), wanted, **by_request)
     )
     lower_ids = {"ahead": ordered.running_sum(F.lit(1))}
     queued = ordered.with_preceding(
         matches, fields, ["reading_id"], lower_ids, row_count=match_rows
     )
     deleted = queued.where(F.col("ahead") < F.col("wanted")).select("reading_id")
-    kept = lookup(readings, deleted, ["reading_id"], "left_anti", table_rows=match_rows)
+    kept = sparse_lookup(readings, deleted, ["reading_id"], "left_anti", table_rows=match_rows)
 
     earlier = {"ahead": ordered.running_sum(F.col("withdrawals"))}
     in_turn = ordered.with_preceding(
@@ -50,7 +48,7 @@ def delete_withdrawn(readings: DataFrame, withdrawals: DataFrame) -> Deletion:
     available = matches.groupBy(fields).agg(F.count("*").alias("available"))
     surplus = F.col("ahead") + F.col("withdrawals") - F.zeroifnull("available")
     unmatched = (
-        with_counts(in_turn, available, "left")
+        lookup(in_turn, available, how="left", **by_request)
         .where(surplus > 0)
         .select(*fields, "withdrawn_at", F.least(surplus, "withdrawals").alias("withdrawals"))
     )

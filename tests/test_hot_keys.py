@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from dewpoint.operators import components, ordered, sizing
 from dewpoint.operators.components import connected_components
-from dewpoint.operators.lookup import lookup
+from dewpoint.operators.lookup import lookup, sparse_lookup
+from dewpoint.operators.withdrawals import delete_withdrawn
 from dewpoint.session import defaulted
 from tests import samples
 from tests.comparing import assert_rows, rows_of
@@ -85,6 +86,36 @@ def test_a_salted_lookup_equals_a_plain_join(spark, events, monkeypatch, how):
         assert largest_task_share(joined) < 0.8
 
 
+@pytest.mark.parametrize("how", ["inner", "left_semi", "left_anti"])
+def test_a_screened_lookup_equals_a_plain_join(spark, monkeypatch, how):
+    samples.pretend_large(monkeypatch)
+    values = [None, -0.0, samples.NAN, 1.5]
+    facts = frame(spark, "id bigint, value double", itertools.product([None, *range(400)], values))
+    listed = itertools.product([None, *range(0, 400, 3)], [None, 0.0, samples.NAN])
+    table = frame(spark, "id bigint, value double", listed).selectExpr("int(id) AS id", "value")
+    # The lower count gives an overfull screen, which lets most rows without a match pass.
+    for table_rows in (405, 1):
+        joined = sparse_lookup(facts, table, ["id", "value"], how, table_rows=table_rows)
+        assert_rows(joined, rows_of(facts.join(table, ["id", "value"], how)))
+
+
+def test_readings_that_nobody_withdraws_are_not_shuffled(spark, monkeypatch):
+    def shuffled_bytes():
+        context = spark._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+    monkeypatch.setattr(sizing, "BROADCAST_ROWS", 0)
+    fields = ["1L AS type_id", "id AS event_time", "sin(id) AS temperature", "cos(id) AS humidity"]
+    readings = spark.range(200_000).selectExpr("id AS reading_id", *fields)
+    requests = spark.range(0, 200_000, 1000).selectExpr(*fields, "now() AS withdrawn_at")
+    before = shuffled_bytes()
+    with defaulted(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = delete_withdrawn(readings, requests).kept.toArrow()["reading_id"].to_pylist()
+    assert sorted(kept) == [number for number in range(200_000) if number % 1000]
+    assert 0 < shuffled_bytes() - before < 500_000
+
+
 def test_a_lookup_between_two_aggregations_has_its_hot_key_split(spark, monkeypatch, capsys):
     samples.pretend_large(monkeypatch)
     kilobytes_are_large = {
