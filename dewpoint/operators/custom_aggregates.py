@@ -3,9 +3,10 @@
 import math
 import pickle
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 from typing import Any
 
 import pyarrow as pa
@@ -152,11 +153,15 @@ def _in_parts(counts: DataFrame) -> tuple[DataFrame, int]:
     """Lists of `values` and `times` for each `part` of a group, and the most parts of any."""
     sizes = counts.groupBy(*_KEYS).agg(F.ceil(F.count("*") / VALUES_PER_PART).alias("parts"))
     large, large_groups = checkpoint_and_count(sizes.where("parts > 1"))
-    part = F.pmod(F.xxhash64("_value"), F.coalesce("parts", F.lit(1))).alias("part")
+    part = F.pmod(F.xxhash64("_value"), F.coalesce("parts", F.lit(1)))
     entries = F.collect_list(F.when(F.isnotnull("_value"), F.struct("_value", "_times")))
+    # Lists begun before the shuffle would have about one value each. After it Spark sorts the
+    # values by their keys, which is much faster if the first key is a number.
     lists = (
         lookup(counts, large, _KEYS, "left", table_rows=large_groups)
-        .groupBy(*_KEYS, part)
+        .select(*_KEYS, part.alias("part"), "_value", "_times")
+        .repartition(*_KEYS, "part")
+        .groupBy(F.xxhash64(*_KEYS, "part"), *_KEYS, "part")
         .agg(entries.alias("entries"))
         .selectExpr(*_KEYS, "part", "entries._value AS values", "entries._times AS times")
     )
@@ -169,7 +174,14 @@ def _per_row(function: Callable[..., Any], result_type: str) -> Callable:
     arrow_type = to_arrow_type(declared)
 
     def apply(*columns: pa.Array) -> pa.Array:
-        rows = ([cell.as_py() for cell in row] for row in zip(*columns))
-        return pa.array([function(*row) for row in rows], arrow_type)
+        return pa.array([function(*row) for row in zip(*map(_cells, columns))], arrow_type)
 
     return F.arrow_udf(apply, declared)
+
+
+def _cells(column: pa.Array) -> Iterator[Any]:
+    """A column's values one by one. numpy converts a list of numbers far faster than Arrow does."""
+    if pa.types.is_list(column.type) and column.type.value_type in (pa.int64(), pa.float64()):
+        numbers, bounds = column.values.to_numpy(), column.offsets.to_numpy().tolist()
+        return (numbers[start:end].tolist() for start, end in pairwise(bounds))
+    return (cell.as_py() for cell in column)

@@ -16,6 +16,7 @@ from dewpoint.sources.channels import Sink, sink_folders
 from dewpoint.sources.dimension import Dimension
 from dewpoint.sources.files import Folder
 from dewpoint.streaming import windows
+from dewpoint.streaming.bundles import unbundled
 from dewpoint.streaming.message_job import MessageJob
 from dewpoint.streaming.runner import Publish, on_each_batch
 
@@ -42,14 +43,14 @@ def continuous_sql(
     # Copies are counted per task, so a flood of them is neither gathered nor restored in one.
     window = F.window("ts_event", clock.duration(window_ms))
     waiting = (
-        with_type_name(readings, device_types)
+        windows.window_bundles(with_type_name(readings, device_types), window_ms, READING_FIELDS)
         .withColumn("task", F.spark_partition_id())
-        .groupBy(window, "type_name", "task", *READING_FIELDS)
+        .groupBy(window, "type_name", "task", "bundle")
         .count()
     )
 
     def run_text(closed: DataFrame, row_count: int, batch: int) -> None:
-        copies = closed.select("*", F.explode(F.sequence(F.lit(1), "count")))
+        copies = unbundled(closed).select("*", F.explode(F.sequence(F.lit(1), "count")))
         named = copies.select("type_name", *READING_FIELDS, F.expr("window.start AS window_start"))
         views.register_named(named, "window_start")
         publish(aggregates.sql(closed.sparkSession, text), batch)

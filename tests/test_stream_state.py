@@ -7,6 +7,8 @@ from dewpoint import schemas
 from dewpoint.functions.clock import HOUR_MS, MINUTE_MS
 from dewpoint.jobs.dimension import bootstrap
 from dewpoint.operators import views
+from dewpoint.operators.custom_aggregates import AggregateRegistry
+from dewpoint.operators.middle_means import EXACT_MEDIAN
 from dewpoint.operators.summary import WINDOW_KEYS
 from dewpoint.sources.dimension import ParquetDimension
 from dewpoint.sources.keyed import KeyedTable
@@ -22,6 +24,7 @@ from dewpoint.streaming import (
     withdrawals,
 )
 from dewpoint.streaming.dashboard import Dashboard
+from dewpoint.streaming.sql_job import continuous_sql
 from tests.comparing import assert_rows, instant
 from tests.samples import MIDNIGHT, NAN, deliveries, frame
 
@@ -227,6 +230,19 @@ def test_a_backlog_is_summarized_in_few_rows_of_state(folder, device_types):
     assert stored < 20 and left == 0
 
 
+def test_readings_wait_for_a_registered_aggregate_in_few_rows_of_state(folder, device_types):
+    distinct = [(1, at(0) + n, 1.0, n / 100) for n in range(5001)]
+    readings = [*distinct, *[(2, at(0), NAN, 7.0)] * 20_000, (8, at(0), 1.0, 3.0), (9, at(5), 0, 0)]
+    stream = windows.with_watermark(backlog(folder, schemas.READING_MESSAGE, readings))
+    text = "SELECT type_name, count(*) AS n, middle(humidity) AS m FROM enriched GROUP BY type_name"
+    results = BatchTable(folder / "results", "type_name string, n bigint, m double")
+    aggregates = AggregateRegistry(middle=EXACT_MEDIAN)
+    job = continuous_sql(stream, device_types, text, results.append, aggregates)
+    stored, left = state_rows(job, folder)
+    assert_rows(results.read(), [("a", 5001, 25.0), ("b", 20_000, 7.0), (None, 1, 3.0)])
+    assert stored < 20 and left == 1
+
+
 def test_a_late_reading_counts_in_the_sliding_windows_that_are_still_open(folder, device_types):
     def reading(minutes, value, type_id=1):
         return type_id, at(minutes), value, value
