@@ -164,15 +164,19 @@ class RepeatFinder:
         hashes[surplus] = combine(mix(marked["doc_id"][surplus]), marked["position"][surplus])
         return self._exchange.pack(marked, hashes)
 
-    def repeated(self, sent: DataFrame) -> DataFrame:
-        """The repeated ones among all occurrences sent, packed for `per_document`."""
+    def repeated(self, sent: DataFrame, named: bool = True) -> DataFrame:
+        """The repeated ones among all occurrences sent, packed for `per_document`.
+
+        Unless they stay `named` their `key` becomes zero, which saves most of their size.
+        """
+        spent_fields = {"surplus", "check"} if named else {"surplus", "check", "key"}
 
         def keep_repeated(occurrences: np.ndarray) -> pa.Table:
             order, sizes = _group(occurrences)
             keep = occurrences["surplus"].copy()
             keep[order[np.repeat(sizes > 1, sizes)]] = True
             kept = occurrences.compress(keep)
-            for spent in {"surplus", "check"} & set(kept.dtype.names):
+            for spent in spent_fields & set(kept.dtype.names):
                 kept[spent] = 0
             return self._exchange.pack(kept, mix(kept["doc_id"]))
 

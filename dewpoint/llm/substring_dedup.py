@@ -5,15 +5,16 @@ each further level counts only the windows made of two survivors, named by the p
 (Karp, Miller and Rosenberg, STOC 1972). Only the first level reads the texts.
 """
 
+from collections.abc import Callable
 from contextlib import ExitStack
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from dewpoint.llm.arrays import combine, row_sums
-from dewpoint.llm.corpus import documents, map_chunks, text_bytes
+from dewpoint.llm.corpus import documents, map_chunks, never_broadcast, text_bytes
 from dewpoint.llm.exchange import BLOCKS, RepeatFinder, bucket_count, records, scatter
 from dewpoint.llm.spans import DOCUMENT_SPANS, SPANS, merge_spans, outside_spans, with_spans
 from dewpoint.llm.words import BYTES_PER_WORD, Words
@@ -22,12 +23,17 @@ from dewpoint.sources.scratch import scratch_table, temporary_tables
 _WINDOW = np.dtype([("key", "u8"), ("doc_id", "i8"), ("position", "i4")])
 _PAIR = np.dtype([*_WINDOW.descr, ("check", "u4")])
 
+_Choice = Callable[[np.ndarray], np.ndarray]
 
-def remove_repeated_windows(docs: DataFrame, window: int = 35, first_window: int = 9) -> DataFrame:
+
+def remove_repeated_windows(
+    docs: DataFrame, window: int = 35, first_window: int = 9, waves: int = 2
+) -> DataFrame:
     """Remove each word covered by `window` consecutive words that also start anywhere else.
 
     Words are runs of anything but ASCII white space, compared unchanged. Every occurrence goes,
-    the first too, and repeats within one document count. `first_window` affects only the cost.
+    the first too, and repeats within one document count. `first_window` affects only the cost. So
+    do the `waves` in which a level is counted, with only one wave's shuffle files on disk at once.
 
     Returns one row per document (see `corpus.documents`): `doc_id`, `n_words`, `n_removed`, the
     removed `spans` in words, and the `text` of the kept words joined by single spaces. A null or
@@ -35,49 +41,64 @@ def remove_repeated_windows(docs: DataFrame, window: int = 35, first_window: int
     """
     if min(window, first_window) < 1:
         raise ValueError("a window needs at least one word")
+    if waves < 1:
+        raise ValueError("a level needs at least one wave")
     docs = documents(docs)
-    spans = _repeated_spans(docs, min(first_window, window), window)
+    spans = never_broadcast(_repeated_spans(docs, min(first_window, window), window, waves))
     schema = f"doc_id long, n_words long, n_removed long, spans {SPANS}, text string"
     return map_chunks(with_spans(docs, spans), _cut_out, schema)
 
 
-def _repeated_spans(docs: DataFrame, length: int, last_length: int) -> DataFrame:
+def _repeated_spans(docs: DataFrame, length: int, last_length: int, waves: int) -> DataFrame:
     """Double the repeated windows until none survive or they have `last_length` words."""
     spark = docs.sparkSession
     buckets = bucket_count(spark, text_bytes(docs) // BYTES_PER_WORD)
     finder, pairs = RepeatFinder(_WINDOW, buckets), RepeatFinder(_PAIR, buckets)
-    candidates = scatter(docs, partial(_all_windows, length=length), finder.send)
+    choices = [partial(_in_wave, wave=wave, waves=waves) for wave in range(waves)]
+    candidates = [
+        scatter(docs, partial(_all_windows, length=length, choose=choose), finder.send)
+        for choose in choices
+    ]
     with ExitStack() as this_level:
         while True:
             # The level before is removed as soon as this one is stored.
             with this_level.pop_all():
                 stored = this_level.enter_context(temporary_tables(spark))
-                survivors = stored(finder.repeated(candidates))
+                found = [finder.repeated(wave, named=length < last_length) for wave in candidates]
+                survivors = reduce(DataFrame.union, map(stored, found))
             if length == last_length or survivors.isEmpty():
                 covered = partial(_covered_words, length=length)
                 return scratch_table(finder.per_document(survivors, covered, DOCUMENT_SPANS))
             # The halves of the last level overlap unless it is exactly twice as long.
             step = min(length, last_length - length)
             extend = partial(_extend, step=step, finder=pairs)
-            candidates = finder.per_document(survivors, extend, BLOCKS)
+            candidates = [
+                finder.per_document(survivors, partial(extend, choose=choose), BLOCKS)
+                for choose in choices
+            ]
             finder, length = pairs, length + step
 
 
-def _all_windows(chunk: pa.RecordBatch, length: int) -> np.ndarray:
+def _in_wave(windows: np.ndarray, wave: int, waves: int) -> np.ndarray:
+    """The windows that are counted in one wave. Equal ones have equal keys, and so share it."""
+    return windows.compress(windows["key"] % waves == wave)
+
+
+def _all_windows(chunk: pa.RecordBatch, length: int, choose: _Choice) -> np.ndarray:
     words = Words.verbatim(chunk["text"])
     rows, firsts, hashes = words.windows(length)
     positions = (firsts - words.bounds[rows]).astype(np.int32)
-    return records(key=hashes, doc_id=chunk["doc_id"].to_numpy()[rows], position=positions)
+    return choose(records(key=hashes, doc_id=chunk["doc_id"].to_numpy()[rows], position=positions))
 
 
-def _extend(survivors: np.ndarray, step: int, finder: RepeatFinder) -> pa.Table:
+def _extend(survivors: np.ndarray, step: int, finder: RepeatFinder, choose: _Choice) -> pa.Table:
     """Send on the windows, `step` words longer, within which every shorter window survived."""
     left, right = survivors[:-step], survivors[step:]
     unbroken = (left["doc_id"] == right["doc_id"]) & (left["position"] + step == right["position"])
     left, right = left.compress(unbroken), right.compress(unbroken)
     names, check = combine(left["key"], right["key"]), left["key"].astype(np.uint32)
     return finder.send(
-        records(key=names, doc_id=left["doc_id"], position=left["position"], check=check)
+        choose(records(key=names, doc_id=left["doc_id"], position=left["position"], check=check))
     )
 
 

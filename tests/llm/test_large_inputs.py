@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from dewpoint.llm.exchange import Exchange
+from dewpoint.llm.exchange import Exchange, RepeatFinder
 from dewpoint.llm.near_dedup import near_duplicate_classes
 from dewpoint.llm.substring_dedup import remove_repeated_windows
 from dewpoint.llm.suffix_dedup import remove_seen_bytes
@@ -55,3 +55,16 @@ def test_suffix_dedup_broadcasts_no_texts(docs, broadcast_columns):
 def test_doubling_over_several_hops(docs):
     found = remove_repeated_windows(docs).drop("spans")
     assert_rows(found, brute_force.without_repeated_windows(TEXTS, 35))
+
+
+def test_doubling_shuffles_a_part_of_the_windows_at_a_time(spark, monkeypatch):
+    sizes, repeated = [], RepeatFinder.repeated
+
+    def watched(finder, sent, **options):
+        sizes.append(sent.groupBy().sum("size").first()[0])
+        return repeated(finder, sent, **options)
+
+    monkeypatch.setattr(RepeatFinder, "repeated", watched)
+    found = remove_repeated_windows(table(spark, TEXTS)).drop("spans")
+    assert_rows(found, brute_force.without_repeated_windows(TEXTS, 35))
+    assert max(sizes) < 0.6 * sum(len(text.split()) - 8 for text in TEXTS.values())
