@@ -4,7 +4,7 @@ A suffix array finds every repeat within its shard, so equal windows must meet i
 window is therefore routed by its anchor, the least hash among its shorter substrings (Schleimer,
 Wilkerson and Aiken, "Winnowing", SIGMOD 2003). Neighbouring windows mostly have the same anchor
 and travel together as one segment. A segment whose anchor occurs nowhere else would be alone, and
-stays at home; equal segments are indexed once.
+stays at home; equal segments are indexed once, and only if their anchor has several first owners.
 """
 
 from collections.abc import Callable
@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dewpoint.functions.reuse import apply_once
 from dewpoint.llm.arrays import GOLDEN, bounds_of, mix, ranges, row_sums, run_bounds, struct_lists
 from dewpoint.llm.corpus import documents, map_chunks, never_broadcast, text_bytes
 from dewpoint.llm.exchange import RepeatFinder, bucket_count, records, scatter
@@ -71,11 +72,15 @@ def _shared_segments(
     shared = finder.repeated(scatter(docs, partial(_segments, window=window), finder.send))
     places = stored(finder.per_document(shared, _list_places, _PLACES))
 
-    def segment(place):
-        content = F.substring("text", place.position + 1, place.size)
-        return F.struct(place.anchor, place.position, content)
+    def segments_of(text):
+        def segment(place):
+            content = F.substring(text, place.position + 1, place.size)
+            return F.struct(place.anchor, place.position, content)
 
-    cut = F.inline(F.transform("places", segment)).alias("anchor", "position", "bytes")
+        return F.transform("places", segment)
+
+    # Each look at a binary column copies its value, which would be a whole text for every segment.
+    cut = F.inline(apply_once(F.col("text"), segments_of)).alias("anchor", "position", "bytes")
     texts = docs.withColumn("text", F.col("text").cast("binary"))
     return stored(texts.join(never_broadcast(places), "doc_id").select("doc_id", cut))
 
@@ -177,6 +182,22 @@ def _search(segments: DataFrame, window: int) -> DataFrame:
 def _search_shard(shard: pa.Table, window: int) -> pa.Table:
     """For each distinct segment, the part that a document before its first `owner` has.
 
+    Equal windows have the same anchor. If all segments of an anchor have one first owner, as those
+    of a passage that is only ever copied whole, no document before it has any of their windows.
+    """
+    anchors, owners = shard["anchor"].to_numpy(), shard["owner"].to_numpy()
+    _, firsts, groups = np.unique(anchors, return_index=True, return_inverse=True)
+    contested = np.bincount(groups, owners != owners[firsts][groups])[groups] > 0
+    seen_from, seen_to = np.full(len(shard), window, np.int32), np.zeros(len(shard), np.int32)
+    if contested.any():
+        seen_from[contested], seen_to[contested] = _seen_parts(shard.filter(contested), window)
+    columns = {name: shard[name] for name in ("anchor", "digest", "owner")}
+    return pa.table({**columns, "seen_from": seen_from, "seen_to": seen_to})
+
+
+def _seen_parts(shard: pa.Table, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the part of each segment that an earlier owner has begins and ends.
+
     Suffixes that begin with the same window are neighbours in the suffix array. Those that run
     over the end of their segment belong to nobody.
     """
@@ -196,10 +217,7 @@ def _search_shard(shard: pa.Table, window: int) -> pa.Table:
     seen, offsets, firsts = seen[windows], ranges(0, counts), bounds_of(counts)[:-1]
     seen_from = np.minimum.reduceat(np.where(seen, offsets, window), firsts)
     seen_to = np.maximum.reduceat(np.where(seen, offsets + window, 0), firsts)
-    columns = {name: shard[name] for name in ("anchor", "digest", "owner")}
-    return pa.table(
-        {**columns, "seen_from": seen_from.astype(np.int32), "seen_to": seen_to.astype(np.int32)}
-    )
+    return seen_from, seen_to
 
 
 def _removed_spans(segments: DataFrame, verdicts: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from dewpoint.llm import exchange
+from dewpoint.llm import exchange, suffix_dedup
 from dewpoint.llm.substring_dedup import remove_repeated_windows
 from dewpoint.llm.suffix_arrays import permuted_prefixes, suffix_array
 from dewpoint.llm.suffix_dedup import remove_seen_bytes
@@ -72,6 +72,22 @@ def test_a_stock_phrase_in_many_contexts_is_split_over_shards(spark):
     assert_rows(found, brute_force.without_seen_bytes(texts, 44))
 
 
+def test_only_anchors_with_several_first_owners_are_indexed(monkeypatch):
+    indexed = []
+
+    def watched(data):
+        indexed.append(data.tobytes())
+        return suffix_array(data)
+
+    monkeypatch.setattr(suffix_dedup, "suffix_array", watched)
+    segments = [b"<12345678>", b"copied whole", b"[[12345678]", b"abcdefgh-", b"-abcdefgh"]
+    columns = {"anchor": [1, 2, 1, 3, 3], "digest": range(5), "owner": [4, 1, 9, 7, 7]}
+    found = suffix_dedup._search_shard(pa.table(columns | {"bytes": segments}), window=8)
+    assert found["seen_from"].to_pylist() == [8, 8, 2, 8, 8]
+    assert found["seen_to"].to_pylist() == [0, 0, 10, 0, 0]
+    assert indexed == [segments[0] + segments[2]]
+
+
 def test_odd_rows_and_no_rows(spark):
     assert_rows(word_rows(odd_table(spark)), brute_force.without_repeated_windows(ODD_TEXTS, 35))
     assert_rows(byte_rows(odd_table(spark)), brute_force.without_seen_bytes(ODD_TEXTS, 50))
