@@ -88,6 +88,32 @@ def test_only_anchors_with_several_first_owners_are_indexed(monkeypatch):
     assert indexed == [segments[0] + segments[2]]
 
 
+@pytest.fixture
+def joined_back(monkeypatch) -> list[int]:
+    """Gets the numbers of segments and of verdicts that are joined after the search."""
+    sizes, split_join = [], suffix_dedup.split_join
+
+    def watched(segments, verdicts, keys):
+        sizes.extend([segments.count(), verdicts.count()])
+        return split_join(segments, verdicts, keys)
+
+    monkeypatch.setattr(suffix_dedup, "split_join", watched)
+    return sizes
+
+
+def test_segments_with_few_copies_are_settled_in_their_shard(spark, joined_back):
+    texts = {n - 4: f"{prose(n % 3, 60)} {prose(n + 9, 20)} {prose(n // 2, 30)}" for n in range(9)}
+    assert_rows(byte_rows(table(spark, texts)), brute_force.without_seen_bytes(texts, 50))
+    assert joined_back == [0, 0]
+
+
+def test_a_flood_of_copies_is_merged_before_its_shard(spark, joined_back):
+    texts = {n: f"{prose(0, 20)} {'=' * 300} {prose(n // 2 + 1, 20)}" for n in range(400)}
+    assert_rows(byte_rows(table(spark, texts), waves=3), brute_force.without_seen_bytes(texts, 50))
+    segments, verdicts = joined_back
+    assert segments > 8 * verdicts > 0
+
+
 def test_odd_rows_and_no_rows(spark):
     assert_rows(word_rows(odd_table(spark)), brute_force.without_repeated_windows(ODD_TEXTS, 35))
     assert_rows(byte_rows(odd_table(spark)), brute_force.without_seen_bytes(ODD_TEXTS, 50))
