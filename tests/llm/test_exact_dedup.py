@@ -15,7 +15,7 @@ from dewpoint.llm.suffix_arrays import permuted_prefixes, suffix_array
 from dewpoint.llm.suffix_dedup import remove_seen_bytes
 from tests.comparing import assert_rows
 from tests.llm import brute_force
-from tests.llm.corpora import ODD_TEXTS, odd_table, prose, table
+from tests.llm.corpora import ODD_TEXTS, edited, odd_table, prose, table
 
 
 def word_rows(docs, **options):
@@ -114,6 +114,20 @@ def test_a_flood_of_copies_is_merged_before_its_shard(spark, joined_back):
     assert segments > 8 * verdicts > 0
 
 
+def test_a_text_is_joined_to_one_span_for_each_shared_stretch(spark, monkeypatch):
+    joined, never_broadcast = {}, suffix_dedup.never_broadcast
+
+    def watched(rows):
+        joined.update(rows.collect())
+        return never_broadcast(rows)
+
+    monkeypatch.setattr(suffix_dedup, "never_broadcast", watched)
+    texts = {1: prose(1, 200), 2: prose(1, 200), 3: edited(prose(1, 200), 100), 4: None, 5: ""}
+    assert_rows(byte_rows(table(spark, texts)), brute_force.without_seen_bytes(texts, 50))
+    assert joined[1] == joined[2] == [(0, len(texts[1].encode()))]
+    assert len(joined[3]) == 2 and joined.keys() == {1, 2, 3}
+
+
 def test_odd_rows_and_no_rows(spark):
     assert_rows(word_rows(odd_table(spark)), brute_force.without_repeated_windows(ODD_TEXTS, 35))
     assert_rows(byte_rows(odd_table(spark)), brute_force.without_seen_bytes(ODD_TEXTS, 50))
