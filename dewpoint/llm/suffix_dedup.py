suffix_array_dedup: seek repeats by a shorter anchor

Symptom: Finding the anchors that occur twice shuffled more than the whole input.
Evidence: That one shuffle wrote 641 MB for 0.51 GB of documents. Each record held a 64-bit hash, which does not compress.
Fix: Only as many bits are sent as the corpus size calls for, so that about one anchor in 256 matches by chance. Such a match only has a segment searched in vain; the suffix array still decides on the bytes.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 962 -> 1161 s, shuffle 6.25 -> 3.40 GB, spill 0.00 -> 0.00 GB, read 5.69 -> 5.04 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 268 -> 201 MB; at 6 GB of input CPU 9864 -> 9804 s, shuffle 90.61 -> 55.98 GB, spill 0.00 -> 0.00 GB, read 63.92 -> 56.20 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 470 -> 537 MB; with hot keys, at 0.6 GB of input CPU 477 -> 452 s, shuffle 1.64 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 1.47 -> 1.37 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 143 -> 470 MB.

@@ -43,6 +43,9 @@ _NOBODY = np.iinfo(np.int64).max
 # In a shard they take less memory than the index of one segment.
 _COPIES_PER_SEGMENT = 8
 
+# Repeats are sought by so many bits of an anchor that one in `2**_MARGIN_BITS` matches by chance.
+_MARGIN_BITS = 8
+
 
 class _Balanced(NamedTuple):
     """The segments that travel as they are, those to merge first, and their estimated number."""
@@ -80,15 +83,21 @@ def remove_seen_bytes(
 def _shared_segments(
     docs: DataFrame, window: int, stored: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """`doc_id, anchor, position, bytes` of the segments whose anchor occurs more than once.
+    """`doc_id, anchor, position, bytes` of the segments whose anchor may occur more than once.
 
     A text is only told which of its stretches they cover. Anchors depend on nothing but a window's
     bytes, so they are found again there instead of being shuffled.
     """
     expected = 2 * text_bytes(docs) // (window - _anchor_size(window) + 2)
     finder = RepeatFinder(_SEGMENT, bucket_count(docs.sparkSession, expected))
-    sent = scatter(docs, partial(_segments, window=window), finder.send)
-    shared = finder.repeated(sent, named=False)
+    spare_bits = max(0, 64 - expected.bit_length() - _MARGIN_BITS)
+
+    def send(segments: np.ndarray) -> pa.Table:
+        # Anchors that agree by chance cost a search in vain, but cannot change the result.
+        segments["key"] = segments["key"] >> spare_bits << spare_bits
+        return finder.send(segments)
+
+    shared = finder.repeated(scatter(docs, partial(_segments, window=window), send), named=False)
     spans = stored(finder.per_document(shared, partial(_stretches, window=window), DOCUMENT_SPANS))
 
     texts = docs.selectExpr("doc_id", "0 AS position", "binary(text) AS bytes")

@@ -128,6 +128,25 @@ def test_a_text_is_joined_to_one_span_for_each_shared_stretch(spark, monkeypatch
     assert len(joined[3]) == 2 and joined.keys() == {1, 2, 3}
 
 
+def test_anchors_are_shuffled_no_longer_than_the_corpus_needs(spark, monkeypatch):
+    sizes, repeated = [], exchange.RepeatFinder.repeated
+
+    def watched(finder, sent, **options):
+        sizes.append(sent.selectExpr("sum(length(block)) / sum(size)").first()[0])
+        return repeated(finder, sent, **options)
+
+    monkeypatch.setattr(exchange.RepeatFinder, "repeated", watched)
+    texts = {n: prose(n % 25, 1000) for n in range(30)}
+    assert_rows(byte_rows(table(spark, texts)), brute_force.without_seen_bytes(texts, 50))
+    assert sizes[0] < 8
+
+
+def test_anchors_that_agree_by_chance_remove_nothing(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "_MARGIN_BITS", 0)
+    texts = {n: edited(prose(n % 7, 100), n, 3 * n) for n in range(12)}
+    assert_rows(byte_rows(table(spark, texts)), brute_force.without_seen_bytes(texts, 50))
+
+
 def test_odd_rows_and_no_rows(spark):
     assert_rows(word_rows(odd_table(spark)), brute_force.without_repeated_windows(ODD_TEXTS, 35))
     assert_rows(byte_rows(odd_table(spark)), brute_force.without_seen_bytes(ODD_TEXTS, 50))
